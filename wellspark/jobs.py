@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellspark.config import Limits
 from wellspark.operators.canonical import CANONICAL_COLUMNS, canonical_rows_full
 from wellspark.operators.consolidate import classify_operators
+from wellspark.plans import audit
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import wells
@@ -258,3 +259,29 @@ def dq_monthly_jump_job(spark: SparkSession, folder: str) -> DataFrame:
     return dq.monthly_jumps(dq.monthly_change(_fact(spark, folder)))
 
 
+
+
+# --- audits ---------------------------------------------------------------
+
+
+def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    canonical = canonical_rows_full(read_sources(spark, folder, with_rules=False))
+    return audit.quarantine_bad_rows(canonical, as_of_date(spark)).select(
+        "archivo", "fila", "pozo_id", "fecha", "reglas"
+    )
+
+
+def load_lag_by_source_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.load_lag_by_source(canonical_rows_full(read_sources(spark, folder, with_rules=False)))
+
+
+def revision_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.revision_history(canonical_rows_full(read_sources(spark, folder, with_rules=False)))
+
+
+def source_overlap_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.source_overlap_report(_plan(spark, folder).kept)
+
+
+def dedup_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.dedup_conflicts(_plan(spark, folder).kept)
