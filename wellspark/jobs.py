@@ -20,8 +20,10 @@ from wellspark.plans import audit
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import wells
-from wellspark.plans.fact import FactPlan, fact_table, plan_fact
-from wellspark.sources.tables import read_sources
+from wellspark.functions.holdings import rules_from_table
+from wellspark.plans.fact import FACT_CORE_COLUMNS, FactPlan, fact_table, plan_fact
+from wellspark.sources import csv_text
+from wellspark.sources.tables import read_sources, read_table
 
 # Session setting holding the cut-off date of the date rules (yyyy-MM-dd);
 # unset means the run date.
@@ -285,3 +287,32 @@ def source_overlap_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit.dedup_conflicts(_plan(spark, folder).kept)
+
+
+# --- raw CSV text ---------------------------------------------------------
+
+
+def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "csv_lines")
+
+
+def csv_scan_autodetect_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Separator, normalized header and data line count of each raw CSV file."""
+    return csv_text.scan_files(_csv_lines(spark, folder))
+
+
+def csv_parse_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the raw CSV files split into text fields."""
+    lines = _csv_lines(spark, folder)
+    return csv_text.parse_rows(lines, csv_text.scan_files(lines))
+
+
+def resolve_column_aliases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Header name chosen for each canonical column of each raw CSV file."""
+    return csv_text.resolve_aliases(csv_text.scan_files(_csv_lines(spark, folder)))
+
+
+def csv_sources_to_fact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows built from the raw CSV files alone."""
+    rules = rules_from_table(read_table(spark, folder, "holding_rules"))
+    return csv_text.csv_to_fact(_csv_lines(spark, folder), rules).select(*FACT_CORE_COLUMNS)

@@ -11,15 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.dates import (
-    SIX_DIGITS,
-    YEAR_DASH_MONTH,
-    date_from_year_month,
-    parse_free_period,
-    parse_layout,
-)
+from wellspark.functions.dates import date_from_year_month, parse_free_period
 from wellspark.functions.numbers import measure_or_zero, parse_measure_text
-from wellspark.functions.text import canonical_well_id, clean_dimension, strip_ws
+from wellspark.functions.text import canonical_well_id, clean_dimension
 from wellspark.sources.tables import Sources
 
 # A source table larger than this is not a list of files; refuse to inline it.
@@ -61,25 +55,17 @@ def priority_of(archivo: Column, priorities: dict[str, int]) -> Column:
     return F.element_at(F.create_map(*pairs), archivo).cast("int")
 
 
-def all_match_per_file(df: DataFrame, period: str, shape: str) -> DataFrame:
-    """Flag per archivo: every stripped period of the file has the given shape.
-
-    One small aggregate (a row per file) joined back by archivo; NULL fails.
-    """
-    matches = F.coalesce(strip_ws(F.col(period)).rlike(shape), F.lit(False))
-    flags = df.groupBy("archivo").agg(F.bool_and(matches).alias("_fixed_layout"))
-    return df.join(flags, "archivo", "left")
-
-
-def period_fixed_or_free(df: DataFrame, period: str, shape: str, layout: str) -> Column:
-    """Parse with the fixed layout when the whole file has it, else with the free list.
+def period_per_file_rule(period: Column) -> Column:
+    """Period of a yearly or registry file.
 
-    Expects `_fixed_layout` from `all_match_per_file`.
+    Such a file is read as 'yyyyMM' (or 'yyyy-MM') when every value of the
+    file has that shape, else every value goes through the free-form list.
+    The list contains both layouts and no earlier layout of the list can read
+    a six-digit or 'dddd-dd' value, so each value parses to the same date
+    either way: the per-file decision needs no file-wide pass and the rule
+    stays a row-local expression (which also works on streams).
     """
-    text = strip_ws(F.col(period))
-    return F.when(F.col("_fixed_layout"), parse_layout(text, layout)).otherwise(
-        parse_free_period(F.col(period))
-    )
+    return parse_free_period(period)
 
 
 def _dims(**present: Column | None) -> dict[str, Column]:
@@ -148,13 +134,12 @@ def hist_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
 
 
 def annual_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
-    """Yearly files: 'YYYYMM' periods when a whole file has them, text volumes."""
-    df = all_match_per_file(df, "periodo", SIX_DIGITS)
+    """Yearly files: 'YYYYMM' periods, volumes as text."""
     return _canonical(
         df,
         priorities,
         pozo_id=canonical_well_id(F.col("id_pozo")),
-        fecha=period_fixed_or_free(df, "periodo", SIX_DIGITS, "yyyyMM"),
+        fecha=period_per_file_rule(F.col("periodo")),
         dims=_dims(
             empresa=F.col("operadora"),
             cuenca=F.col("cuenca"),
@@ -169,13 +154,12 @@ def annual_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
 
 
 def sigla_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
-    """Registry by well name: 'YYYY-MM' periods when a whole file has them."""
-    df = all_match_per_file(df, "anio_mes", YEAR_DASH_MONTH)
+    """Registry by well name: 'YYYY-MM' periods, volumes as text."""
     return _canonical(
         df,
         priorities,
         pozo_id=canonical_well_id(F.col("sigla")),
-        fecha=period_fixed_or_free(df, "anio_mes", YEAR_DASH_MONTH, "yyyy-MM"),
+        fecha=period_per_file_rule(F.col("anio_mes")),
         dims=_dims(
             empresa=F.col("empresa"),
             cuenca=F.col("cuenca"),
