@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark.config import Limits
 from wellspark.operators.canonical import CANONICAL_COLUMNS, canonical_rows_full
@@ -19,10 +20,11 @@ from wellspark.operators.consolidate import classify_operators
 from wellspark.plans import audit
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
-from wellspark.plans import wells
+from wellspark.plans import run, wells
 from wellspark.functions.holdings import rules_from_table
 from wellspark.plans.fact import FACT_CORE_COLUMNS, FactPlan, fact_table, plan_fact
-from wellspark.sources import csv_text
+from wellspark.session import checkpoint_dir
+from wellspark.sources import csv_text, sinks
 from wellspark.sources.tables import read_sources, read_table
 
 # Session setting holding the cut-off date of the date rules (yyyy-MM-dd);
@@ -316,3 +318,36 @@ def csv_sources_to_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows built from the raw CSV files alone."""
     rules = rules_from_table(read_table(spark, folder, "holding_rules"))
     return csv_text.csv_to_fact(_csv_lines(spark, folder), rules).select(*FACT_CORE_COLUMNS)
+
+
+# --- scheduled run and exports --------------------------------------------
+
+
+def _scratch_root(spark: SparkSession, name: str) -> str:
+    """A folder under the shared checkpoint folder for outputs of jobs run without a target."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/wellspark-{name}"
+
+
+def run_all_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every output of one run; one status row per table."""
+    status, _ = run.run_all_outputs(
+        spark, read_sources(spark, folder), _scratch_root(spark, "runs"), as_of_date(spark)
+    )
+    return status
+
+
+def run_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full export and return the manifest it wrote, read back."""
+    _, run_dir = run.run_all_outputs(
+        spark, read_sources(spark, folder), _scratch_root(spark, "runs"), as_of_date(spark)
+    )
+    return spark.read.schema(run.MANIFEST_SCHEMA).json(f"{run_dir}/manifest")
+
+
+def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the market-share table as published CSV and return the written lines."""
+    share = prod.market_share(_fact(spark, folder))
+    path = run.new_run_folder(_scratch_root(spark, "exports")) + "/market_share"
+    order = ["anio", F.col("market_share_pct").desc_nulls_last(), "empresa_grupo"]
+    sinks.write_csv(share, path, order)
+    return sinks.read_lines(spark, path)
