@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellspark.config import Limits
 from wellspark.operators.canonical import CANONICAL_COLUMNS, canonical_rows_full
 from wellspark.operators.consolidate import classify_operators
-from wellspark.plans import audit
+from wellspark.plans import audit, incremental
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import run, wells
@@ -351,3 +351,24 @@ def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
     order = ["anio", F.col("market_share_pct").desc_nulls_last(), "empresa_grupo"]
     sinks.write_csv(share, path, order)
     return sinks.read_lines(spark, path)
+
+
+# --- incremental maintenance ----------------------------------------------
+
+# Load time up to which the stored fact table is first built, before the
+# later loads are merged in.
+INCREMENTAL_CUTOFF = "2024-01-01"
+
+
+def incremental_fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact table from loads up to a cut-off, then upsert every later load.
+
+    The result equals the fact table rebuilt from all rows.
+    """
+    sources = read_sources(spark, folder)
+    rules = rules_from_table(sources.holding_rules)
+    canonical = canonical_rows_full(sources)
+    store = incremental.FactStore(spark, run.new_run_folder(_scratch_root(spark, "fact-store")))
+    incremental.upsert_until(store, canonical, INCREMENTAL_CUTOFF)
+    incremental.upsert_until(store, canonical, None)
+    return store.fact(rules)
