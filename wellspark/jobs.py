@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellspark.config import Limits
 from wellspark.operators.canonical import CANONICAL_COLUMNS, canonical_rows_full
 from wellspark.operators.consolidate import classify_operators
-from wellspark.plans import audit, incremental
+from wellspark.plans import audit, forecast, incremental
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import run, wells
@@ -372,3 +372,26 @@ def incremental_fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     incremental.upsert_until(store, canonical, INCREMENTAL_CUTOFF)
     incremental.upsert_until(store, canonical, None)
     return store.fact(rules)
+
+
+# --- decline curves and forecasts -----------------------------------------
+
+
+def decline_curve_fit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hyperbolic decline parameters of every well."""
+    return forecast.decline_curve_fit(wells.well_cohort_age(_fact(spark, folder)))
+
+
+def eur_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated ultimate oil recovery by cohort and holding."""
+    fact = _fact(spark, folder)
+    fits = forecast.decline_curve_fit(wells.well_cohort_age(fact))
+    return forecast.eur_estimate(fact, fits)
+
+
+def production_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Next twelve months of oil, gas and water of every active well."""
+    aged = wells.well_cohort_age(_fact(spark, folder))
+    fits = forecast.decline_curve_fit(aged)
+    curves = wells.cohort_decline_curves(aged)
+    return forecast.production_forecast(aged, fits, curves, as_of_date(spark))
