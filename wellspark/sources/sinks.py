@@ -107,12 +107,24 @@ def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file:
 
 
 def read_lines(spark, path: str) -> DataFrame:
-    """Text lines of a written single-file CSV folder, numbered from 1 in file order."""
-    text = spark.read.option("lineSep", "\n").text(path)
-    ordered = text.select("value", F.monotonically_increasing_id().alias("_pos"))
-    return ordered.select(
-        F.row_number().over(Window.orderBy("_pos")).cast("long").alias("linea"),
-        F.col("value").alias("texto"),
+    """Exact text lines of a written single-file CSV folder, numbered from 1.
+
+    The file is read as bytes (Hadoop's line reader would drop the leading
+    byte-order mark) and split on line breaks; the final empty piece after
+    the last line break is not a line.
+    """
+    raw = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "part-*")
+        .load(path)
+        .select(F.decode("content", "UTF-8").alias("text"))
+    )
+    lines = raw.select(F.posexplode(F.split("text", "\n", -1)).alias("pos", "texto"))
+    total = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))
+    return (
+        lines.withColumn("_n", total)
+        .where(~((F.col("pos") == F.col("_n") - 1) & (F.col("texto") == "")))
+        .select((F.col("pos") + 1).cast("long").alias("linea"), "texto")
     )
 
 
