@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wellspark.functions.text import strip_ws
+
 # A measure cell counts only when it is an optional sign, digits and an
 # optional point with digits, after stripping white space.
-_NUMERIC_TEXT = r"(?U)^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
+_NUMERIC_TEXT = r"^[+-]?[0-9]+(?:\.[0-9]+)?$"
 
 
 def round_half_even(col: Column, places: int = 0) -> Column:
@@ -26,8 +28,8 @@ def parse_measure_text(col: Column) -> Column:
 
     '1,5', 'NaN', 'abc', '1d', 'NA' and blanks become 0; negatives stay.
     """
-    number = F.regexp_extract(col, _NUMERIC_TEXT, 1)
-    return F.when(number != "", number.cast("double")).otherwise(F.lit(0.0))
+    number = strip_ws(col)
+    return F.when(number.rlike(_NUMERIC_TEXT), number.cast("double")).otherwise(F.lit(0.0))
 
 
 def measure_or_zero(col: Column) -> Column:

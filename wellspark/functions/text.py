@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from wellspark.config import MISSING_TEXT
 
-# Leading or trailing Unicode white space, tabs and no-break spaces included
-# (`trim` only removes ASCII spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, en quad through hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space. (`trim` alone only removes ASCII spaces.)
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_dimension(col: Column) -> Column:
@@ -37,10 +44,11 @@ def canonical_well_id(col: Column) -> Column:
     given; NULL or blank gives NULL.
     """
     text = col.cast("string")
-    digits = F.regexp_extract(text, r"(?U)^\s*([0-9]+)(?:\.0)?\s*$", 1)
+    trimmed = strip_ws(text)
+    digits = F.regexp_extract(trimmed, r"^([0-9]+)(?:\.0)?$", 1)
     plain = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
     return (
-        F.when(text.isNull() | (strip_ws(text) == ""), F.lit(None).cast("string"))
+        F.when(text.isNull() | (trimmed == ""), F.lit(None).cast("string"))
         .when(digits != "", plain)
         .otherwise(text)
     )

@@ -395,3 +395,10 @@ def production_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     fits = forecast.decline_curve_fit(aged)
     curves = wells.cohort_decline_curves(aged)
     return forecast.production_forecast(aged, fits, curves, as_of_date(spark))
+
+
+def source_stage_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, kept by the play filter and removed as duplicates, per source file."""
+    from wellspark.plans.fact import stage_counts
+
+    return stage_counts(_plan(spark, folder))

@@ -113,7 +113,8 @@ def hist_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     return _canonical(
         df,
         priorities,
-        pozo_id=canonical_well_id(F.col("idpozo")),
+        # A typed integer id is already plain digits.
+        pozo_id=F.col("idpozo").cast("string"),
         fecha=date_from_year_month(F.col("anio"), F.col("mes")),
         dims=_dims(
             empresa=F.col("empresa"),

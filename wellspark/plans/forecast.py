@@ -15,14 +15,20 @@ run as native column expressions.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.plans import wells
 
+# The per-well fit runs in Python workers; shipping this module's code with
+# the task means executors need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIT_SCHEMA = (
     "pozo_id string, cohorte int, ajustado boolean, qi double, di double, b double, "
     "mes_pico int, meses_ajuste int, ultimo_mes_vida int, rmse_log double"
@@ -36,28 +42,38 @@ MIN_POINTS = 4
 
 
 def _fit_one(t: np.ndarray, q: np.ndarray) -> tuple[float, float, float, float] | None:
-    """Best (qi, di, b, rmse_log) over the b grid, or None when no valid fit exists."""
+    """Best (qi, di, b, rmse_log) over the b grid, or None when no valid fit exists.
+
+    All grid values are solved at once: each b is an ordinary least-squares
+    line through (t, q^-b), or (t, log q) for b = 0, in closed form.
+    """
     logq = np.log(q)
-    best = None
-    for b in B_GRID:
-        if b == 0.0:
-            slope, intercept = np.polyfit(t, logq, 1)
-            qi, di = float(np.exp(intercept)), float(-slope)
-            if di <= 0:
-                continue
-            pred = np.log(qi) - di * t
-        else:
-            y = q ** (-b)
-            slope, intercept = np.polyfit(t, y, 1)
-            if intercept <= 0 or slope <= 0:
-                continue
-            qi = float(intercept ** (-1.0 / b))
-            di = float(slope / (intercept * b))
-            pred = np.log(qi) - np.log1p(b * di * t) / b
-        rmse = float(np.sqrt(np.mean((logq - pred) ** 2)))
-        if best is None or rmse < best[3]:
-            best = (qi, di, float(b), rmse)
-    return best
+    n = float(len(t))
+    bs = B_GRID[:, None]
+    y = np.where(bs == 0.0, logq[None, :], np.exp(-bs * logq[None, :]))
+    t_mean = t.mean()
+    dt_ = t - t_mean
+    sxx = float(np.dot(dt_, dt_))
+    slope = (y - y.mean(axis=1, keepdims=True)) @ dt_ / sxx
+    intercept = y.mean(axis=1) - slope * t_mean
+    b = B_GRID
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        exp_row = b == 0.0
+        qi = np.where(exp_row, np.exp(intercept), intercept ** (-1.0 / np.where(exp_row, 1.0, b)))
+        di = np.where(exp_row, -slope, slope / (intercept * np.where(exp_row, 1.0, b)))
+        valid = np.where(exp_row, di > 0, (intercept > 0) & (slope > 0))
+        log_pred = np.where(
+            exp_row[:, None],
+            np.log(qi)[:, None] - di[:, None] * t[None, :],
+            np.log(qi)[:, None]
+            - np.log1p(b[:, None] * di[:, None] * t[None, :]) / np.where(exp_row, 1.0, b)[:, None],
+        )
+        rmse = np.sqrt(np.mean((logq[None, :] - log_pred) ** 2, axis=1))
+    rmse = np.where(valid & np.isfinite(rmse), rmse, np.inf)
+    best = int(np.argmin(rmse))
+    if not np.isfinite(rmse[best]) or n < 2:
+        return None
+    return float(qi[best]), float(di[best]), float(b[best]), float(rmse[best])
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -93,7 +109,14 @@ def decline_curve_fit(aged: DataFrame) -> DataFrame:
     with ajustado = false and NULL parameters.
     """
     history = aged.select("pozo_id", "cohorte", "mes_vida", "petroleo_m3")
-    return history.groupBy("pozo_id").applyInPandas(_fit_group, FIT_SCHEMA)
+    # The fit is CPU-bound while its input is small in bytes, so keep the
+    # session's shuffle width: an explicit repartition is not coalesced away.
+    width = int(aged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        history.repartition(width, "pozo_id")
+        .groupBy("pozo_id")
+        .applyInPandas(_fit_group, FIT_SCHEMA)
+    )
 
 
 def arps_rate(qi: Column, di: Column, b: Column, t: Column) -> Column:

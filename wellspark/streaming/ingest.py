@@ -45,7 +45,7 @@ def canonical_stream(
     landing: str,
     source_files: DataFrame,
     tables: tuple[str, ...] = PRODUCTION_TABLES,
-    max_files_per_trigger: int = 4,
+    max_files_per_trigger: int = 8,
 ) -> DataFrame:
     """One stream of canonical rows from the landing folder of each production table."""
     priorities = priority_map(source_files)
