@@ -20,7 +20,8 @@ ROUNDED = {
     "market_share": ("market_share_pct",),
     "holding_yoy_growth": ("variacion_pct",),
 }
-NOT_EXACT = {"data_quality_report"}
+# Outputs that write files; their reference SQL is checked in the run tests.
+NOT_EXACT = {"run_all_outputs", "csv_export"}
 NAMES = [n for n in reference_sql.available() if n not in NOT_EXACT]
 
 
@@ -29,10 +30,3 @@ def test_matches_reference_sql(spark, sf001, name):
     got = getattr(jobs, f"{name}_job")(spark, sf001).toPandas()
     want = duck(sf001).sql(reference_sql.reference_sql(name)).df()
     assert_same_rows(got, want, ROUNDED.get(name, ()))
-
-
-def test_quality_report_matches_reference_sql(spark, sf001):
-    got = jobs.data_quality_report_job(spark, sf001).toPandas().drop(columns=["descripcion"])
-    want = duck(sf001).sql(reference_sql.reference_sql("data_quality_report")).df()
-    assert_same_rows(got, want)
-    assert len(got) == 7

@@ -1,6 +1,15 @@
 SELECT chequeo, n::BIGINT AS registros_afectados,
        CASE WHEN total > 0 THEN round_even(n / total * 100.0 * 1000.0, 0) / 1000.0 + 0.0 ELSE 0.0 END AS pct_del_total,
-       severidad
+       severidad,
+       CASE chequeo
+            WHEN 'produccion_negativa' THEN 'Celdas de petróleo, gas o agua con volumen negativo'
+            WHEN 'fecha_futura' THEN 'Registros con fecha posterior a la fecha de corte'
+            WHEN 'fecha_invalida' THEN 'Registros cuyo período no pudo leerse como fecha'
+            WHEN 'sin_empresa' THEN 'Registros sin operadora identificable'
+            WHEN 'sin_pozo_id' THEN 'Registros sin identificador de pozo'
+            WHEN 'water_cut_invalido' THEN 'Water cut fuera del rango 0-100%'
+            WHEN 'salto_mensual_brusco' THEN 'Meses cuyo BOE total varía más de 50% respecto del mes anterior'
+       END AS descripcion
 FROM (
     SELECT 'produccion_negativa' AS chequeo, 'alta' AS severidad,
            count(*) FILTER (WHERE petroleo_m3 < 0) + count(*) FILTER (WHERE gas_mm3 < 0)
