@@ -402,3 +402,71 @@ def source_stage_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     from wellspark.plans.fact import stage_counts
 
     return stage_counts(_plan(spark, folder))
+
+
+# --- single operators -----------------------------------------------------
+# Each of these exposes one step of the consolidation over the whole input.
+
+
+def multi_source_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every readable source read, normalized and filtered on its own; counts per source."""
+    return source_stage_counts_job(spark, folder)
+
+
+def union_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four normalized sources unioned by column name (absent columns NULL)."""
+    return canonical_rows_job(spark, folder)
+
+
+def normalize_headers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Header names of each raw CSV file, without byte-order mark, trimmed and lower-cased."""
+    files = csv_text.scan_files(_csv_lines(spark, folder))
+    return files.select("archivo", F.posexplode("columnas").alias("posicion", "columna"))
+
+
+def date_from_year_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month dates of the historical file built from its year and month columns."""
+    sources = read_sources(spark, folder, names=("prod_hist",), with_rules=False)
+    return canonical_rows_full(sources).select("archivo", "fila", "fecha")
+
+
+def calendar_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, month and 'yyyy-MM' label of every fact row."""
+    return _fact(spark, folder).select("pozo_id", "fecha", "anio", "mes", "anio_mes")
+
+
+def boe_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Barrels of oil equivalent of every fact row."""
+    return _fact(spark, folder).select("pozo_id", "fecha", "petroleo_m3", "gas_mm3", "boe")
+
+
+def gas_volume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gas volume in cubic metres of every fact row."""
+    return _fact(spark, folder).select("pozo_id", "fecha", "gas_mm3", "gas_m3")
+
+
+def water_cut_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Water share of produced liquid of every fact row."""
+    return _fact(spark, folder).select("pozo_id", "fecha", "petroleo_m3", "agua_m3", "water_cut_pct")
+
+
+def gas_oil_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Gas-oil ratio of every fact row."""
+    return _fact(spark, folder).select("pozo_id", "fecha", "gas_m3", "petroleo_m3", "gor")
+
+
+def well_stage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Maturity stage of every producing well group."""
+    return prod.well_efficiency(_fact(spark, folder)).select(
+        "pozo_id", "empresa_grupo", "yacimiento", "water_cut_prom", "etapa_pozo"
+    )
+
+
+def ordered_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly production in its published row order (month, then holding)."""
+    return prod.monthly_production(_fact(spark, folder)).orderBy("anio_mes", "empresa_grupo")
+
+
+def pipeline_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled run: every output written; one status row per table."""
+    return run_all_outputs_job(spark, folder)
