@@ -132,33 +132,45 @@ def _present(name: str) -> Column:
     return F.col(f"_i_{name}") > 0
 
 
-def csv_canonical_rows(lines: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
-    """Canonical rows of every raw CSV file: priority by file name, fila = line number."""
-    files = scan_files(lines)
-    rows = parse_rows(lines, files).join(_origins(files, aliases), "archivo")
-    period = F.when(_present("periodo"), parse_free_period(_field("periodo"))).otherwise(
-        date_from_year_month(_field("anio").try_cast("int"), _field("mes_num").try_cast("int"))
+def canonical_fields(field, present) -> list[Column]:
+    """Canonical columns from named text fields.
+
+    `field(name)` gives the text of canonical column `name` (NULL where the
+    file lacks it) and `present(name)` whether the file has that column; a
+    column a file lacks stays NULL, a present one is cleaned like the tables.
+    """
+    period = F.when(present("periodo"), parse_free_period(field("periodo"))).otherwise(
+        date_from_year_month(field("anio").try_cast("int"), field("mes_num").try_cast("int"))
     )
-    dims = {
-        d: F.when(_present(d), clean_dimension(_field(d))).otherwise(F.lit(None).cast("string"))
+    dims = [
+        F.when(present(d), clean_dimension(field(d))).otherwise(F.lit(None).cast("string")).alias(d)
         for d in DIMENSIONS
-    }
+    ]
 
     def measure(name: str) -> Column:
-        return F.when(_present(name), parse_measure_text(_field(name))).otherwise(
+        return F.when(present(name), parse_measure_text(field(name))).otherwise(
             F.lit(None).cast("double")
         )
 
-    return rows.select(
-        "prioridad",
-        "archivo",
-        F.col("linea").alias("fila"),
-        F.when(_present("pozo_id"), canonical_well_id(_field("pozo_id"))).alias("pozo_id"),
+    return [
+        F.when(present("pozo_id"), canonical_well_id(field("pozo_id"))).alias("pozo_id"),
         period.alias("fecha"),
-        *[dims[d].alias(d) for d in DIMENSIONS],
+        *dims,
         measure("petroleo_m3").alias("petroleo_m3"),
         measure("gas_mm3").alias("gas_mm3"),
         measure("agua_m3").alias("agua_m3"),
+    ]
+
+
+def csv_canonical_rows(lines: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
+    """Canonical rows of every raw CSV file: priority by file name, fila = line number."""
+    files = scan_files(lines)
+    rows = parse_rows(lines, files).join(_origins(files, aliases), "archivo")
+    return rows.select(
+        "prioridad",
+        "archivo",
+        F.col("linea").alias("fila"),
+        *canonical_fields(_field, _present),
     )
 
 
