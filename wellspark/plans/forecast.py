@@ -109,12 +109,14 @@ def decline_curve_fit(aged: DataFrame) -> DataFrame:
     with ajustado = false and NULL parameters.
     """
     history = aged.select("pozo_id", "cohorte", "mes_vida", "petroleo_m3")
-    # The fit is CPU-bound while its input is small in bytes, so keep the
-    # session's shuffle width: an explicit repartition is not coalesced away.
+    # The fit is CPU-bound while its input is small in bytes, so it keeps the
+    # session's shuffle width: an explicit repartition is not coalesced by AQE.
+    # Its keys differ from the cohort window's (pozo_id alone), so it is not
+    # dropped as redundant; a well has one cohort, so the groups are the wells.
     width = int(aged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        history.repartition(width, "pozo_id")
-        .groupBy("pozo_id")
+        history.repartition(width, "pozo_id", "cohorte")
+        .groupBy("pozo_id", "cohorte")
         .applyInPandas(_fit_group, FIT_SCHEMA)
     )
 
