@@ -111,7 +111,8 @@ def start_monthly_production(
             return
         store.merge(batch, batch_id=batch_id)
         months = _touched_months(batch)
-        fact = store.enriched(rules)
+        years = sorted({"-1" if m == "NaT" else str(int(m[:4])) for m in months})
+        fact = store.enriched(rules, years)
         fresh = prod.monthly_production(fact.where(F.col("anio_mes").isin(months)))
         old = monthly.read()
         kept = fresh if old is None else old.where(~F.col("anio_mes").isin(months)).unionByName(fresh)
