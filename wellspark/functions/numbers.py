@@ -41,3 +41,29 @@ def measure_or_zero(col: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator, denominator)
+
+
+# Volumes are summed as decimals: a double sum depends on the order of its
+# terms (so on partitioning), and a rounded result can flip at a .x5 tie.
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Order-independent sum of a double column (as a decimal; NULL when all are NULL)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(EXACT))
+
+
+def exact_avg(col: Column | str) -> Column:
+    """Order-independent mean of a double column (as a decimal)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast(EXACT))
+
+
+def round_exact(col: Column, places: int) -> Column:
+    """Half-to-even rounding of an exact decimal, returned as a double."""
+    return F.bround(col, places).cast("double") + F.lit(0.0)
+
+
+def as_double(col: Column) -> Column:
+    return col.cast("double")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.config import STAGE_MATURE, STAGE_NO_DATA, Limits
-from wellspark.functions.numbers import round_half_even
+from wellspark.functions.numbers import as_double, exact_avg, exact_sum, round_exact, round_half_even
 
 
 def _not_null(*cols: str) -> Column:
@@ -22,8 +22,13 @@ def _not_null(*cols: str) -> Column:
 
 
 def _sum0(col: str) -> Column:
-    """Sum where an all-NULL group gives 0."""
-    return F.coalesce(F.sum(col), F.lit(0.0))
+    """Exact sum as a double, where an all-NULL group gives 0."""
+    return F.coalesce(as_double(exact_sum(col)), F.lit(0.0))
+
+
+def _dsum0(col: str) -> Column:
+    """Exact sum kept as a decimal (for rounding), where an all-NULL group gives 0."""
+    return F.coalesce(exact_sum(col), F.lit(0).cast("decimal(38,10)"))
 
 
 def monthly_production(fact: DataFrame) -> DataFrame:
@@ -32,18 +37,18 @@ def monthly_production(fact: DataFrame) -> DataFrame:
         fact.where(_not_null("anio", "mes", "empresa_grupo"))
         .groupBy("anio_mes", "anio", "mes", "empresa_grupo")
         .agg(
-            _sum0("petroleo_m3").alias("petroleo_m3"),
-            _sum0("gas_mm3").alias("gas_mm3"),
+            _dsum0("petroleo_m3").alias("petroleo_m3"),
+            _dsum0("gas_mm3").alias("gas_mm3"),
             _sum0("agua_m3").alias("agua_m3"),
-            _sum0("boe").alias("boe"),
+            _dsum0("boe").alias("boe"),
             F.countDistinct("pozo_id").alias("pozos_activos"),
         )
         .select(
             "anio_mes", "anio", "mes", "empresa_grupo",
-            round_half_even(F.col("petroleo_m3"), 1).alias("petroleo_m3"),
-            round_half_even(F.col("gas_mm3"), 1).alias("gas_mm3"),
+            round_exact(F.col("petroleo_m3"), 1).alias("petroleo_m3"),
+            round_exact(F.col("gas_mm3"), 1).alias("gas_mm3"),
             F.col("agua_m3"),
-            round_half_even(F.col("boe"), 1).alias("boe"),
+            round_exact(F.col("boe"), 1).alias("boe"),
             "pozos_activos",
         )
     )
@@ -104,14 +109,14 @@ def stage_of(mean_water_cut: Column, bounds=Limits.stage_bounds) -> Column:
 
 def well_efficiency(fact: DataFrame) -> DataFrame:
     """Mean water cut, GOR and oil per producing well group, with its stage."""
-    wc = round_half_even(F.avg("water_cut_pct"), 1)
+    wc = round_exact(exact_avg("water_cut_pct"), 1)
     return (
         fact.where((F.col("petroleo_m3") > 0) & _not_null("pozo_id", "empresa_grupo", "yacimiento"))
         .groupBy("pozo_id", "empresa_grupo", "yacimiento")
         .agg(
             wc.alias("water_cut_prom"),
-            round_half_even(F.avg("gor"), 1).alias("gor_prom"),
-            F.avg("petroleo_m3").alias("petroleo_prom_m3"),
+            round_exact(exact_avg("gor"), 1).alias("gor_prom"),
+            as_double(exact_avg("petroleo_m3")).alias("petroleo_prom_m3"),
             F.countDistinct("anio_mes").alias("meses"),
         )
         .withColumn("etapa_pozo", stage_of(F.col("water_cut_prom")))
@@ -239,7 +244,10 @@ def water_cut_by_holding_month(fact: DataFrame) -> DataFrame:
         .groupBy("anio_mes", "empresa_grupo")
         .agg(
             _sum0("agua_m3").alias("agua"),
-            F.coalesce(F.sum(F.col("petroleo_m3") + F.col("agua_m3")), F.lit(0.0)).alias("liquido"),
+            F.coalesce(
+                as_double(exact_sum(F.col("petroleo_m3").cast("decimal(38,10)") + F.col("agua_m3").cast("decimal(38,10)"))),
+                F.lit(0.0),
+            ).alias("liquido"),
         )
         .withColumn(
             "water_cut_pct",
@@ -265,7 +273,7 @@ def well_stage_counts(efficiency: DataFrame) -> DataFrame:
     """Well groups per holding and maturity stage, with their mean oil."""
     return efficiency.groupBy("empresa_grupo", "etapa_pozo").agg(
         F.count(F.lit(1)).alias("filas"),
-        F.avg("petroleo_prom_m3").alias("petroleo_prom_m3"),
+        as_double(exact_avg("petroleo_prom_m3")).alias("petroleo_prom_m3"),
     )
 
 

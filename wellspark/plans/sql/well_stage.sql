@@ -1,5 +1,5 @@
 SELECT pozo_id, empresa_grupo, yacimiento,
-       round_even(avg(water_cut_pct) * 10.0, 0) / 10.0 + 0.0 AS water_cut_prom,
+       CAST(round_even(avg(water_cut_pct::DECIMAL(38,10)), 1) AS DOUBLE) + 0.0 AS water_cut_prom,
        CASE WHEN water_cut_prom IS NULL THEN 'Sin datos'
             WHEN water_cut_prom < 30 THEN 'Temprano (<30%)'
             WHEN water_cut_prom < 60 THEN 'Intermedio (30-60%)'

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellspark.config import Limits
 from wellspark.functions.dates import month_label, months_between_whole
-from wellspark.functions.numbers import round_half_even
+from wellspark.functions.numbers import exact_avg, exact_sum, round_exact, round_half_even
 
 
 def _first_non_null(col: str):
@@ -81,18 +81,18 @@ def cohort_decline_curves(aged: DataFrame, limits: Limits = Limits()) -> DataFra
         .groupBy("cohorte", "mes_vida")
         .agg(
             F.countDistinct("pozo_id").alias("_wells"),
-            F.avg("petroleo_m3").alias("_oil"),
-            F.avg("gas_mm3").alias("_gas"),
-            F.avg("boe").alias("_boe"),
+            exact_avg("petroleo_m3").alias("_oil"),
+            exact_avg("gas_mm3").alias("_gas"),
+            exact_avg("boe").alias("_boe"),
         )
         .where(_cell_filter(limits))
         .select(
             "cohorte",
             "mes_vida",
             F.col("_wells").alias("pozos_en_muestra"),
-            round_half_even(F.col("_oil"), 1).alias("petroleo_prom_m3"),
-            round_half_even(F.col("_gas"), 1).alias("gas_prom_mm3"),
-            round_half_even(F.col("_boe"), 1).alias("boe_prom"),
+            round_exact(F.col("_oil"), 1).alias("petroleo_prom_m3"),
+            round_exact(F.col("_gas"), 1).alias("gas_prom_mm3"),
+            round_exact(F.col("_boe"), 1).alias("boe_prom"),
         )
     )
 
@@ -133,9 +133,9 @@ def cumulative_production_by_age(aged: DataFrame) -> DataFrame:
         "fecha",
         "cohorte",
         "mes_vida",
-        F.sum("petroleo_m3").over(w).alias("petroleo_acum"),
-        F.sum("gas_mm3").over(w).alias("gas_acum"),
-        F.sum("boe").over(w).alias("boe_acum"),
+        exact_sum("petroleo_m3").over(w).cast("double").alias("petroleo_acum"),
+        exact_sum("gas_mm3").over(w).cast("double").alias("gas_acum"),
+        exact_sum("boe").over(w).cast("double").alias("boe_acum"),
     )
 
 
@@ -144,13 +144,13 @@ def cohort_cumulative_curve(cumulative: DataFrame, limits: Limits = Limits()) ->
     return (
         cumulative.where(F.col("mes_vida") <= limits.cohort_max_age)
         .groupBy("cohorte", "mes_vida")
-        .agg(F.countDistinct("pozo_id").alias("_wells"), F.avg("boe_acum").alias("_boe"))
+        .agg(F.countDistinct("pozo_id").alias("_wells"), exact_avg("boe_acum").alias("_boe"))
         .where(_cell_filter(limits))
         .select(
             "cohorte",
             "mes_vida",
             F.col("_wells").alias("pozos"),
-            round_half_even(F.col("_boe"), 1).alias("boe_acum_prom"),
+            round_exact(F.col("_boe"), 1).alias("boe_acum_prom"),
         )
     )
 
