@@ -158,7 +158,8 @@ def test_run_isolates_a_failing_table(spark, sf0001, monkeypatch):
 
 @pytest.fixture(scope="module")
 def odd(data_root):
-    return os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
 
 
 @pytest.mark.parametrize(
@@ -180,4 +181,3 @@ def test_every_job_runs_on_odd_rows(spark, odd):
             continue
         df = getattr(jobs, f"{name}_job")(spark, odd)
         df.write.format("noop").mode("overwrite").save()
-    assert isinstance(pd.DataFrame(), pd.DataFrame)

@@ -217,3 +217,16 @@ def test_quoted_split(spark, line, sep, fields):
 def test_separator_detection(spark):
     got = one_col(spark, ["a;b;c;d", "a;b;c", "a,b,c,d", '"x;y;z;w",b'], detect_separator)
     assert got == [";", ",", ",", ","]
+
+
+def test_hot_key_keeps_one_row_and_whole_sums(spark):
+    # One well-month carries a third of all rows (copies loaded again and again).
+    hot = [("1", D(2024, 1, 1), "X", 7.0, 0.0, 0.0, 1, 10_000 + i) for i in range(3000)]
+    hot.append(("1", D(2024, 1, 1), "X", 3.0, 0.0, 0.0, 0, 5))  # the first row read wins
+    rest = [(str(w), D(2024, 1 + w % 12, 1), "X", 1.0, 0.0, 0.0, 0, w) for w in range(2, 6002)]
+    df = canon(spark, hot + rest).repartition(8)
+    out = dedup_well_month(df)
+    assert out.count() == 1 + 6000
+    assert out.where("pozo_id = '1'").first().petroleo_m3 == 3.0
+    monthly = prod.monthly_production(enrich(out, rules_from_defaults()))
+    assert monthly.agg(F.sum("petroleo_m3")).first()[0] == 3.0 + 6000.0

@@ -30,12 +30,6 @@ from wellspark.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-RUN_TABLES = (
-    "fact_table", "monthly_production", "field_production", "top_wells", "well_efficiency",
-    "market_share", "new_wells", "cohort_decline_curves", "data_quality_report",
-)
-
-
 MANIFEST_SCHEMA = (
     "ejecutado_utc string, periodo_desde string, periodo_hasta string, registros bigint, "
     "pozos bigint, empresas bigint, yacimientos bigint, tablas map<string,bigint>, fuente string"
