@@ -51,15 +51,16 @@ def filter_play(canonical: DataFrame, rules: PlayRules = PlayRules()) -> DataFra
     return canonical.where(play_predicate(rules))
 
 
-def dedup_well_month(rows: DataFrame) -> DataFrame:
+def dedup_well_month(rows: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """One row per (pozo_id, fecha), NULL equal to NULL: the first in (prioridad, fila).
 
     Planned as a row_number() = 1 window, which Spark turns into a group
     limit on both sides of the shuffle: a hot key is cut to one row per map
     task before it is exchanged, so a key holding a third of the rows does not
-    land whole on one reducer.
+    land whole on one reducer. `order` replaces the reading order (for
+    sources ranked by another column).
     """
-    w = Window.partitionBy(*KEY).orderBy(*row_order())
+    w = Window.partitionBy(*KEY).orderBy(*(order or row_order()))
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

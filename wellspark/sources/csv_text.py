@@ -9,7 +9,7 @@ dedup of the consolidation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.config import COLUMN_ALIASES, PlayRules
@@ -112,14 +112,12 @@ def resolve_aliases(files: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
 
 
 def _origins(files: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
-    """Per file: priority by name order and, per canonical column, its header position."""
+    """Per file and canonical column, the header position holding it (0 if none)."""
     cols = [
         F.array_position(F.col("columnas"), alias_origin(F.col("columnas"), c, acc)).alias(f"_i_{c}")
         for c, acc in aliases
     ]
-    # One row per file, so this unpartitioned rank sorts only file names.
-    prio = (F.dense_rank().over(Window.orderBy("archivo")) - 1).cast("int").alias("prioridad")
-    return files.select("archivo", prio, *cols)
+    return files.select("archivo", *cols)
 
 
 def _field(name: str) -> Column:
@@ -162,12 +160,22 @@ def canonical_fields(field, present) -> list[Column]:
     ]
 
 
+def file_order() -> list[Column]:
+    """Files rank by name: the first file in name order wins deduplication."""
+    return [F.col("archivo").asc(), F.col("fila").asc()]
+
+
+
 def csv_canonical_rows(lines: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
-    """Canonical rows of every raw CSV file: priority by file name, fila = line number."""
+    """Canonical rows of every raw CSV file, fila = line number.
+
+    Files rank by name, so no priority number is needed: deduplication
+    orders by (archivo, fila) directly (`file_order`), and prioridad is NULL.
+    """
     files = scan_files(lines)
     rows = parse_rows(lines, files).join(_origins(files, aliases), "archivo")
     return rows.select(
-        "prioridad",
+        F.lit(None).cast("int").alias("prioridad"),
         "archivo",
         F.col("linea").alias("fila"),
         *canonical_fields(_field, _present),
@@ -177,4 +185,4 @@ def csv_canonical_rows(lines: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
 def csv_to_fact(lines: DataFrame, rules: list[Rule], play: PlayRules = PlayRules()) -> DataFrame:
     """Whole consolidation on raw CSV text: parse, map, normalize, filter, dedup, enrich."""
     canonical = csv_canonical_rows(lines)
-    return enrich(dedup_well_month(filter_play(canonical, play)), rules)
+    return enrich(dedup_well_month(filter_play(canonical, play), file_order()), rules)
