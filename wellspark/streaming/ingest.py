@@ -9,10 +9,12 @@ Sinks and state:
 - The fact table is upserted per micro-batch into a `FactStore`. Each commit
   records the micro-batch id, so a batch replayed after a stop is skipped:
   together with the stream checkpoint no row is lost or applied twice.
-- Monthly production and new wells are derived tables updated per
-  micro-batch: only the months (or wells) the batch touches are recomputed
-  from the store, so late rows and revisions move volumes between months and
-  holdings without any lateness cut-off.
+- Monthly production is a derived table updated per micro-batch: only the
+  months the batch touches are recomputed from the store (reading only their
+  years), so late rows and revisions move volumes between months and holdings
+  without any lateness cut-off.
+- New wells come from a per-well streaming aggregate (first month, holding of
+  the first row read), kept in Spark's state store and upserted per batch.
 - Rule counts and daily loads are native streaming aggregations (state kept
   by Spark, complete output mode) with no watermark, since no row may be
   dropped for lateness; their state is bounded by sources x rules and
@@ -29,8 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellspark.config import Limits
-from wellspark.functions.holdings import Rule
+from wellspark.functions.dates import month_label
+from wellspark.functions.holdings import Rule, holding_of
 from wellspark.operators.canonical import NORMALIZERS, priority_map
+from wellspark.operators.consolidate import filter_play
 from wellspark.plans import production as prod
 from wellspark.plans import wells
 from wellspark.plans.audit import rule_breaches
@@ -123,7 +127,6 @@ def start_monthly_production(
 
 def start_new_wells(
     rows: DataFrame,
-    store: FactStore,
     first_seen: VersionedTable,
     rules: list[Rule],
     checkpoint: str,
@@ -131,22 +134,42 @@ def start_new_wells(
 ) -> StreamingQuery:
     """Keep each well's first month and credited holding current as rows stream in.
 
-    Only the wells a micro-batch touches are recomputed (semi-join on their
-    ids); new-well counts are an aggregate of the stored per-well table.
+    Both are a per-well streaming aggregate over the play rows, with no read
+    of the fact table: the first month is the minimum date over all rows
+    (the set of well-months only grows, and the month is part of the key),
+    and the credited holding is that of the well's earliest row in
+    (prioridad, fila) order, which always wins its own key and always has a
+    holding. State is one row per well; update mode hands each micro-batch
+    only the wells it changed, which replace their stored rows.
     """
+    first = F.min(
+        F.struct(
+            F.col("prioridad").alias("p"),
+            F.col("fila").alias("f"),
+            holding_of(F.col("empresa"), rules).alias("h"),
+        )
+    )
+    per_well = (
+        filter_play(rows)
+        .where(F.col("pozo_id").isNotNull())
+        .groupBy("pozo_id")
+        .agg(F.min("fecha").alias("primer_mes"), first.alias("_first"))
+        .select(
+            "pozo_id",
+            "primer_mes",
+            month_label(F.col("primer_mes")).alias("anio_mes_inicio"),
+            F.col("_first.h").alias("empresa_grupo"),
+        )
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(changed: DataFrame, batch_id: int) -> None:
         if first_seen.already_applied(batch_id):
             return
-        store.merge(batch, batch_id=batch_id)
-        touched = batch.where(F.col("pozo_id").isNotNull()).select("pozo_id").distinct()
-        fact = store.enriched(rules).join(touched, "pozo_id", "left_semi")
-        fresh = wells.well_first_seen(fact)
         old = first_seen.read()
-        kept = fresh if old is None else old.join(touched, "pozo_id", "left_anti").unionByName(fresh)
+        kept = changed if old is None else old.join(changed.select("pozo_id"), "pozo_id", "left_anti").unionByName(changed)
         first_seen.commit(kept, batch_id=batch_id)
 
-    return _start(rows, checkpoint, update, available_now=available_now)
+    return _start(per_well, checkpoint, update, "update", available_now)
 
 
 def new_wells_from(first_seen: VersionedTable) -> DataFrame:
