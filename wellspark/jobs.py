@@ -109,66 +109,82 @@ def fact_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_production_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Oil, gas, water and BOE per month and holding, with the count of reporting wells."""
     return prod.monthly_production(_fact(spark, folder))
 
 
 def field_production_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly oil, gas and BOE per field and holding, with distinct wells."""
     return prod.field_production(_fact(spark, folder))
 
 
 def well_lifetime_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime volumes, BOE, months reported and first/last month per well group."""
     return prod.well_lifetime_totals(_fact(spark, folder))
 
 
 def top_wells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The well groups with the most cumulative BOE, ranked 1..n."""
     return prod.top_wells(prod.well_lifetime_totals(_fact(spark, folder)), Limits.top_n)
 
 
 def well_efficiency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean water cut, gas-oil ratio and oil per producing well group, with its maturity stage."""
     return prod.well_efficiency(_fact(spark, folder))
 
 
 def market_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holding's share of the year's BOE, flagged when the year has under ten months."""
     return prod.market_share(_fact(spark, folder))
 
 
 def partial_year_flag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct months per year and whether the year counts as partial."""
     return prod.partial_years(_fact(spark, folder))
 
 
 def holding_yoy_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holding's BOE against its BOE of the previous calendar year."""
     return prod.holding_yoy_growth(prod.market_share(_fact(spark, folder)))
 
 
 def holding_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: holdings, the leader and its share, and the Herfindahl index."""
     return prod.holding_concentration(prod.market_share(_fact(spark, folder)))
 
 
 def holding_active_wells_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and holding: reporting wells, wells with oil and BOE per well."""
     return prod.holding_active_wells_by_year(_fact(spark, folder))
 
 
 def water_cut_by_holding_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted water cut per holding and month."""
     return prod.water_cut_by_holding_month(_fact(spark, folder))
 
 
 def gor_by_field_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted gas-oil ratio per field and year."""
     return prod.gor_by_field_year(_fact(spark, folder))
 
 
 def well_stage_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Well groups per holding and maturity stage, with their mean oil."""
     return prod.well_stage_counts(prod.well_efficiency(_fact(spark, folder)))
 
 
 def top_fields_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five fields with the most BOE in each year."""
     return prod.top_fields_by_year(_fact(spark, folder))
 
 
 def dataset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Covered period and exact counts of rows, wells, holdings and fields."""
     return prod.dataset_summary(_fact(spark, folder))
 
 
 def approx_distinct_wells_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct wells per month and holding (exact for small groups)."""
     return prod.approx_distinct_wells_by_month(_fact(spark, folder))
 
 
@@ -176,51 +192,62 @@ def approx_distinct_wells_by_month_job(spark: SparkSession, folder: str) -> Data
 
 
 def well_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well's first month and the holding and field of its first row read."""
     return wells.well_first_seen(_fact(spark, folder))
 
 
 def new_wells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Wells starting per month, by the holding credited with the well."""
     return wells.new_wells(wells.well_first_seen(_fact(spark, folder)))
 
 
 def well_cohort_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Start-year cohort and month of life of every dated row of a known well."""
     return wells.well_cohort_age(_fact(spark, folder)).select(
         "pozo_id", "fecha", "cohorte", "mes_vida"
     )
 
 
 def cohort_decline_curves_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean oil, gas and BOE per cohort and month of life, for cells with enough wells."""
     return wells.cohort_decline_curves(wells.well_cohort_age(_fact(spark, folder)))
 
 
 def type_curve_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """P10, P50 and P90 monthly oil per cohort and month of life."""
     return wells.type_curve_percentiles(wells.well_cohort_age(_fact(spark, folder)))
 
 
 def cumulative_production_by_age_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running cumulative oil, gas and BOE of every well by month of life."""
     return wells.cumulative_production_by_age(wells.well_cohort_age(_fact(spark, folder))).drop(
         "cohorte"
     )
 
 
 def cohort_cumulative_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cumulative BOE per well by cohort and month of life."""
     aged = wells.well_cohort_age(_fact(spark, folder))
     return wells.cohort_cumulative_curve(wells.cumulative_production_by_age(aged))
 
 
 def peak_rate_by_well_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well's peak monthly oil in its first year and the month it occurred."""
     return wells.peak_rate_by_well(wells.well_cohort_age(_fact(spark, folder)))
 
 
 def first_year_decline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fall in oil rate from month of life 0 to 12, for wells reporting both."""
     return wells.first_year_decline(wells.well_cohort_age(_fact(spark, folder)))
 
 
 def well_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing months inside each well's reporting span."""
     return wells.well_gaps(_fact(spark, folder))
 
 
 def operator_transfers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Months where a well's holding differs from the previous month present."""
     return wells.operator_transfers(_fact(spark, folder))
 
 
@@ -228,38 +255,47 @@ def operator_transfers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven quality rules with counts, share of rows, severity and description."""
     return dq.data_quality_report(_fact(spark, folder), as_of_date(spark))
 
 
 def dq_negative_production_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative oil, gas and water cells in the fact table."""
     return dq.dq_single(_fact(spark, folder), "produccion_negativa", "negativos")
 
 
 def dq_future_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows dated after the cut-off date."""
     return dq.dq_single(_fact(spark, folder), "fecha_futura", "futuras", as_of_date(spark))
 
 
 def dq_invalid_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose period could not be read."""
     return dq.dq_single(_fact(spark, folder), "fecha_invalida", "invalidas")
 
 
 def dq_missing_operator_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with no identifiable operator."""
     return dq.dq_single(_fact(spark, folder), "sin_empresa", "sin_empresa")
 
 
 def dq_missing_well_id_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows without a well id."""
     return dq.dq_single(_fact(spark, folder), "sin_pozo_id", "sin_pozo")
 
 
 def dq_water_cut_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose water cut lies outside 0 to 100 percent."""
     return dq.dq_single(_fact(spark, folder), "water_cut_invalido", "fuera_de_rango")
 
 
 def monthly_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total BOE per month and its absolute relative change from the previous month present."""
     return dq.monthly_change(_fact(spark, folder))
 
 
 def dq_monthly_jump_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose total BOE moves by more than half against the previous month present."""
     return dq.monthly_jumps(dq.monthly_change(_fact(spark, folder)))
 
 
@@ -269,6 +305,7 @@ def dq_monthly_jump_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical rows breaking at least one quality rule, with every rule they break."""
     canonical = canonical_rows_full(read_sources(spark, folder, with_rules=False))
     return audit.quarantine_bad_rows(canonical, as_of_date(spark)).select(
         "archivo", "fila", "pozo_id", "fecha", "reglas"
@@ -276,18 +313,22 @@ def quarantine_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_lag_by_source_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and production year: rows, largest load delay and late rows, in days."""
     return audit.load_lag_by_source(canonical_rows_full(read_sources(spark, folder, with_rules=False)))
 
 
 def revision_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Later versions of a well-month within one source, with the oil change."""
     return audit.revision_history(canonical_rows_full(read_sources(spark, folder, with_rules=False)))
 
 
 def source_overlap_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each source in the play, by the source whose row won their key."""
     return audit.source_overlap_report(_plan(spark, folder).kept)
 
 
 def dedup_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-months with differing versions: copies, versions, kept and largest dropped oil."""
     return audit.dedup_conflicts(_plan(spark, folder).kept)
 
 
