@@ -173,11 +173,20 @@ def market_share(fact: DataFrame, full_year_months: int = Limits.full_year_month
 
 
 def holding_yoy_growth(share: DataFrame) -> DataFrame:
-    """Each holding's BOE against its BOE of the previous calendar year."""
-    prev = share.select(
-        (F.col("anio") + 1).alias("anio"), "empresa_grupo", F.col("boe").alias("boe_anterior")
-    )
-    return share.join(prev, ["anio", "empresa_grupo"], "left").select(
+    """Each holding's BOE against its BOE of the previous calendar year.
+
+    The previous year is a range frame of exactly one year back, so a missing
+    year gives NULL; the window runs over the share table (a row per year and
+    holding), partitioned by holding.
+    """
+    prev_year = Window.partitionBy("empresa_grupo").orderBy("anio").rangeBetween(-1, -1)
+    return share.select(
+        "anio",
+        "empresa_grupo",
+        "boe",
+        F.sum("boe").over(prev_year).alias("boe_anterior"),
+        "anio_parcial",
+    ).select(
         "anio",
         "empresa_grupo",
         "boe",
@@ -192,18 +201,18 @@ def holding_yoy_growth(share: DataFrame) -> DataFrame:
 
 def holding_concentration(share: DataFrame) -> DataFrame:
     """Per year: holdings, the leader and its share, and the Herfindahl index."""
-    totals = share.groupBy("anio").agg(F.sum("boe").alias("_total"))
+    total = F.sum("boe").over(Window.partitionBy("anio"))
     pct = F.col("boe") / F.col("_total") * F.lit(100.0)
     leader = F.min(F.struct((-F.col("boe")).alias("neg_boe"), F.col("empresa_grupo").alias("h")))
     return (
-        share.join(totals, "anio")
+        share.withColumn("_total", total)
         .where(F.col("_total") > 0)
         .groupBy("anio")
         .agg(
             F.count(F.lit(1)).alias("holdings"),
             leader.alias("_leader"),
             F.sum(pct * pct).alias("hhi"),
-            F.first("_total").alias("_total"),
+            F.max("_total").alias("_total"),
         )
         .select(
             "anio",
