@@ -145,30 +145,28 @@ def partial_years(fact: DataFrame, full_year_months: int = Limits.full_year_mont
 def market_share(fact: DataFrame, full_year_months: int = Limits.full_year_months) -> DataFrame:
     """Each holding's share of the year's BOE, flagged when the year is partial.
 
-    One aggregate to (year, holding, month) feeds both the shares and the
-    month counts; the year totals are a window over that small result.
+    One aggregate to (year, holding, month) is the only pass over the fact
+    table; the year's month count and BOE total are windows over that small
+    result (a year holds at most months x holdings rows).
     """
-    base = _year_holding_month(fact)
-    months = base.groupBy("anio").agg(F.countDistinct("anio_mes").alias("_meses"))
+    base = _year_holding_month(fact).withColumn(
+        "_meses", F.size(F.collect_set("anio_mes").over(Window.partitionBy("anio")))
+    )
     per_holding = (
         base.where(F.col("empresa_grupo").isNotNull())
         .groupBy("anio", "empresa_grupo")
-        .agg(_sum0("boe").alias("boe"))
+        .agg(_sum0("boe").alias("boe"), F.max("_meses").alias("_meses"))
     )
     total = F.sum("boe").over(Window.partitionBy("anio"))
-    return (
-        per_holding.withColumn("_total", total)
-        .join(months, "anio", "left")
-        .select(
-            "anio",
-            "empresa_grupo",
-            "boe",
-            F.when(
-                F.col("_total") != 0,
-                round_half_even(F.col("boe") / F.col("_total") * F.lit(100.0), 2),
-            ).alias("market_share_pct"),
-            (F.col("_meses") < F.lit(full_year_months)).alias("anio_parcial"),
-        )
+    return per_holding.withColumn("_total", total).select(
+        "anio",
+        "empresa_grupo",
+        "boe",
+        F.when(
+            F.col("_total") != 0,
+            round_half_even(F.col("boe") / F.col("_total") * F.lit(100.0), 2),
+        ).alias("market_share_pct"),
+        (F.col("_meses") < F.lit(full_year_months)).alias("anio_parcial"),
     )
 
 
