@@ -32,9 +32,14 @@ def water_cut_out_of_range(col: Column) -> Column:
     return (col < 0) | (col > 100)
 
 
-def row_rule_counts(fact: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Counts of the six row rules plus the row total, in one aggregate."""
-    return fact.agg(
+ROW_RULES = (
+    "produccion_negativa", "fecha_futura", "fecha_invalida", "sin_empresa", "sin_pozo_id",
+    "water_cut_invalido",
+)
+
+
+def _row_rule_aggregates(fact: DataFrame, as_of) -> list[Column]:
+    return [
         negative_cells(fact).alias("produccion_negativa"),
         F.count_if(F.col("fecha") > _as_of(as_of)).alias("fecha_futura"),
         F.count_if(F.col("fecha").isNull()).alias("fecha_invalida"),
@@ -42,7 +47,12 @@ def row_rule_counts(fact: DataFrame, as_of: dt.date | str | None = None) -> Data
         F.count_if(F.col("pozo_id").isNull()).alias("sin_pozo_id"),
         F.count_if(water_cut_out_of_range(F.col("water_cut_pct"))).alias("water_cut_invalido"),
         F.count(F.lit(1)).alias("_rows"),
-    )
+    ]
+
+
+def row_rule_counts(fact: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Counts of the six row rules plus the row total, in one aggregate."""
+    return fact.agg(*_row_rule_aggregates(fact, as_of))
 
 
 def monthly_change(fact: DataFrame) -> DataFrame:
@@ -51,7 +61,16 @@ def monthly_change(fact: DataFrame) -> DataFrame:
     'NaT' (undated rows) sorts after every real month. The window runs over
     one row per month, which the calendar bounds.
     """
-    totals = fact.groupBy("anio_mes").agg(F.coalesce(F.sum("boe"), F.lit(0.0)).alias("boe_total"))
+    totals = fact.groupBy("anio_mes").agg(_boe_total())
+    return _with_change(totals).select("anio_mes", "boe_total", "cambio")
+
+
+def _boe_total() -> Column:
+    return F.coalesce(F.sum("boe"), F.lit(0.0)).alias("boe_total")
+
+
+def _with_change(per_month: DataFrame) -> DataFrame:
+    """Adds cambio to a table with one row per anio_mes and its boe_total."""
     prev = F.lag("boe_total").over(Window.orderBy("anio_mes"))
     cur = F.col("boe_total")
     change = (
@@ -60,7 +79,7 @@ def monthly_change(fact: DataFrame) -> DataFrame:
         .when(F.col("_prev") == 0, F.lit(float("inf")))
         .otherwise(F.abs(cur / F.col("_prev") - F.lit(1.0)))
     )
-    return totals.withColumn("_prev", prev).select("anio_mes", "boe_total", change.alias("cambio"))
+    return per_month.withColumn("_prev", prev).withColumn("cambio", change).drop("_prev")
 
 
 def monthly_jumps(change: DataFrame, threshold: float = Limits.jump_threshold) -> DataFrame:
@@ -79,15 +98,20 @@ def data_quality_report(
     threshold: float = Limits.jump_threshold,
     rules=QUALITY_RULES,
 ) -> DataFrame:
-    """Seven rules, each with its count, share of all rows, severity and description."""
-    # Both sides are single-row aggregates; a constant key pairs them.
-    rows = row_rule_counts(fact, as_of).withColumn("_k", F.lit(1))
-    jumps = (
-        monthly_jumps(monthly_change(fact), threshold)
-        .withColumnRenamed("saltos", "salto_mensual_brusco")
-        .withColumn("_k", F.lit(1))
+    """Seven rules, each with its count, share of all rows, severity and description.
+
+    One pass over the fact table: the row rules are counted per month
+    together with the month's BOE total, and that small per-month table gives
+    both the rule totals and the month-over-month jumps.
+    """
+    per_month = _with_change(
+        fact.groupBy("anio_mes").agg(*_row_rule_aggregates(fact, as_of), _boe_total())
+    )
+    counts = per_month.agg(
+        *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in ROW_RULES],
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+        F.count_if(F.col("cambio") > threshold).alias("salto_mensual_brusco"),
     )
-    counts = rows.join(jumps, "_k")
     entries = [
         F.struct(
             F.lit(name).alias("chequeo"),
