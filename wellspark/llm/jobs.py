@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import byte_bpe, ngram_join, pii
+from wellspark.llm import byte_bpe, ngram_join, pii, secret_scan, simhash
+from wellspark.llm.order import with_next
 from wellspark.llm.spans import counted, listed
+from wellspark.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +40,56 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(counted(F.col("base"), k.name).alias(f"n_{k.name}") for k in pii.KINDS),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, and how many of them look live.
+
+    A source is an owner; its texts in one language are one of its repositories.
+    """
+    documents = _table(spark, folder, "documents")
+    found = secret_scan.secrets(documents, F.concat_ws("/", "source", "lang"), F.col("source"))
+    return found.select(
+        "doc_id", *(counted(F.col("base"), k.name).alias(f"n_{k.name}") for k in secret_scan.KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        listed(F.filter("spans", lambda s: s["live"])).alias("live_spans"),
+    )
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document against those of an edited copy and of the next document.
+
+    The edited copy ends with the beginning of the next document: its last quarter is replaced.
+    n_near counts the distinct fingerprints within 3 bits, for documents with an id divisible by 50.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(documents, "doc_id", F.xxhash64("text"), "text", "after")
+    n = F.length("text")
+    kept = (n - F.floor(n / 4)).cast("int")
+    pairs = pairs.select(
+        "doc_id", "text", n.cast("long").alias("n_chars"),
+        F.concat(F.substring("text", F.lit(1), kept), F.substring("after", F.lit(1), n - kept)).alias("edited"),
+    ).withColumn("row", F.monotonically_increasing_id())
+    both = pairs.select(
+        "doc_id", "row", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("text").alias("tie"),
+        F.explode(F.array(F.struct(F.lit(False).alias("changed"), F.col("text")), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("x"),
+    ).select("doc_id", "row", "n_chars", "edited_sha256", "tie", "x.*")
+    keys = ["doc_id", "row", "n_chars", "edited_sha256", "tie"]
+    found = stored(
+        simhash.fingerprints(both, [*keys, "changed"], "text").groupBy(*keys).agg(
+            F.max(F.when(~F.col("changed"), F.col("fingerprint"))).alias("fingerprint"),
+            F.max(F.when(F.col("changed"), F.col("fingerprint"))).alias("edited_fingerprint"),
+        ),
+        "fingerprints",
+    )
+    queries = found.where("doc_id % 50 = 0")
+    near = simhash.near_fingerprints(queries, found).groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n_near"))
+    result = with_next(found, "doc_id", F.col("tie"), "fingerprint", "after").join(near, "fingerprint", "left")
+    text = lambda name: F.lpad(F.hex(name), 16, "0")
+    return result.select(
+        "doc_id", "n_chars", "edited_sha256", text("fingerprint").alias("fingerprint"),
+        text("edited_fingerprint").alias("edited_fingerprint"),
+        simhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        simhash.likeness(F.col("fingerprint"), F.col("after")).alias("near_next"),
+        F.when(F.col("doc_id") % 50 == 0, F.col("n_near")).alias("n_near"),
+    )
