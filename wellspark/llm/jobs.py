@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import byte_bpe, ngram_join, pii, secret_scan, simhash
+from wellspark.llm import byte_bpe, hilbert_shards, ngram_join, pii, secret_scan, simhash, url_filter
 from wellspark.llm.order import with_next
 from wellspark.llm.spans import counted, listed
 from wellspark.llm.storage import stored
@@ -93,3 +93,31 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         simhash.likeness(F.col("fingerprint"), F.col("after")).alias("near_next"),
         F.when(F.col("doc_id") % 50 == 0, F.col("n_near")).alias("n_near"),
     )
+
+
+#: Sites whose pages are wanted or not, whatever their addresses look like.
+URL_RULES = [
+    url_filter.Rule("com/", "allow"),
+    url_filter.Rule("example.com/en/", "block"),
+    url_filter.Rule("www.example.com/en/", "allow"),
+    url_filter.Rule("net/es/", "block"),
+    url_filter.Rule("net/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's address is allowed, by rule or by what the rules' addresses teach."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 24 shards of equally many rows, close in language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    dimensions = [F.col("lang"), F.col("source"), F.col("size")]
+    rows = hilbert_shards.shard_rows(documents, dimensions, 24, ["doc_id", "size", "text_crc32"])
+    return rows.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
