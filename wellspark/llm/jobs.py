@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import byte_bpe, hilbert_shards, ngram_join, pii, secret_scan, simhash, url_filter
+from wellspark.llm import byte_bpe, hilbert_shards, ngram_join, pii, quality, secret_scan, simhash, url_filter
 from wellspark.llm.order import with_next
 from wellspark.llm.spans import counted, listed
 from wellspark.llm.storage import stored
@@ -121,3 +121,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, with its source as site and the source's languages as paths."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    found = quality.judged(documents, _table(spark, folder, "labels"), F.col("source"), F.col("lang"))
+    return found.select("doc_id", "quality_score", "keep")
