@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import byte_bpe, hilbert_shards, ngram_join, pii, quality, secret_scan, simhash, url_filter
+from wellspark.llm import attention_lm, byte_bpe, hilbert_shards, ngram_join, pii, quality, secret_scan, simhash, url_filter
 from wellspark.llm.order import with_next
 from wellspark.llm.spans import counted, listed
 from wellspark.llm.storage import stored
@@ -21,9 +21,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _ranks() -> dict[bytes, int]:
+    """The byte-level vocabulary for many languages in the folder TOKENIZER_DIR."""
+    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its byte-level BPE ids and of their decoding."""
-    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = _ranks()
     tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -128,3 +133,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     found = quality.judged(documents, _table(spark, folder, "labels"), F.col("source"), F.col("lang"))
     return found.select("doc_id", "quality_score", "keep")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a language model that never saw one in seven of them."""
+    return attention_lm.scored(_table(spark, folder, "documents"), _ranks())
