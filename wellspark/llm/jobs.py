@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.llm import attention_lm, byte_bpe, hilbert_shards, ngram_join, pii, quality, secret_scan, simhash, url_filter
+from wellspark.llm import (
+    attention_lm,
+    byte_bpe,
+    decontaminate,
+    hilbert_shards,
+    ngram_join,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 from wellspark.llm.order import with_next
 from wellspark.llm.spans import counted, listed
 from wellspark.llm.storage import stored
@@ -26,6 +37,11 @@ def _ranks() -> dict[bytes, int]:
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
+def token_ids(documents: DataFrame) -> DataFrame:
+    """doc_id, n_tokens and the byte-level BPE ids of documents."""
+    return byte_bpe.encode(documents, _ranks())
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its byte-level BPE ids and of their decoding."""
     ranks = _ranks()
@@ -138,3 +154,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is to a language model that never saw one in seven of them."""
     return attention_lm.scored(_table(spark, folder, "documents"), _ranks())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, copied or reworded."""
+    documents = _table(spark, folder, "documents")
+    index = decontaminate.benchmark_index(documents, _table(spark, folder, "benchmark"))
+    found = documents.select("doc_id", F.explode(decontaminate.leaks(index)).alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.overlap")
