@@ -22,11 +22,14 @@ from wellspark.llm.words import text_bytes, texts_in_groups, word_hashes
 #: Documents that the latent vectors are fitted on at most. All documents are searched.
 FITTED_DOCUMENTS = 2_000
 #: Places that words share, latent dimensions, and tasks that fit them.
-TERMS, DIMENSIONS, FITTING_TASKS = 1 << 15, 64, 8
-#: Words in a window and between two, for items of up to so many words.
-SCALES = [(20, 8, 30), (45, 16, 1 << 40)]
+TERMS, DIMENSIONS, FITTING_TASKS = 1 << 15, 32, 8
+#: Words in a window and between two when fitting, and when searching for items of up to so many words.
+FITTED_WINDOW = (45, 15)
+SCALES = [(20, 6, 25), (34, 10, 42), (50, 14, 1 << 40)]
 #: The cosine from which a passage is checked; the share of an item that is a leak by itself, and with its answer.
-NEAR, SURE, LIKELY = 0.55, 0.8, 0.6
+NEAR, SURE, LIKELY = 0.65, 0.8, 0.6
+#: Words whose latent vectors are summed at a time.
+STRETCH = 1 << 15
 LEAK = "array<struct<item_id:long,overlap:double>>"
 
 
@@ -34,17 +37,21 @@ def _places(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(TERMS - 1)).astype(np.int64)
 
 
-def _windows(n: int, size: int, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the windows over n words; the last one ends with the text."""
-    start = np.arange(0, max(1, n - size + step), step)
-    start = np.minimum(start, max(0, n - size))
-    return start, np.minimum(start + size, n)
+def _windows(offsets: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the windows over texts of so many words; a text's last ends with it."""
+    length = np.diff(offsets)
+    count = np.where(length > 0, np.maximum(0, -(-(length - size) // step)) + 1, 0)
+    turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    last = np.repeat(offsets[1:], count)
+    start = np.maximum(np.minimum(np.repeat(offsets[:-1], count) + turn * step, last - size), np.repeat(offsets[:-1], count))
+    return start, np.minimum(start + size, last)
 
 
-def _sums(vectors: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(vectors) + 1, vectors.shape[1]), np.float32)
-    np.cumsum(vectors, 0, out=total[1:])
-    return total[end] - total[start]
+def _running(vectors: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, ... vectors, as columns."""
+    total = np.zeros((vectors.shape[1], len(vectors) + 1), np.float32)
+    np.cumsum(np.ascontiguousarray(vectors.T), 1, out=total[:, 1:])
+    return total
 
 
 class _Product:
@@ -56,12 +63,11 @@ class _Product:
     def _collect(self, part) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
-            for batch in texts_in_groups(batches, 1 << 20):
+            for batch in texts_in_groups(batches, 1 << 19):
                 words, at = word_hashes(*text_bytes(batch.column("text")))
-                for a, b in zip(at[:-1], at[1:], strict=True):
-                    if b > a:
-                        value = part(_places(words[a:b]), *_windows(b - a, *SCALES[1][:2]))
-                        total = value if total is None else total + value
+                if len(words):
+                    value = part(_places(words), *_windows(at, *FITTED_WINDOW))
+                    total = value if total is None else total + value
             if total is not None:
                 yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["part"])
 
@@ -81,13 +87,14 @@ class _Product:
         weighted = basis * weights[:, None]
 
         def part(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-            passages = _sums(weighted[places], start, end)
+            total = _running(weighted[places])
+            passages = (total[:, end] - total[:, start]).T
             change = np.zeros((len(places) + 1, basis.shape[1]), np.float32)
             np.add.at(change, start, passages)
             np.subtract.at(change, end, passages)
-            own, number = np.unique(places, return_inverse=True)
-            back = np.zeros((len(own), basis.shape[1]), np.float32)
-            np.add.at(back, number, np.cumsum(change[:-1], 0))
+            order = np.argsort(places, kind="stable")
+            own, first = np.unique(places[order], return_index=True)
+            back = np.add.reduceat(np.ascontiguousarray(_running(change[:-1])[:, 1:][:, order]), first, 1).T
             total = np.zeros((TERMS, basis.shape[1]), np.float32)
             total[own] = back * weights[own, None]
             return total
@@ -134,39 +141,50 @@ class BenchmarkIndex:
             (i, words[a:b], told[c:d])
             for i, a, b, c, d in zip(item_ids, at, at[1:], told_at, told_at[1:], strict=False) if b > a
         ]
+        self.length = np.array([len(w) for _, w, _ in self.items])
+        self.held = np.zeros((len(self.items), TERMS), bool)
+        for k, (_, item, _) in enumerate(self.items):
+            self.held[k, _places(item)] = True
         self.scales, least = [], 0
         for size, step, most in SCALES:
             chosen = [k for k, (_, w, _) in enumerate(self.items) if least < len(w) <= most]
             least = most
             if chosen:
                 latent = np.stack([vectors[_places(self.items[k][1])].sum(0) for k in chosen])
-                self.scales.append((size, step, chosen, (latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9)).T))
-
-    def leaks(self, words: np.ndarray) -> list[tuple[int, float]]:
-        """The items that a text holds, with the share of each that it has in order."""
-        found: dict[int, float] = {}
-        if not len(words):
-            return []
-        for begin in range(0, len(words), 1 << 16):  # long texts in overlapping stretches
-            stretch = words[begin : begin + (1 << 16) + 64]
-            vectors = self.vectors[_places(stretch)]
-            for size, step, chosen, latent in self.scales:
-                start, end = _windows(len(stretch), size, step)
-                passages = _sums(vectors, start, end)
-                passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
-                for window, k in np.argwhere(passages @ latent >= NEAR):
-                    self._check(chosen[k], stretch, int(start[window]), int(end[window]), found)
-        return [(self.items[k][0], share) for k, share in sorted(found.items())]
+                self.scales.append((size, step, np.array(chosen), (latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9))))
+
+    def leaks(self, words: np.ndarray, offsets: np.ndarray) -> list[dict[int, float]]:
+        """For every text, the items that it holds, with the share of each that it has in order."""
+        found: list[dict[int, float]] = [{} for _ in offsets[1:]]
+        places = _places(words)
+        scales = [(*scale, *_windows(offsets, *scale[:2])) for scale in self.scales]
+        for low in range(0, len(words), STRETCH):
+            total = _running(self.vectors[places[low : low + STRETCH + SCALES[-1][0]]])
+            for size, _, chosen, latent, start, end in scales:
+                a, b = np.searchsorted(start, [low, low + STRETCH])
+                passages = total[:, end[a:b] - low] - total[:, start[a:b] - low]
+                passages /= np.sqrt((passages * passages).sum(0)) + 1e-9
+                item, window = np.nonzero(latent @ passages >= NEAR)
+                item, window = chosen[item], window + a
+                # Most of the words must be the item's, in any order, before the order is looked at.
+                at = np.minimum(start[window, None] + np.arange(size), len(words) - 1)
+                common = (self.held[item[:, None], places[at]] & (at < end[window, None])).sum(1)
+                likely = common >= LIKELY * np.minimum(self.length[item], size)
+                for w, k in zip(window[likely], item[likely], strict=True):
+                    text = int(np.searchsorted(offsets, start[w], "right")) - 1
+                    own = words[offsets[text] : offsets[text + 1]]
+                    self._check(int(k), own, int(start[w] - offsets[text]), int(end[w] - offsets[text]), found[text])
+        return found
 
     def _check(self, k: int, words: np.ndarray, start: int, end: int, found: dict[int, float]) -> None:
-        if found.get(k, 0) >= 1:
+        name, item, answer = self.items[k]
+        if found.get(name, 0) >= 1:
             return
-        _, item, answer = self.items[k]
         margin = max(8, len(item) - (end - start) // 2)
         near = words[max(0, start - margin) : end + margin]
         share = common_subsequence(item, near) / len(item)
         if share >= SURE or share >= LIKELY and common_subsequence(answer, near) >= LIKELY * len(answer):
-            found[k] = max(found.get(k, 0), share)
+            found[name] = max(found.get(name, 0), share)
 
 
 def benchmark_index(documents: DataFrame, benchmark: DataFrame, answer: Column | None = None) -> BenchmarkIndex:
@@ -188,7 +206,7 @@ def leaks(index: BenchmarkIndex, text: Column | str = "text") -> Column:
         found = []
         for batch in texts_in_groups(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
             words, at = word_hashes(*text_bytes(batch.column("text")))
-            found += [[{"item_id": i, "overlap": s} for i, s in index.leaks(words[a:b])] for a, b in zip(at[:-1], at[1:], strict=True)]
+            found += [[{"item_id": i, "overlap": share} for i, share in sorted(held.items())] for held in index.leaks(words, at)]
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())])))
 
     return search(text)
