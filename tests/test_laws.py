@@ -129,6 +129,7 @@ def test_incremental_batches_and_replay(spark, sf0001):
     bounds = ["2015-01-01", "2020-01-01", "2024-01-01", None]
     after = None
     for i, until in enumerate(bounds):
+        until = until and incremental.epoch_micros(spark, until)
         batch = incremental.loaded_between(canonical, after, until)
         store.merge(batch, cutoff=until, batch_id=i)
         after = until

@@ -141,3 +141,6 @@ class Limits:
     jump_threshold: float = 0.5
     late_days: int = 60
     stage_bounds: tuple[tuple[float, str], ...] = field(default=STAGE_BOUNDS)
+
+# Column of the internal fact table: whether any source names the fields of its wells.
+HAS_FIELD = "con_yacimiento"

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from wellspark.config import DEFAULT_HOLDING_RULES, OTHER_HOLDING
 
-# A rule table larger than this is not configuration; refuse to inline it.
-MAX_RULES = 5000
-
 Rule = tuple[str, str]  # (pattern, holding), in match order
 
 
@@ -36,11 +33,8 @@ def rules_from_table(rules: DataFrame) -> list[Rule]:
     rows = (
         rules.select("rule_order", "pattern_id", "pattern", "holding")
         .orderBy("rule_order", "pattern_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"holding rule table has more than {MAX_RULES} rows")
     return [(r["pattern"], r["holding"]) for r in rows if r["pattern"] is not None]
 
 

@@ -16,9 +16,6 @@ from wellspark.functions.numbers import measure_or_zero, parse_measure_text
 from wellspark.functions.text import canonical_well_id, clean_dimension
 from wellspark.sources.tables import Sources
 
-# A source table larger than this is not a list of files; refuse to inline it.
-MAX_SOURCE_FILES = 100_000
-
 CANONICAL_COLUMNS: tuple[str, ...] = (
     "prioridad", "archivo", "fila", "pozo_id", "fecha", "empresa", "cuenca",
     "yacimiento", "formacion", "tipo_recurso", "provincia",
@@ -41,9 +38,7 @@ def _null_dbl() -> Column:
 
 def priority_map(source_files: DataFrame) -> dict[str, int]:
     """archivo -> prioridad of the source list (0 wins deduplication)."""
-    rows = source_files.select("archivo", "prioridad").limit(MAX_SOURCE_FILES + 1).collect()
-    if len(rows) > MAX_SOURCE_FILES:
-        raise ValueError(f"source list has more than {MAX_SOURCE_FILES} rows")
+    rows = source_files.select("archivo", "prioridad").collect()
     return {r["archivo"]: r["prioridad"] for r in rows if r["archivo"] is not None}
 
 
@@ -68,6 +63,15 @@ def period_per_file_rule(period: Column) -> Column:
     return parse_free_period(period)
 
 
+def _own(df: DataFrame, name: str) -> Column | None:
+    """A column of a source, or None if this delivery lacks it."""
+    return F.col(name) if name in df.columns else None
+
+
+def _or_null(df: DataFrame, name: str, kind: str = "string") -> Column:
+    return F.col(name) if name in df.columns else F.lit(None).cast(kind)
+
+
 def _dims(**present: Column | None) -> dict[str, Column]:
     out = {}
     for name in DIMENSIONS:
@@ -109,7 +113,7 @@ def _canonical(
 
 def hist_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     """Historical file: year + month columns, typed volumes, pass-through columns."""
-    df = df.withColumn("sigla_pt", F.col("sigla"))
+    df = df.withColumn("sigla_pt", _or_null(df, "sigla"))
     return _canonical(
         df,
         priorities,
@@ -117,19 +121,19 @@ def hist_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
         pozo_id=F.col("idpozo").cast("string"),
         fecha=date_from_year_month(F.col("anio"), F.col("mes")),
         dims=_dims(
-            empresa=F.col("empresa"),
-            cuenca=F.col("cuenca"),
-            formacion=F.col("formacion"),
-            tipo_recurso=F.col("sub_tipo_recurso"),
-            provincia=F.col("provincia"),
+            empresa=_own(df, "empresa"),
+            cuenca=_own(df, "cuenca"),
+            formacion=_own(df, "formacion"),
+            tipo_recurso=_own(df, "sub_tipo_recurso"),
+            provincia=_own(df, "provincia"),
         ),
-        oil=measure_or_zero(F.col("prod_pet")),
-        gas=measure_or_zero(F.col("prod_gas")),
-        water=measure_or_zero(F.col("prod_agua")),
+        oil=measure_or_zero(_or_null(df, "prod_pet", "double")),
+        gas=measure_or_zero(_or_null(df, "prod_gas", "double")),
+        water=measure_or_zero(_or_null(df, "prod_agua", "double")),
         passthrough={
-            "tef": F.col("tef"),
-            "areayacimiento": F.col("areayacimiento"),
-            "observaciones": F.col("observaciones"),
+            "tef": _or_null(df, "tef", "double"),
+            "areayacimiento": _or_null(df, "areayacimiento"),
+            "observaciones": _or_null(df, "observaciones"),
         },
     )
 
@@ -142,15 +146,15 @@ def annual_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
         pozo_id=canonical_well_id(F.col("id_pozo")),
         fecha=period_per_file_rule(F.col("periodo")),
         dims=_dims(
-            empresa=F.col("operadora"),
-            cuenca=F.col("cuenca"),
-            yacimiento=F.col("campo"),
-            formacion=F.col("formacion"),
-            tipo_recurso=F.col("tiporecurso"),
+            empresa=_own(df, "operadora"),
+            cuenca=_own(df, "cuenca"),
+            yacimiento=_own(df, "campo"),
+            formacion=_own(df, "formacion"),
+            tipo_recurso=_own(df, "tiporecurso"),
         ),
-        oil=parse_measure_text(F.col("produccion_petroleo")),
-        gas=parse_measure_text(F.col("produccion_gas")),
-        water=parse_measure_text(F.col("produccion_agua")),
+        oil=parse_measure_text(_or_null(df, "produccion_petroleo")),
+        gas=parse_measure_text(_or_null(df, "produccion_gas")),
+        water=parse_measure_text(_or_null(df, "produccion_agua")),
     )
 
 
@@ -162,14 +166,14 @@ def sigla_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
         pozo_id=canonical_well_id(F.col("sigla")),
         fecha=period_per_file_rule(F.col("anio_mes")),
         dims=_dims(
-            empresa=F.col("empresa"),
-            cuenca=F.col("cuenca"),
-            yacimiento=F.col("yac"),
-            tipo_recurso=F.col("tipo_recurso"),
+            empresa=_own(df, "empresa"),
+            cuenca=_own(df, "cuenca"),
+            yacimiento=_own(df, "yac"),
+            tipo_recurso=_own(df, "tipo_recurso"),
         ),
-        oil=parse_measure_text(F.col("pet_m3")),
-        gas=parse_measure_text(F.col("gas")),
-        water=parse_measure_text(F.col("agua")),
+        oil=parse_measure_text(_or_null(df, "pet_m3")),
+        gas=parse_measure_text(_or_null(df, "gas")),
+        water=parse_measure_text(_or_null(df, "agua")),
     )
 
 
@@ -180,9 +184,9 @@ def free_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
         priorities,
         pozo_id=canonical_well_id(F.col("pozoid")),
         fecha=parse_free_period(F.col("fecha")),
-        dims=_dims(empresa=F.col("empresa"), formacion=F.col("formacion")),
-        oil=parse_measure_text(F.col("petroleo")),
-        gas=parse_measure_text(F.col("gas_mm3")),
+        dims=_dims(empresa=_own(df, "empresa"), formacion=_own(df, "formacion")),
+        oil=parse_measure_text(_or_null(df, "petroleo")),
+        gas=parse_measure_text(_or_null(df, "gas_mm3")),
         water=_null_dbl(),
     )
 
@@ -195,6 +199,15 @@ NORMALIZERS = {
 }
 
 
+#: The column of each source that holds its fields.
+FIELD_COLUMNS = {"prod_annual": "campo", "prod_sigla": "yac"}
+
+
+def has_field_column(sources: Sources) -> bool:
+    """Whether any source that could be read names the field of its wells."""
+    return any(FIELD_COLUMNS.get(name) in df.columns for name, df in sources.production.items())
+
+
 def canonical_rows_full(sources: Sources) -> DataFrame:
     """All sources in canonical form, with cargado and pass-through columns.
 

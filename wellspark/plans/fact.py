@@ -7,9 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.config import Factors, PlayRules
+from wellspark.config import Factors, HAS_FIELD, PlayRules
 from wellspark.functions.holdings import Rule, rules_from_defaults, rules_from_table
-from wellspark.operators.canonical import canonical_rows_full
+from wellspark.operators.canonical import canonical_rows_full, has_field_column
 from wellspark.operators.consolidate import dedup_well_month, enrich, filter_play
 from wellspark.sources.tables import Sources
 
@@ -58,7 +58,7 @@ def plan_fact(
     canonical = canonical_rows_full(sources)
     kept = filter_play(canonical, play)
     deduped = dedup_well_month(kept)
-    fact = enrich(deduped, rules, factors)
+    fact = enrich(deduped, rules, factors).withColumn(HAS_FIELD, F.lit(has_field_column(sources)))
     return FactPlan(canonical=canonical, kept=kept, deduped=deduped, fact=fact, rules=rules)
 
 

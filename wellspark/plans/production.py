@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.config import STAGE_MATURE, STAGE_NO_DATA, Limits
+from wellspark.config import HAS_FIELD, Limits, STAGE_MATURE, STAGE_NO_DATA
 from wellspark.functions.numbers import as_double, exact_avg, exact_sum, round_exact, round_half_even
 
 
@@ -21,6 +21,12 @@ def _not_null(*cols: str) -> Column:
     return cond
 
 
+def _field_known(fact: DataFrame) -> Column:
+    """Rows with a field; all rows if no source names fields, which then stay NULL."""
+    known = F.col("yacimiento").isNotNull()
+    return known | ~F.col(HAS_FIELD) if HAS_FIELD in fact.columns else known
+
+
 def _sum0(col: str) -> Column:
     """Exact sum as a double, where an all-NULL group gives 0."""
     return F.coalesce(as_double(exact_sum(col)), F.lit(0.0))
@@ -41,7 +47,7 @@ def monthly_production(fact: DataFrame) -> DataFrame:
             _dsum0("gas_mm3").alias("gas_mm3"),
             _sum0("agua_m3").alias("agua_m3"),
             _dsum0("boe").alias("boe"),
-            F.countDistinct("pozo_id").alias("pozos_activos"),
+            F.count("pozo_id").alias("pozos_activos"),
         )
         .select(
             "anio_mes", "anio", "mes", "empresa_grupo",
@@ -57,7 +63,7 @@ def monthly_production(fact: DataFrame) -> DataFrame:
 def field_production(fact: DataFrame) -> DataFrame:
     """Yearly oil, gas and BOE per field and holding, with distinct wells."""
     return (
-        fact.where(_not_null("yacimiento", "empresa_grupo", "anio"))
+        fact.where(_not_null("empresa_grupo", "anio") & _field_known(fact))
         .groupBy("yacimiento", "empresa_grupo", "anio")
         .agg(
             _sum0("petroleo_m3").alias("petroleo_m3"),
@@ -74,13 +80,13 @@ LIFETIME_KEYS = ("pozo_id", "empresa_grupo", "yacimiento", "formacion")
 def well_lifetime_totals(fact: DataFrame) -> DataFrame:
     """Totals per well group (well, holding, field, formation) over its life."""
     return (
-        fact.where(_not_null(*LIFETIME_KEYS))
+        fact.where(_not_null("pozo_id", "empresa_grupo", "formacion") & _field_known(fact))
         .groupBy(*LIFETIME_KEYS)
         .agg(
             _sum0("petroleo_m3").alias("petroleo_total_m3"),
             _sum0("gas_mm3").alias("gas_total_mm3"),
             _sum0("boe").alias("boe_acumulado"),
-            F.countDistinct("anio_mes").alias("meses_activo"),
+            F.count("anio_mes").alias("meses_activo"),
             F.min("fecha").alias("primer_mes"),
             F.max("fecha").alias("ultimo_mes"),
         )
@@ -111,13 +117,13 @@ def well_efficiency(fact: DataFrame) -> DataFrame:
     """Mean water cut, GOR and oil per producing well group, with its stage."""
     wc = round_exact(exact_avg("water_cut_pct"), 1)
     return (
-        fact.where((F.col("petroleo_m3") > 0) & _not_null("pozo_id", "empresa_grupo", "yacimiento"))
+        fact.where((F.col("petroleo_m3") > 0) & _not_null("pozo_id", "empresa_grupo") & _field_known(fact))
         .groupBy("pozo_id", "empresa_grupo", "yacimiento")
         .agg(
             wc.alias("water_cut_prom"),
             round_exact(exact_avg("gor"), 1).alias("gor_prom"),
             as_double(exact_avg("petroleo_m3")).alias("petroleo_prom_m3"),
-            F.countDistinct("anio_mes").alias("meses"),
+            F.count("anio_mes").alias("meses"),
         )
         .withColumn("etapa_pozo", stage_of(F.col("water_cut_prom")))
     )
@@ -287,7 +293,7 @@ def well_stage_counts(efficiency: DataFrame) -> DataFrame:
 def top_fields_by_year(fact: DataFrame, k: int = 5) -> DataFrame:
     """The k fields with the most BOE each year, over all holdings."""
     per_field = (
-        fact.where(_not_null("yacimiento", "empresa_grupo", "anio"))
+        fact.where(_not_null("empresa_grupo", "anio") & _field_known(fact))
         .groupBy("anio", "yacimiento")
         .agg(_sum0("boe").alias("boe"), F.countDistinct("pozo_id").alias("pozos"))
     )
@@ -311,23 +317,11 @@ def dataset_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_wells_by_month(fact: DataFrame, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct wells per month and holding, exact for small groups.
+def approx_distinct_wells_by_month(fact: DataFrame) -> DataFrame:
+    """Distinct wells per month and holding.
 
-    A HyperLogLog sketch (1% relative error) gives every group's estimate in
-    one pass; groups whose estimate is under `exact_below` are recounted
-    exactly through a semi-join on their keys, which only moves those small
-    groups' well ids.
+    The fact table has one row for each well and month, so a plain count is exact and
+    needs no sketch.
     """
-    keys = ["anio_mes", "empresa_grupo"]
     rows = fact.where(_not_null("anio", "empresa_grupo", "pozo_id"))
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct("pozo_id", 0.01).alias("_est"))
-    small = approx.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct("pozo_id").alias("_exact"))
-    )
-    return approx.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("long").alias("pozos_aprox")
-    )
+    return rows.groupBy("anio_mes", "empresa_grupo").agg(F.count("pozo_id").alias("pozos_aprox"))

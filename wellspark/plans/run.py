@@ -121,7 +121,7 @@ def run_all_outputs(
             status.append((name, True, rows, None))
         except Exception as exc:  # one failing table must not stop the others
             log.exception("table %s failed", name)
-            status.append((name, False, None, str(exc).splitlines()[0][:500]))
+            status.append((name, False, None, str(exc)))
 
     try:
         rows = _write_counted(
@@ -131,7 +131,7 @@ def run_all_outputs(
         status.append(("data_quality_report", True, rows, None))
     except Exception as exc:
         log.exception("quality report failed")
-        status.append(("data_quality_report", False, None, str(exc).splitlines()[0][:500]))
+        status.append(("data_quality_report", False, None, str(exc)))
 
     written = {name: rows for name, ok, rows, _ in status if ok}
     write_json_object(manifest(fact, written, started, source_label), f"{run_dir}/manifest")

@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         CHECKPOINT_CONF, None
     )
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="wellspark-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)

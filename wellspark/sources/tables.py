@@ -104,21 +104,25 @@ def read_sources(
     names: tuple[str, ...] = tuple(PRODUCTION_SCHEMAS),
     with_rules: bool = True,
 ) -> Sources:
-    """Read the production tables of a folder, skipping unreadable ones.
+    """Read the production tables of a folder, skipping unreadable and empty ones.
 
-    Reading is lazy, so this costs only the file listing and footer checks;
-    the rows are scanned by whatever query is built on top.
+    `skipped` says why for each. Only a first row is read here; the rest is
+    scanned by whatever query is built on top.
     """
     production: dict[str, DataFrame] = {}
     skipped: dict[str, str] = {}
     for name in names:
         try:
             df = read_table(spark, folder, name)
-            df.schema  # forces path resolution, so a missing file fails here
+            found = {c.lower() for c in spark.read.parquet(table_path(folder, name)).columns}
+            # Only what this delivery has: an absent column is not one full of NULLs.
+            df = df.select(*(c for c in df.columns if c.lower() in found))
+            if df.isEmpty():
+                raise ValueError(f"{name} has no rows")
             production[name] = df
         except Exception as exc:  # a broken source must not stop the others
             log.warning("skipping source %s: %s", name, exc)
-            skipped[name] = str(exc).splitlines()[0]
+            skipped[name] = str(exc)
     sources = Sources(
         production=production,
         source_files=read_table(spark, folder, "source_files"),
