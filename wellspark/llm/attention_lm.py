@@ -159,7 +159,7 @@ class AttentionModel:
         """The commonest subwords alone, the rest clustered by which common ones stand before them."""
         own = np.argsort(-counts, kind="stable")
         frequent = np.full(len(counts), 256)
-        frequent[own[:256]] = np.arange(256)
+        frequent[own[:256]] = np.arange(min(256, len(own)))
         before = np.concatenate([t[:-1] for t in texts])
         after = np.concatenate([t[1:] for t in texts])
         beside = np.zeros((len(counts), 257), np.float32)
@@ -294,7 +294,8 @@ def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | Non
                 classes = model.score(ids, word_at[at])
                 spelled = np.add.reduceat((classes + model.within[ids]).astype(np.float64), word_at[:-1])
                 first = word_at[:-1]
-                value += classes[first] - model.usual[model.group[ids[first]]]
+                lift = classes[first] - model.usual[model.group[ids[first]]]
+                value = np.minimum(value + lift, classes[first])  # no word is likelier than its class
                 value = np.logaddexp(value + np.log(FREQUENCY_SHARE), spelled + np.log(1 - FREQUENCY_SHARE))
             yield pa.RecordBatch.from_arrays(
                 [

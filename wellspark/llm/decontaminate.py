@@ -29,7 +29,7 @@ SCALES = [(20, 6, 25), (34, 10, 42), (50, 14, 1 << 40)]
 #: The cosine from which a passage is checked; the share of an item that is a leak by itself, and with its answer.
 NEAR, SURE, LIKELY = 0.65, 0.8, 0.6
 #: Words whose latent vectors are summed at a time.
-STRETCH = 1 << 15
+STRETCH = 1 << 12
 LEAK = "array<struct<item_id:long,overlap:double>>"
 
 
