@@ -167,7 +167,7 @@ class AttentionModel:
         np.add.at(beside, (before, frequent[after]), 1)
         rest = own[OWN:]
         seen = rest[counts[rest] > 3]
-        shape = np.sqrt(beside[seen] / beside[seen].sum(1, keepdims=True))
+        shape = np.sqrt(beside[seen] / np.maximum(1, beside[seen].sum(1, keepdims=True)))
         centres = shape[random.choice(len(seen), CLASSES - OWN, replace=len(seen) < CLASSES - OWN)] if len(seen) else None
         group = np.full(len(counts), CLASSES - 1)
         for _ in range(12 if len(seen) else 0):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellspark.llm.words import text_bytes, word_hashes
 
 #: Labelled documents that the classifier is fitted on at most. Every document is judged.
-FITTED_ROWS = 8_000
+FITTED_ROWS = 4_000
 #: A word counts if its log odds, less so many standard errors, still reach this much.
 DOUBT, TELLING = 2.0, 1.5
 
