@@ -186,8 +186,8 @@ class AttentionModel:
         q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
         look = q @ k.transpose(0, 2, 1)
         look *= WIDTH**-0.5
-        look += np.triu(np.full((n, n), -1e4, np.float32), 1)  # a subword sees itself and those before it
-        np.exp(np.minimum(look, 40), out=look)
+        np.exp(np.clip(look, -40, 40, out=look), out=look)
+        look *= np.tri(n, dtype=np.float32)  # a subword sees itself and those before it
         look /= look.sum(2, keepdims=True)
         hidden = x + look @ v
         logits = hidden @ p["out"] + p["bias"]
