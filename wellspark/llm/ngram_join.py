@@ -185,7 +185,9 @@ def near_duplicate_sets(
         .where(100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    return connected_components(links.union(_linked(pairs, sets, percent))).withColumnRenamed("node", "set_id")
+    more = stored(_linked(pairs, sets, percent), "links")
+    components = joined if more.isEmpty() else connected_components(links.union(more))
+    return components.withColumnRenamed("node", "set_id")
 
 
 def near_duplicates(
