@@ -35,6 +35,8 @@ from wellspark.llm.words import (
 
 #: Bytes of an n-gram's hash that are kept.
 GRAM_BYTES = 7
+#: Times that sets are compared with a leader before the remaining pairs are.
+LEADER_TURNS = 3
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -155,21 +157,31 @@ def near_duplicate_sets(
         sets.select("set_id", "n", F.explode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("gram")), "prefix"
     )
 
-    leaders = prefix.groupBy("gram").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
-    chosen = (
-        prefix.join(leaders, "gram").where("set_id <> leader").groupBy("set_id", "leader").count()
-        .groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    )
-    links = stored(_linked(chosen.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets, percent), "links")
-    joined = connected_components(links)
+    # Large groups first: every set is compared with a leader, the set that it shares most rare
+    # grams with among each gram's first one. Who failed the first leader tries another.
+    links, joined = None, None
+    labelled = prefix.withColumn("component", F.col("set_id"))
+    for turn in range(LEADER_TURNS):
+        leaders = labelled.groupBy("gram").agg(
+            F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", F.lit(turn))).alias("leader"),
+            (F.min("component") < F.max("component")).alias("open"),
+        ).where("open")
+        chosen = (
+            labelled.join(leaders, "gram").where("component <> leader.component")
+            .groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
+            .groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+        )
+        found = _linked(chosen.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets, percent)
+        links = stored(found if links is None else links.union(found), "links")
+        joined = connected_components(links)
+        labelled = stored(
+            prefix.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")),
+            "prefix",
+        )
 
     # What is left: sets that share a rare gram and are not in one component yet. In every such
     # gram's group one component is the largest; each missing pair has a set outside of it.
-    labelled = stored(
-        prefix.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id")),
-        "prefix",
-    )
     main = (
         labelled.groupBy("gram", "component").count()
         .groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
