@@ -22,7 +22,8 @@ from wellspark.operators.consolidate import dedup_well_month, enrich, play_predi
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import wells
-from wellspark.sources.csv_text import detect_separator, split_quoted
+from wellspark.sources.csv_text import detect_separator, scan_files, split_quoted
+from wellspark.sources.sinks import plain_double
 
 D = dt.date
 
@@ -207,6 +208,8 @@ def test_negative_cells_and_jumps(spark):
         ("1;2,5;;x", ";", ["1", "2,5", "", "x"]),
         ("", ",", [""]),
         (" a , b ", ",", [" a ", " b "]),
+        ('a"b,c"d,"e"', ",", ['a"b', 'c"d', "e"]),
+        ('"' + '""' * 20_000 + '",' + "x," * 20_000, ",", ['"' * 20_000, *["x"] * 20_000, ""]),
     ],
 )
 def test_quoted_split(spark, line, sep, fields):
@@ -214,6 +217,19 @@ def test_quoted_split(spark, line, sep, fields):
     assert list(got[0][0]) == fields
 
 
+def test_quoted_first_header_after_a_byte_order_mark(spark):
+    lines = spark.createDataFrame([("f", 1, '\ufeff"ID_POZO",Empresa'), ("f", 2, "1,x")], "archivo string, linea long, texto string")
+    found = scan_files(lines).first()
+    assert (found.columnas, found.filas) == (["id_pozo", "empresa"], 1)
+
+
+def test_doubles_in_plain_digits(spark):
+    values = [1078955.0, 12345678.5, 1e7, -2.5e20, 1.25e-7, -3e-15, 0.5, None]
+    want = ["1078955.0", "12345678.5", "10000000.0", "-250000000000000000000.0", "0.000000125", "-0.000000000000003", "0.5", None]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select(plain_double(F.col("v"))).collect()
+    assert [r[0] for r in got] == want
+
+
 def test_separator_detection(spark):
     got = one_col(spark, ["a;b;c;d", "a;b;c", "a,b,c,d", '"x;y;z;w",b'], detect_separator)
     assert got == [";", ",", ",", ","]

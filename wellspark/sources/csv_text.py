@@ -27,14 +27,18 @@ def split_quoted(text: Column, sep: Column | str) -> Column:
     """Split a CSV line on `sep` outside double quotes; unwrap quoted fields.
 
     A field wrapped in double quotes may contain the separator, and a doubled
-    quote inside it stands for one quote. Fields are not trimmed.
+    quote inside it stands for one quote. Fields are not trimmed. A quote
+    inside a field that does not start with one is an ordinary character.
     """
     sep_col = F.lit(sep) if isinstance(sep, str) else sep
-    # Separator followed by an even number of quotes up to the end of line.
-    pattern = F.concat(sep_col, F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)'))
-    raw = F.split(text, pattern, -1)
+    # Every field with the separator before it, read once from left to right:
+    # the possessive parts never go back, whatever the line's length.
+    pattern = F.concat(
+        sep_col, F.lit('(?:"(?:[^"]++|"")*+")?+[^'), sep_col, F.lit("]*+")
+    )
+    raw = F.regexp_extract_all(F.concat(sep_col, text), pattern, F.lit(0))
     return F.transform(
-        raw,
+        F.transform(raw, lambda f: F.substr(f, F.lit(2))),
         lambda f: F.when(
             f.rlike(r'^"(?s:.*)"$'),
             F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'),
@@ -61,12 +65,14 @@ def normalize_header_name(name: Column) -> Column:
 def scan_files(lines: DataFrame) -> DataFrame:
     """One row per file: separator, normalized header names and data line count.
 
-    The header comes from line 1 only; data lines are counted, not read.
+    The header comes from line 1 only, without its byte-order mark (which may
+    stand before a quoted name); data lines are counted, not read.
     """
-    per_file = lines.groupBy("archivo").agg(
-        F.max(F.when(F.col("linea") == 1, F.col("texto"))).alias("_header"),
-        F.count_if(F.col("linea") > 1).alias("filas"),
+    headers = lines.where(F.col("linea") == 1).groupBy("archivo").agg(
+        F.max(F.regexp_replace("texto", "^" + BOM, "")).alias("_header")
     )
+    counts = lines.groupBy("archivo").agg(F.count_if(F.col("linea") > 1).alias("filas"))
+    per_file = counts.join(headers, "archivo", "left")
     sep = detect_separator(F.col("_header"))
     return per_file.select(
         "archivo",
@@ -165,7 +171,6 @@ def file_order() -> list[Column]:
     return [F.col("archivo").asc(), F.col("fila").asc()]
 
 
-
 def csv_canonical_rows(lines: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
     """Canonical rows of every raw CSV file, fila = line number.
 

@@ -18,14 +18,17 @@ BOM = "﻿"
 def plain_double(col: Column) -> Column:
     """A double as plain decimal text with at least one decimal digit."""
     text = col.cast("string")
-    as_decimal = col.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .when(F.isnan(col) | ~text.contains("E"), text)
-        .when(as_decimal.isNotNull(), trimmed)
-        .otherwise(F.format_string("%.1f", col))
+    # '-1.25E-7' is its sign, the digits 125 and the place of the point among them.
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$|[-.]", ""), "(?<=.)0+$", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    fraction = F.substr(digits, power + 2)
+    large = F.concat(
+        sign, F.rpad(F.substr(digits, F.lit(1), power + 1), power + 1, F.lit("0")),
+        F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction),
     )
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
 
 
 def format_value(col: Column, dtype: T.DataType) -> Column:
@@ -76,7 +79,8 @@ def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file:
 
     Small tables become one ordered part file. Large ones are written in
     parallel, one headed part per task (each part carries the byte-order mark
-    and header, so every part is a valid file on its own).
+    and header, so every part is a valid file on its own); the parts follow
+    each other in order.
     """
     if single_file:
         (
@@ -89,15 +93,14 @@ def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file:
             .text(path)
         )
         return
-    formatted = df.select(
+    formatted = df.orderBy(*order).select(
         *[
             format_value(F.col(f.name), f.dataType).alias(BOM + f.name if i == 0 else f.name)
             for i, f in enumerate(df.schema.fields)
         ]
     )
     (
-        formatted.sortWithinPartitions(*order)
-        .write.mode("overwrite")
+        formatted.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("emptyValue", "")
