@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 import tempfile
@@ -79,8 +80,23 @@ def test_eur_adds_remaining_to_produced(spark, sf001):
     assert eur.pozos.sum() == wells_total
 
 
+def test_a_mistyped_future_month_changes_no_fit(spark):
+    def month(k):
+        return dt.date(2020 + k // 12, 1 + k % 12, 1)
+
+    rows = [("a", month(k), 900 * 0.9**k) for k in range(24)]
+    found = []
+    for extra in ([], [("a", dt.date(2099, 1, 1), 5.0)]):
+        fact = spark.createDataFrame(rows + extra, "pozo_id string, fecha date, petroleo_m3 double")
+        history = forecast.history_until(fact, dt.date(2022, 1, 1))
+        fits = forecast.decline_curve_fit(wells.well_cohort_age(history))
+        found.append(forecast.eur_per_well(history, fits).first())
+    assert found[0] == found[1] and found[0].remanente_m3 > 0
+
+
 def test_forecast_is_twelve_months_per_active_well(spark, sf001):
     fc = jobs.production_forecast_job(spark, sf001).toPandas()
+    assert fc.fecha.nunique() == 12
     assert len(fc) > 0
     per_well = fc.groupby("pozo_id").size()
     assert (per_well == 12).all()

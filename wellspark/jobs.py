@@ -418,21 +418,32 @@ def incremental_fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- decline curves and forecasts -----------------------------------------
 
 
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows up to the cut-off date, written once: fits, curves and sums all read them."""
+    checkpoint_dir(spark)
+    fact = _fact(spark, folder).select(
+        "prioridad", "fila", "pozo_id", "fecha", "empresa_grupo", "yacimiento",
+        "petroleo_m3", "gas_mm3", "agua_m3", "boe",
+    )
+    return forecast.history_until(fact, as_of_date(spark)).checkpoint()
+
+
 def decline_curve_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hyperbolic decline parameters of every well."""
-    return forecast.decline_curve_fit(wells.well_cohort_age(_fact(spark, folder)))
+    history = forecast.history_until(_fact(spark, folder), as_of_date(spark))
+    return forecast.decline_curve_fit(wells.well_cohort_age(history))
 
 
 def eur_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated ultimate oil recovery by cohort and holding."""
-    fact = _fact(spark, folder)
-    fits = forecast.decline_curve_fit(wells.well_cohort_age(fact))
-    return forecast.eur_estimate(fact, fits)
+    history = _history(spark, folder)
+    fits = forecast.decline_curve_fit(wells.well_cohort_age(history))
+    return forecast.eur_estimate(history, fits)
 
 
 def production_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Next twelve months of oil, gas and water of every active well."""
-    aged = wells.well_cohort_age(_fact(spark, folder))
+    aged = wells.well_cohort_age(_history(spark, folder))
     fits = forecast.decline_curve_fit(aged)
     curves = wells.cohort_decline_curves(aged)
     return forecast.production_forecast(aged, fits, curves, as_of_date(spark))

@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellspark.functions.dates import months_between_whole
 from wellspark.plans import wells
 
 # The per-well fit runs in Python workers; shipping this module's code with
@@ -102,6 +103,15 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def history_until(fact: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """The fact rows up to `as_of` (the run date if None), and undated ones.
+
+    A mistyped future date would otherwise end a well's history years ahead.
+    """
+    cutoff = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
+    return fact.where(F.col("fecha").isNull() | (F.col("fecha") <= cutoff))
+
+
 def decline_curve_fit(aged: DataFrame) -> DataFrame:
     """One row per well: hyperbolic decline parameters fitted from the peak month on.
 
@@ -201,7 +211,9 @@ def production_forecast(
     active_within: int = 3,
     recent: int = 6,
 ) -> DataFrame:
-    """Oil, gas and water of each active well for the next `months` months.
+    """Oil, gas and water of each active well for the `months` months after the last on record.
+
+    All wells get the same months, also those that report late.
 
     Active: the well reported within `active_within` months before the last
     month on record up to `as_of`. Oil follows the well's fitted decline;
@@ -231,7 +243,8 @@ def production_forecast(
     steps = active.join(fits.drop("cohorte"), "pozo_id", "left").withColumn(
         "k", F.explode(F.sequence(F.lit(1), F.lit(months)))
     )
-    age = F.col("_edad") + F.col("k")
+    late = months_between_whole(F.lit(last_month), F.col("_fecha"))
+    age = F.col("_edad") + late + F.col("k")
     curve_now = curves.select(
         "cohorte", F.col("mes_vida").alias("_edad"), F.col("petroleo_prom_m3").alias("_c0")
     )
@@ -250,7 +263,7 @@ def production_forecast(
     )
     return steps.select(
         "pozo_id",
-        F.add_months(F.col("_fecha"), F.col("k")).alias("fecha"),
+        F.add_months(F.lit(last_month), F.col("k")).alias("fecha"),
         age.cast("int").alias("mes_vida"),
         oil.alias("petroleo_m3"),
         (oil * F.coalesce(F.col("_gor"), F.lit(0.0))).alias("gas_mm3"),

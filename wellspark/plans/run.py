@@ -46,14 +46,15 @@ class _Output:
 def _outputs(as_of, top_n: int) -> dict[str, _Output]:
     return {
         "monthly_production": _Output(prod.monthly_production, ["anio_mes", "empresa_grupo"]),
+        # Fields and producing wells grow in number, so their tables are written in parallel.
         "field_production": _Output(
             prod.field_production,
             [F.col("boe").desc(), "yacimiento", "empresa_grupo", "anio"],
+            single_file=False,
         ),
         "top_wells": _Output(
             lambda f: prod.top_wells(prod.well_lifetime_totals(f), top_n), ["rank"]
         ),
-        # One row per producing well group: grows with the wells, so written in parallel.
         "well_efficiency": _Output(
             prod.well_efficiency, ["pozo_id", "empresa_grupo", "yacimiento"], single_file=False
         ),
