@@ -26,21 +26,9 @@ COLUMN_ALIASES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("provincia", ("provincia",)),
 )
 
-# Text dimensions cleaned to one canonical spelling (trimmed, upper case).
-DIMENSION_COLUMNS: tuple[str, ...] = (
-    "empresa", "cuenca", "yacimiento", "formacion", "tipo_recurso", "provincia",
-)
-
 # Spellings of "no value" in cleaned text columns.
 MISSING_TEXT: tuple[str, ...] = ("", "NAN", "NONE")
 
-# Header tokens that pandas-style CSV readers treat as missing values.
-CSV_NULL_TOKENS: tuple[str, ...] = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-)
-
 # Accepted free-form period layouts, tried in order; the first that reads wins.
 PERIOD_FORMATS: tuple[str, ...] = (
     "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyyMM", "yyyy-M", "yyyy/M",

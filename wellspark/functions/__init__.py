@@ -10,7 +10,6 @@ from wellspark.functions.holdings import holding_of, rules_from_defaults, rules_
 from wellspark.functions.numbers import (
     measure_or_zero,
     parse_measure_text,
-    ratio,
     round_half_even,
 )
 from wellspark.functions.text import canonical_well_id, clean_dimension, is_missing_text, strip_ws
@@ -26,7 +25,6 @@ __all__ = [
     "months_between_whole",
     "parse_free_period",
     "parse_measure_text",
-    "ratio",
     "round_half_even",
     "rules_from_defaults",
     "rules_from_table",

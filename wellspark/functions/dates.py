@@ -20,9 +20,6 @@ _LAYOUT_SHAPES: dict[str, str] = {
     "yyyy-MM": r"^[0-9]{4}-[0-9]{2}$",
 }
 
-SIX_DIGITS = _LAYOUT_SHAPES["yyyyMM"]
-YEAR_DASH_MONTH = _LAYOUT_SHAPES["yyyy-MM"]
-
 
 def parse_layout(text: Column, layout: str) -> Column:
     """Parse text in one layout to a date truncated to the month; NULL if it does not read."""

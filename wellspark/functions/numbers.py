@@ -38,11 +38,6 @@ def measure_or_zero(col: Column) -> Column:
     return F.coalesce(F.nanvl(as_double, F.lit(0.0)), F.lit(0.0))
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator, denominator)
-
-
 # Volumes are summed as decimals: a double sum depends on the order of its
 # terms (so on partitioning), and a rounded result can flip at a .x5 tie.
 EXACT = "decimal(38,10)"
