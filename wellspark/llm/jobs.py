@@ -147,8 +147,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, with its source as site and the source's languages as paths."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    found = quality.judged(documents, _table(spark, folder, "labels"), F.col("source"), F.col("lang"))
-    return found.select("doc_id", "quality_score", "keep")
+    return quality.judged(documents, _table(spark, folder, "labels"), F.col("source"), F.col("lang"), columns=["doc_id"])
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

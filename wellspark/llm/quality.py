@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.llm.storage import stored
 from wellspark.llm.words import text_bytes, word_hashes
 
 #: Labelled documents that the classifier is fitted on at most. Every document is judged.
@@ -132,17 +133,22 @@ def _log_odds(share: Column) -> Column:
 
 
 def judged(
-    documents: DataFrame, labels: DataFrame, site: Column, path: Column, trust: float = 0.5, least: float = 0.5
+    documents: DataFrame, labels: DataFrame, site: Column, path: Column, trust: float = 0.5, least: float = 0.5,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """documents with `quality_score`, the probability that a row is good, and `keep`.
 
+    `columns` are those of documents to return (by default all); they are written once with the
+    texts' evidence, so that no text is judged twice.
+
     The log odds of the text are moved by `trust` times what its path's posterior differs from
     the corpus; rows of at least `least` are kept. Without labels of both kinds all rows score 1.
     A null site or path is one of its own. A null or empty text is judged like any other.
     """
+    columns = documents.columns if columns is None else columns
     classifier = fit_classifier(documents, labels)
     if classifier is None:
-        return documents.withColumn("quality_score", F.lit(1.0)).withColumn("keep", F.lit(True))
+        return documents.select(*columns, F.lit(1.0).alias("quality_score"), F.lit(True).alias("keep"))
 
     @F.arrow_udf("double")
     def good(texts: pa.Array) -> pa.Array:
@@ -151,17 +157,16 @@ def judged(
     named = documents.withColumn("_site", F.coalesce(site.cast("string"), F.lit(""))).withColumn(
         "_path", F.coalesce(path.cast("string"), F.lit(""))
     )
-    scored = named.withColumn("_text", good("text"))
+    scored = stored(named.select(*columns, "_site", "_path", good("text").alias("_text")), "evidence")
     share = 1 / (1 + F.exp(-F.col("_text")))
     paths = scored.groupBy("_site", "_path").agg(F.sum(share).alias("good"), F.count("*").alias("n"))
-    paths = paths.persist()
     sites = paths.groupBy("_site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
     total = sites.agg(
         F.sum("site_good") / F.sum("site_n"), F.sum("site_n"), F.count("*"),
         F.sum(F.col("site_good") * F.col("site_good") / F.col("site_n")), F.sum(F.col("site_n") * F.col("site_n")),
     ).first()
     if not total[1]:
-        return documents.withColumn("quality_score", F.lit(1.0)).withColumn("keep", F.lit(True))
+        return documents.select(*columns, F.lit(1.0).alias("quality_score"), F.lit(True).alias("keep"))
     mean = min(max(total[0], 1e-3), 1 - 1e-3)
     # Method of moments: what sites differ beyond chance says how many documents the prior is worth.
     within = mean * (1 - mean)
@@ -174,5 +179,5 @@ def judged(
     moved = F.col("_text") + trust * (_log_odds(F.col("_posterior")) - math.log(mean / (1 - mean)))
     return (
         scored.join(posterior, ["_site", "_path"]).withColumn("quality_score", 1 / (1 + F.exp(-moved)))
-        .withColumn("keep", F.col("quality_score") >= least).select(*documents.columns, "quality_score", "keep")
+        .withColumn("keep", F.col("quality_score") >= least).select(*columns, "quality_score", "keep")
     )
