@@ -175,6 +175,29 @@ class TextEncoder:
         return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
+def encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """doc_id, n_tokens and ids of batches with doc_id and text."""
+    encoder = TextEncoder(ranks)
+    for batch in texts_in_groups(batches, 2 << 20):
+        ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+            ["doc_id", "n_tokens", "ids"],
+        )
+
+
+def decoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Batches with doc_id, n_tokens and ids, and the bytes that the ids spell as `decoded`."""
+    spelled = {rank: token for token, rank in ranks.items()}
+    for batch in texts_in_groups(batches, 4 << 20):
+        texts = [
+            b"".join(map(spelled.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+            for ids in batch.column("ids").to_pylist()
+        ]
+        columns = [batch.column(name) for name in ("doc_id", "n_tokens", "ids")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], ["doc_id", "n_tokens", "ids", "decoded"])
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, n_tokens and ids of every row of documents (doc_id, text).
 
@@ -182,18 +205,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     tokens: their spelling in a text is ordinary text. A null or empty text has no ids. Repeated
     rows each return a row; other columns are ignored.
     """
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(ranks)
-        for batch in texts_in_groups(batches, 2 << 20):
-            ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "n_tokens", "ids"],
-            )
-
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, n_tokens long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(
+        lambda batches: encoded(batches, ranks), f"doc_id {kind}, n_tokens long, ids binary"
+    )
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -201,16 +216,8 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     Null ids give no bytes; an id outside the vocabulary raises a KeyError.
     """
-    spelled = {rank: token for token, rank in ranks.items()}
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts_in_groups(batches, 4 << 20):
-            texts = [
-                b"".join(map(spelled.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                for ids in batch.column("ids").to_pylist()
-            ]
-            columns = [batch.column(name) for name in ("doc_id", "n_tokens", "ids")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], ["doc_id", "n_tokens", "ids", "decoded"])
-
     tokens = tokens.select("doc_id", "n_tokens", "ids")
-    return tokens.mapInArrow(decoded, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema) + ", decoded binary")
+    return tokens.mapInArrow(
+        lambda batches: decoded(batches, ranks),
+        ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema) + ", decoded binary",
+    )

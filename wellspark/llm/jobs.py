@@ -6,8 +6,11 @@ an operator returns as texts, spans or ids are digested here, so that results st
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +47,18 @@ def token_ids(documents: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its byte-level BPE ids and of their decoding."""
-    ranks = _ranks()
-    tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
-    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    ranks, documents = _ranks(), _table(spark, folder, "documents").select("doc_id", "text")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_bpe.decoded(byte_bpe.encoded(batches, ranks), ranks):
+            hashed = [[hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(name)] for name in ("ids", "decoded")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("n_tokens"), *map(pa.array, hashed)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.mapInArrow(digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
