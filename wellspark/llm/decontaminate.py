@@ -1,10 +1,10 @@
 """Benchmark passages in documents, found by meaning first and word order second.
 
 Passages are TF-IDF vectors over hashed words. A randomised SVD, whose products Spark sums over
-partitions, gives every word a short latent vector. All passages of all documents, at two window
-lengths, are compared by cosine with every benchmark item; what is close is then checked word by
-word: the longest common subsequence must hold most of the item, and for a loose match, such as
-a paraphrase, the item's answer too.
+partitions, gives every word a short latent vector. All passages of all documents, at several window
+lengths, are compared by cosine with every benchmark item, a long item in pieces of about a
+passage each; what is close is then checked word by word: the longest common subsequence must hold
+most of the whole item, and for a loose match, such as a paraphrase, the item's answer too.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ FITTED_DOCUMENTS = 2_000
 TERMS, DIMENSIONS, FITTING_TASKS = 1 << 15, 32, 8
 #: Words in a window and between two when fitting, and when searching for items of up to so many words.
 FITTED_WINDOW = (45, 15)
-SCALES = [(20, 6, 25), (34, 10, 42), (50, 14, 1 << 40)]
+SCALES = [*((n, 1, n) for n in range(1, 9)), (12, 3, 14), (20, 6, 25), (34, 10, 42), (50, 14, 1 << 40)]
 #: The cosine from which a passage is checked; the share of an item that is a leak by itself, and with its answer.
 NEAR, SURE, LIKELY = 0.65, 0.8, 0.6
+#: Items of fewer words have no loose match: a few common words in order are no paraphrase.
+LOOSE_WORDS = 9
 #: Words whose latent vectors are summed at a time.
 STRETCH = 1 << 12
 LEAK = "array<struct<item_id:long,overlap:double>>"
@@ -147,11 +149,15 @@ class BenchmarkIndex:
             self.held[k, _places(item)] = True
         self.scales, least = [], 0
         for size, step, most in SCALES:
-            chosen = [k for k, (_, w, _) in enumerate(self.items) if least < len(w) <= most]
+            pieces = [
+                (k, piece) for k, (_, w, _) in enumerate(self.items) if least < len(w) <= most
+                for piece in np.array_split(w, max(1, round(len(w) / size)))
+            ]
             least = most
-            if chosen:
-                latent = np.stack([vectors[_places(self.items[k][1])].sum(0) for k in chosen])
-                self.scales.append((size, step, np.array(chosen), (latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9))))
+            if pieces:
+                latent = np.stack([vectors[_places(piece)].sum(0) for _, piece in pieces])
+                chosen = np.array([k for k, _ in pieces])
+                self.scales.append((size, step, chosen, latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9)))
 
     def leaks(self, words: np.ndarray, offsets: np.ndarray) -> list[dict[int, float]]:
         """For every text, the items that it holds, with the share of each that it has in order."""
@@ -180,10 +186,10 @@ class BenchmarkIndex:
         name, item, answer = self.items[k]
         if found.get(name, 0) >= 1:
             return
-        margin = max(8, len(item) - (end - start) // 2)
+        margin = max(min(8, len(item)), len(item) - (end - start) // 2)
         near = words[max(0, start - margin) : end + margin]
         share = common_subsequence(item, near) / len(item)
-        if share >= SURE or share >= LIKELY and common_subsequence(answer, near) >= LIKELY * len(answer):
+        if share >= SURE or len(item) >= LOOSE_WORDS and share >= LIKELY and common_subsequence(answer, near) >= LIKELY * len(answer):
             found[name] = max(found.get(name, 0), share)
 
 
@@ -204,7 +210,7 @@ def leaks(index: BenchmarkIndex, text: Column | str = "text") -> Column:
     @F.arrow_udf(LEAK)
     def search(texts: pa.Array) -> pa.Array:
         found = []
-        for batch in texts_in_groups(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        for batch in texts_in_groups(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), 4 << 20):
             words, at = word_hashes(*text_bytes(batch.column("text")))
             found += [[{"item_id": i, "overlap": share} for i, share in sorted(held.items())] for held in index.leaks(words, at)]
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64())])))
