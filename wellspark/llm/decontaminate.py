@@ -17,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.storage import stored
+from wellspark.llm.sums import summed
 from wellspark.llm.words import text_bytes, texts_in_groups, word_hashes
 
-#: Documents that the latent vectors are fitted on at most. All documents are searched.
-FITTED_DOCUMENTS = 2_000
-#: Places that words share, latent dimensions, and tasks that fit them.
-TERMS, DIMENSIONS, FITTING_TASKS = 1 << 15, 32, 8
-#: Words in a window and between two when fitting, and when searching for items of up to so many words.
-FITTED_WINDOW = (45, 15)
+#: Places that words share, latent dimensions, and words in a passage that they are fitted on.
+TERMS, DIMENSIONS, PASSAGE = 1 << 15, 32, 45
+#: Words in a window and between two when searching for items of up to so many words.
 SCALES = [*((n, 1, n) for n in range(1, 9)), (12, 3, 14), (20, 6, 25), (34, 10, 42), (50, 14, 1 << 40)]
 #: The cosine from which a passage is checked; the share of an item that is a leak by itself, and with its answer.
 NEAR, SURE, LIKELY = 0.65, 0.8, 0.6
@@ -57,66 +55,97 @@ def _running(vectors: np.ndarray) -> np.ndarray:
 
 
 class _Product:
-    """One pass of the SVD: the passages' matrix A, as A^T (A basis), summed over partitions."""
+    """Products of the passages' matrix A, each one pass over all passages, summed over partitions."""
 
-    def __init__(self, sample: DataFrame):
-        self.sample = sample
+    def __init__(self, texts: DataFrame):
+        """texts: the places of every text's words, as 16-bit numbers."""
+        self.texts = texts
 
-    def _collect(self, part) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _sum(self, part, rows: int, size: int) -> np.ndarray | None:
+        def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
             total = None
             for batch in texts_in_groups(batches, 1 << 19):
-                words, at = word_hashes(*text_bytes(batch.column("text")))
-                if len(words):
-                    value = part(_places(words), *_windows(at, *FITTED_WINDOW))
-                    total = value if total is None else total + value
-            if total is not None:
-                yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["part"])
+                texts = [np.frombuffer(text.as_buffer(), "<u2") for text in batch.column("places")]
+                length = -(-np.array([len(text) for text in texts]) // PASSAGE) * PASSAGE
+                passages = np.full(length.sum(), TERMS, np.uint16)  # a text's last passage is filled up
+                for text, at in zip(texts, np.cumsum(length) - length, strict=True):
+                    passages[at : at + len(text)] = text
+                passages = passages.reshape(-1, PASSAGE)
+                total = np.zeros((rows, size)) if total is None else total
+                for k in range(0, len(passages), 1024):  # what is worked on stays in the processor's cache
+                    part(total, passages[k : k + 1024])
+            return None if total is None else total.ravel()
+
+        found = summed(self.texts, run)
+        return None if found is None else found.reshape(rows, size)
+
+    def frequencies(self) -> np.ndarray | None:
+        """The number of passages with each word's place, and of all passages as the last."""
 
-        parts = [np.frombuffer(row.part, np.float32) for row in self.sample.mapInArrow(run, "part binary").toLocalIterator()]
-        return np.sum(parts, 0) if parts else np.zeros(0, np.float32)
+        def part(total: np.ndarray, passages: np.ndarray) -> None:
+            passages = np.sort(passages, 1)
+            first = np.ones(passages.shape, bool)
+            first[:, 1:] = passages[:, 1:] != passages[:, :-1]
+            total[:TERMS, 0] += np.bincount(passages[first], minlength=TERMS + 1)[:TERMS]
+            total[TERMS, 0] += len(passages)
 
-    def frequencies(self) -> np.ndarray:
-        """The number of passages with each word's place, and of all passages as the last."""
+        found = self._sum(part, TERMS + 1, 1)
+        return None if found is None else found[:, 0]
+
+    @staticmethod
+    def _latent(weights: np.ndarray, basis: np.ndarray):
+        """A function that gives the rows of A basis for some passages."""
+        weighted = np.vstack([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
+        ones = np.ones((1, PASSAGE), np.float32)
+        return lambda passages: (ones @ weighted.take(passages, 0))[:, 0]
+
+    def there_and_back(self, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        """A^T (A basis)."""
+        latent = self._latent(weights, basis)
 
-        def part(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-            held = np.concatenate([np.unique(places[a:b]) for a, b in zip(start, end, strict=True)])
-            return np.append(np.bincount(held, minlength=TERMS), len(start))
+        def part(total: np.ndarray, passages: np.ndarray) -> None:
+            order = np.argsort(passages.ravel(), kind="stable")
+            own, first = np.unique(passages.ravel()[order], return_index=True)
+            total[own] += np.add.reduceat(latent(passages)[order // PASSAGE], first, 0)
 
-        return self._collect(part)
+        return self._sum(part, TERMS + 1, basis.shape[1])[:TERMS] * weights[:, None]
 
-    def times(self, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        weighted = basis * weights[:, None]
+    def power(self, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        """(A basis)^T (A basis)."""
+        latent = self._latent(weights, basis)
 
-        def part(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-            total = _running(weighted[places])
-            passages = (total[:, end] - total[:, start]).T
-            change = np.zeros((len(places) + 1, basis.shape[1]), np.float32)
-            np.add.at(change, start, passages)
-            np.subtract.at(change, end, passages)
-            order = np.argsort(places, kind="stable")
-            own, first = np.unique(places[order], return_index=True)
-            back = np.add.reduceat(np.ascontiguousarray(_running(change[:-1])[:, 1:][:, order]), first, 1).T
-            total = np.zeros((TERMS, basis.shape[1]), np.float32)
-            total[own] = back * weights[own, None]
-            return total
+        def part(total: np.ndarray, passages: np.ndarray) -> None:
+            found = latent(passages)
+            total += found.T @ found
 
-        return self._collect(part).reshape(-1, basis.shape[1])
+        return self._sum(part, basis.shape[1], basis.shape[1])
 
 
 def latent_words(documents: DataFrame) -> np.ndarray:
-    """The latent vector of every word's place, by a randomised SVD of sampled passages."""
-    sample = documents.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(FITTED_DOCUMENTS)
-    product = _Product(stored(sample.repartition(FITTING_TASKS), "passages"))
+    """The latent vector of every word's place, by a randomised SVD of the passages of all distinct texts."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts_in_groups(batches):
+            words, at = word_hashes(*text_bytes(batch.column("text")))
+            held = _places(words).astype("<u2")
+            texts = [held[a:b].tobytes() for a, b in zip(at, at[1:], strict=False) if b > a]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["places"])
+
+    product = _Product(stored(documents.select("text").mapInArrow(places, "places binary").distinct(), "passages"))
     seen = product.frequencies()
     random = np.random.default_rng(1).standard_normal((TERMS, DIMENSIONS)).astype(np.float32)
-    if not len(seen):
+    if seen is None:
         return random
-    weights = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32)
-    basis, _ = np.linalg.qr(product.times(weights, random))
-    power, turn = np.linalg.eigh(basis.T @ product.times(weights, basis.astype(np.float32)))
+    weights = np.log((2 + seen[-1]) / (1 + seen[:-1])).astype(np.float32)
+    basis, _ = np.linalg.qr(product.there_and_back(weights, random))
+    power, turn = np.linalg.eigh(product.power(weights, basis))
     # Each direction counts the same, so that common words do not make all passages alike.
-    return (weights[:, None] * (basis @ turn) / np.sqrt(np.maximum(power, power.max() * 1e-6))).astype(np.float32)
+    latent = basis @ turn / np.sqrt(np.maximum(power, max(power.max() * 1e-6, 1e-30)))
+    # A word that the passages say nothing of is like no other, but still like itself.
+    length = np.linalg.norm(latent, axis=1, keepdims=True)
+    latent = np.where((seen[:-1, None] == 0) | (length <= length.max() * 1e-9), random, latent)
+    # Rare words count by their rarity, also where the main directions hardly show them.
+    return (weights[:, None] * latent / np.linalg.norm(latent, axis=1, keepdims=True)).astype(np.float32)
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
