@@ -7,8 +7,9 @@ windows, and every subword is scored once, in the window that shows it most cont
 
 A word's probability is its frequency in the corpus, raised or lowered by how much likelier the
 model finds the class of its first subword here than anywhere; a small part is left to the model's
-spelling of the word. Word counts come from all training texts: the words of every text are cut
-into fragments by hash, and each fragment counts its words and sums what they give to every text.
+spelling of the word. Word counts come from all training texts: texts are put in bundles, the
+distinct words of every bundle are cut into fragments by hash, and each fragment counts its words
+and tells every bundle the counts of those that it has.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wellspark.llm.byte_bpe import SPLIT_PATTERN
 from wellspark.llm.storage import stored
-from wellspark.llm.words import joined_bytes, mix64, text_bytes, texts_in_groups, word_hashes
+from wellspark.llm.words import joined_bytes, text_bytes, texts_in_groups, word_hashes
 
 #: Training texts that the attention model is fitted on at most. Words are counted in all.
 FITTED_TEXTS = 1_500
-#: Common words whose frequency the score uses; their number does not grow with the corpus.
-COMMON_WORDS = 1 << 20
+#: Bytes of text in a bundle, about.
+BUNDLE = 4 << 20
 #: The share of a word's probability that comes from its frequency; the rest is spelled.
 FREQUENCY_SHARE = 0.95
 WINDOW, STRIDE, WIDTH, CLASSES, OWN = 32, 24, 16, 32, 20
@@ -47,62 +51,62 @@ def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _text_id(words: np.ndarray) -> int:
-    return int(mix64(words + np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).sum().astype(np.int64))
+def bundled(documents: DataFrame) -> DataFrame:
+    """The rows with the number of their bundle, stored, so that the numbers stay."""
+    names = documents.columns
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        bundle, size = first, 0
+        for batch in texts_in_groups(batches, BUNDLE):
+            if size + batch.nbytes > BUNDLE and size:
+                bundle, size = bundle + 1, 0
+            size += batch.nbytes
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, bundle))], [*names, "bundle"])
 
-def word_statistics(documents: DataFrame, fragments: int | None = None) -> DataFrame:
-    """What fragments of the vocabulary say, by kind, from documents (text, training).
+    schema = StructType([*documents.schema.fields, StructField("bundle", LongType())])
+    return stored(documents.mapInArrow(number, schema), "bundles")
 
-    text: the summed log10(count + 1) and the number of known words of the text `id`; total: the
-    number of distinct and of all words in training; word: the count of a common word `id`.
+
+def word_counts(documents: DataFrame, fragments: int | None = None) -> DataFrame:
+    """How often the words of each bundle occur in training, from documents (text, training, bundle).
+
+    words and counts are 64-bit numbers end to end. The rows without a bundle have the number of
+    distinct and of all words of a fragment in training.
     """
     fragments = fragments or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts_in_groups(batches):
-            words, offsets = _with_ends(batch.column("text"))
-            training = batch.column("training").to_numpy(zero_copy_only=False)
-            header, parts, times, counts = [], [], [], []
-            for k in range(batch.num_rows):
-                own, n = np.unique(words[offsets[k] : offsets[k + 1]], return_counts=True)
-                header.append((_text_id(words[offsets[k] : offsets[k + 1]]), int(training[k])))
-                parts.append(own)
-                times.append(n)
-                counts.append(np.bincount((own >> np.uint64(40)).astype(np.int64) * fragments >> 24, minlength=fragments))
-            if not header:
-                continue
-            header, counts = np.array(header, np.int64), np.array(counts)
-            at = np.hstack([np.zeros((len(counts), 1), np.int64), np.cumsum(counts, 1)])
-            rows = []
-            for f in range(fragments):
-                has = np.flatnonzero(counts[:, f])
-                if len(has):
-                    piece = lambda arrays: np.concatenate([arrays[k][at[k, f] : at[k, f + 1]] for k in has])
-                    rows.append((f, header[has].tobytes(), counts[has, f].astype("<u4").tobytes(), piece(parts).tobytes(), piece(times).astype("<u4").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["fragment", "texts", "counts", "words", "times"])
+        for batch in batches:
+            bundles = batch.column("bundle").to_numpy()
+            edges = np.flatnonzero(np.diff(bundles, prepend=-1, append=-1))
+            for a, b in zip(edges, edges[1:], strict=False):
+                words, offsets = _with_ends(batch.column("text").slice(a, b - a))
+                training = batch.column("training").slice(a, b - a).to_numpy(zero_copy_only=False)
+                own, number = np.unique(words, return_inverse=True)
+                times = np.bincount(number, np.repeat(training, np.diff(offsets)), len(own)).astype("<i8")
+                fragment = (own >> np.uint64(40)).astype(np.int64) * fragments >> 24
+                at = np.searchsorted(fragment, np.arange(fragments + 1))
+                has = np.flatnonzero(np.diff(at))
+                piece = lambda array: pa.array([array[at[f] : at[f + 1]].tobytes() for f in has], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(has), pa.array(np.full(len(has), bundles[a])), piece(own), piece(times)], ["fragment", "bundle", "words", "times"])
 
     def count(fragment: pa.Table) -> pa.Table:
-        texts = joined_bytes(fragment, "texts").view(np.int64).reshape(-1, 2)
-        counts, times = joined_bytes(fragment, "counts").view("<u4"), joined_bytes(fragment, "times").view("<u4")
         words, number = np.unique(joined_bytes(fragment, "words").view(np.uint64), return_inverse=True)
-        seen = np.bincount(number, times * np.repeat(texts[:, 1], counts), len(words))
-        starts = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
-        score = np.add.reduceat(times * np.log10(seen + 1)[number], starts)
-        known = np.add.reduceat(times * (seen > 0)[number], starts)
-        ids, first = np.unique(texts[:, 0], return_index=True)  # copies have the same sums
-        common = np.argsort(-seen, kind="stable")[: 4 * COMMON_WORDS // fragments + 1]
-        common = common[seen[common] > 1]
+        seen = np.bincount(number, joined_bytes(fragment, "times").view("<i8"), len(words)).astype("<i8")
+        lengths = [len(w) // 8 for w in fragment.column("words").to_pylist()]
+        counts = [part.tobytes() for part in np.split(seen[number], np.cumsum(lengths)[:-1])]
+        none = [0] * len(counts)
         return pa.table({
-            "kind": ["text"] * len(ids) + ["total"] + ["word"] * len(common),
-            "id": np.concatenate([ids, [0], words[common].astype(np.int64)]),
-            "score": np.concatenate([score[first], [np.count_nonzero(seen)], np.zeros(len(common))]),
-            "n": np.concatenate([known[first], [seen.sum()], seen[common]]).astype(np.int64),
+            "bundle": pa.array([*fragment.column("bundle").to_pylist(), None], pa.int64()),
+            "words": pa.array([*fragment.column("words").to_pylist(), None], pa.binary()),
+            "counts": pa.array([*counts, None], pa.binary()),
+            "n_distinct": pa.array([*none, np.count_nonzero(seen)], pa.int64()),
+            "n_words": pa.array([*none, seen.sum()], pa.int64()),
         })
 
-    pieces = documents.select("text", "training").mapInArrow(cut, "fragment long, texts binary, counts binary, words binary, times binary")
-    found = pieces.groupBy("fragment").applyInArrow(count, "kind string, id long, score double, n long")
-    return found.groupBy("kind", "id").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
+    pieces = documents.select("text", "training", "bundle").mapInArrow(cut, "fragment long, bundle long, words binary, times binary")
+    return pieces.groupBy("fragment").applyInArrow(count, "bundle long, words binary, counts binary, n_distinct long, n_words long")
 
 
 class Subwords:
@@ -260,12 +264,11 @@ def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | Non
     the model's. A null or empty text is an end alone. Repeated rows each return a row.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (in_training(F.col("doc_id")) if training is None else training).alias("training"))
-    statistics = stored(word_statistics(documents), "words")
-    total = statistics.where("kind = 'total'").first()
-    words, distinct = (total["n"], total["score"]) if total else (0, 0)
-    common = statistics.where("kind = 'word'").orderBy(F.desc("n"), "id").limit(COMMON_WORDS).select("id", "n").toPandas().sort_values("id")
+    documents = bundled(documents)
+    counted = stored(word_counts(documents), "words")
+    total = counted.where("bundle is null").agg(F.sum("n_words"), F.sum("n_distinct")).first()
+    words, distinct = (total[0] or 0, total[1] or 0)
     unknown = -float(np.log(words + distinct + 1))
-    common_ids, common_log = common["id"].to_numpy(), np.log(common["n"].to_numpy() + 1) + unknown
 
     sample = documents.where("training").orderBy(F.xxhash64("doc_id")).select("text").limit(FITTED_TEXTS)
     subwords = lambda: Subwords(ranks)
@@ -281,35 +284,28 @@ def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | Non
     starts[[rank for token, rank in ranks.items() if token.startswith(b" ")] + [len(ranks)]] = True
     model = AttentionModel(texts, starts) if texts else None
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = subwords()
-        for batch in texts_in_groups(batches, 4 << 20):
-            ids, word_at, hashes, at = encoder.of_texts(batch.column("text"))
-            place = np.searchsorted(common_ids, hashes.astype(np.int64))
-            place[place == len(common_ids)] = 0
-            is_common = common_ids[place] == hashes.astype(np.int64) if len(common_ids) else np.zeros(len(hashes), bool)
-            value = np.full(len(hashes), unknown)
-            value[is_common] = common_log[place[is_common]]
-            if model:
-                classes = model.score(ids, word_at[at])
-                spelled = np.add.reduceat((classes + model.within[ids]).astype(np.float64), word_at[:-1])
-                first = word_at[:-1]
-                lift = classes[first] - model.usual[model.group[ids[first]]]
-                value = np.minimum(value + lift, classes[first])  # no word is likelier than its class
-                value = np.logaddexp(value + np.log(FREQUENCY_SHARE), spelled + np.log(1 - FREQUENCY_SHARE))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), batch.column("training"), pa.array([_text_id(hashes[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.int64()),
-                    pa.array(np.diff(at)), pa.array(np.add.reduceat(value, at[:-1]) / np.log(10)),
-                ],
-                ["doc_id", "training", "id", "n_tokens", "score"],
-            )
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        known = joined_bytes(counts, "words").view(np.uint64)
+        order = np.argsort(known)
+        known, seen = known[order], joined_bytes(counts, "counts").view("<i8")[order]
+        ids, word_at, hashes, at = subwords().of_texts(texts.column("text").combine_chunks())
+        seen = seen[np.searchsorted(known, hashes)]
+        usual = np.log(seen + 1) + unknown
+        value = usual
+        if model:
+            classes = model.score(ids, word_at[at])
+            spelled = np.add.reduceat((classes + model.within[ids]).astype(np.float64), word_at[:-1])
+            first = word_at[:-1]
+            lift = classes[first] - model.usual[model.group[ids[first]]]
+            value = np.minimum(value + lift, classes[first])  # no word is likelier than its class
+            value = np.logaddexp(value + np.log(FREQUENCY_SHARE), spelled + np.log(1 - FREQUENCY_SHARE))
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "held_out": pc.invert(texts.column("training")), "n_tokens": np.diff(at),
+            "n_known": np.add.reduceat((seen > 0).astype(np.int64), at[:-1]), "train_tokens": np.full(len(at) - 1, words, np.int64),
+            "base_score": np.add.reduceat(usual, at[:-1]) / np.log(10), "score": np.add.reduceat(value, at[:-1]) / np.log(10),
+        })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.mapInArrow(score, f"doc_id {kind}, training boolean, id long, n_tokens long, score double")
-    texts_known = statistics.where("kind = 'text'").select("id", F.col("score").alias("known_score"), F.col("n").alias("n_known"))
-    base = F.col("known_score") - F.col("n_tokens") * float(np.log10(words + distinct + 1))
-    return found.join(texts_known, "id").select(
-        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", F.lit(int(words)).cast("long").alias("train_tokens"),
-        base.alias("base_score"), "score",
-    )
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    told = counted.where("bundle is not null").select("bundle", "words", "counts")
+    return documents.groupBy("bundle").cogroup(told.groupBy("bundle")).applyInArrow(score, schema)
