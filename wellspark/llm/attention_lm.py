@@ -1,7 +1,8 @@
 """Language-model scores: a causal self-attention model beside corpus-wide word counts.
 
-The model is one attention head over subword ids, trained in numpy on a bounded sample. It
-predicts the class of the next subword; classes are the commonest subwords and clusters of the
+The model is one attention head over subword ids, trained in numpy on all training texts: in every
+round, tasks go on from the same weights with a part of their windows, and the executors average
+what they learned; the rounds together cover all windows. It predicts the class of the next subword; classes are the commonest subwords and clusters of the
 others, within which a subword has its own frequency. Long texts are cut into overlapping
 windows, and every subword is scored once, in the window that shows it most context.
 
@@ -14,7 +15,8 @@ and tells every bundle the counts of those that it has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wellspark.llm.byte_bpe import SPLIT_PATTERN
 from wellspark.llm.storage import stored
+from wellspark.llm.sums import summed
 from wellspark.llm.words import joined_bytes, text_bytes, texts_in_groups, word_hashes
 
-#: Training texts that the attention model is fitted on at most. Words are counted in all.
-FITTED_TEXTS = 1_500
+#: Rounds of training, and windows that a step learns from at a time.
+ROUNDS, STEP_WINDOWS = 4, 256
 #: Bytes of text in a bundle, about.
 BUNDLE = 4 << 20
 #: The share of a word's probability that comes from its frequency; the rest is spelled.
@@ -140,15 +143,26 @@ class Subwords:
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
+def _total(arrays: Iterator[np.ndarray]) -> np.ndarray | None:
+    total = None
+    for array in arrays:
+        total = array if total is None else total + array
+    return total
+
+
 class AttentionModel:
     """One causal attention head over the last subwords, predicting the class of the next."""
 
-    def __init__(self, texts: list[np.ndarray], starts: np.ndarray, steps: int = 500, seed: int = 1):
-        """texts: subword ids; starts: for every subword, whether words start with it. The last is the end."""
+    def __init__(self, texts: list[np.ndarray] | Callable, starts: np.ndarray, steps: int = 100, seed: int = 1):
+        """texts: subword ids, or a function that sums over partitions what its argument makes of an
+        iterator of them; starts: for every subword, whether words start with it. The last is the end.
+        steps: how many are made at least with each array of ids, going through few windows again.
+        """
+        over = texts if callable(texts) else lambda part: part(iter([np.concatenate(texts)]))
         random, vocabulary = np.random.default_rng(seed), len(starts)
         self.end = vocabulary - 1
-        counts = np.bincount(np.concatenate(texts), minlength=vocabulary) + 0.05
-        self.group = self._classes(texts, counts, random)
+        counts = over(lambda ids: _total(np.bincount(i, minlength=vocabulary) for i in ids)) + 0.05
+        self.group = self._classes(over, counts, random)
         self.within = np.log(counts / np.bincount(self.group, counts, CLASSES)[self.group]).astype(np.float32)
         first = np.bincount(self.group, counts * starts, CLASSES) + 0.05
         self.usual = np.log(first / first.sum()).astype(np.float32)  # of the first subword's class
@@ -156,21 +170,26 @@ class AttentionModel:
         self.p = {name: (random.standard_normal(shape) * 0.2).astype(np.float32) for name, shape in shapes.items()}
         share = np.bincount(self.group, counts, CLASSES)
         self.p["bias"] = np.log(share / share.sum() + 1e-9).astype(np.float32)
-        self._train([t for t in texts if len(t) > 2], steps, random)
+        self._train(over, steps, seed)
 
     @staticmethod
-    def _classes(texts: list[np.ndarray], counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _classes(over: Callable, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The commonest subwords alone, the rest clustered by which common ones stand before them."""
         own = np.argsort(-counts, kind="stable")
         frequent = np.full(len(counts), 256)
         frequent[own[:256]] = np.arange(min(256, len(own)))
-        before = np.concatenate([t[:-1] for t in texts])
-        after = np.concatenate([t[1:] for t in texts])
-        beside = np.zeros((len(counts), 257), np.float32)
-        np.add.at(beside, (after, frequent[before]), 1)
-        np.add.at(beside, (before, frequent[after]), 1)
+
+        def pairs(texts: Iterator[np.ndarray]) -> np.ndarray | None:
+            found = None
+            for ids in texts:
+                found = np.zeros(len(counts) * 257, np.float32) if found is None else found
+                np.add.at(found, ids[1:].astype(np.int64) * 257 + frequent[ids[:-1]], np.float32(1))
+                np.add.at(found, ids[:-1].astype(np.int64) * 257 + frequent[ids[1:]], np.float32(1))
+            return found
+
+        beside = over(pairs).reshape(-1, 257)
         rest = own[OWN:]
-        seen = rest[counts[rest] > 3]
+        seen = rest[counts[rest] > 1]
         shape = np.sqrt(beside[seen] / np.maximum(1, beside[seen].sum(1, keepdims=True)))
         centres = shape[random.choice(len(seen), CLASSES - OWN, replace=len(seen) < CLASSES - OWN)] if len(seen) else None
         group = np.full(len(counts), CLASSES - 1)
@@ -197,20 +216,35 @@ class AttentionModel:
         logits = hidden @ p["out"] + p["bias"]
         return x, q, k, v, look, hidden, logits
 
-    def _train(self, texts: list[np.ndarray], steps: int, random: np.random.Generator) -> None:
-        stream = np.concatenate([np.concatenate([[self.end], t]) for t in texts])
-        if len(stream) <= WINDOW + 1:
-            return
-        mean = {name: np.zeros_like(a) for name, a in self.p.items()}
-        square = {name: np.zeros_like(a) for name, a in self.p.items()}
-        for step in range(1, steps + 1):
-            start = random.integers(0, len(stream) - WINDOW - 1, 96)
-            window = stream[start[:, None] + np.arange(WINDOW + 1)]
-            for name, slope in self._slopes(window[:, :-1], self.group[window[:, 1:]]).items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope * slope - square[name])
-                rate = 0.02 * min(1, 2 - 2 * step / (steps + 1))
-                self.p[name] -= rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
+    def _train(self, over: Callable, steps: int, seed: int) -> None:
+        for turn in range(ROUNDS):
+
+            def learned(texts: Iterator[np.ndarray], turn: int = turn) -> np.ndarray | None:
+                own, seen = copy.copy(self), 0
+                own.p = {name: a.copy() for name, a in self.p.items()}
+                state = [{name: np.zeros_like(a) for name, a in self.p.items()} for _ in range(2)]
+                random, step = np.random.default_rng(seed + turn), 0
+                for ids in texts:
+                    stream = np.concatenate([[self.end], ids, np.full(max(0, WINDOW - len(ids)), self.end)])
+                    start = np.minimum(np.arange(0, len(ids), WINDOW), len(stream) - WINDOW - 1)[turn::ROUNDS]
+                    seen += len(start)
+                    made = -(-len(start) // STEP_WINDOWS)
+                    for _ in range(-(-max(made, steps // ROUNDS) // made) if made else 0):
+                        for chosen in np.array_split(random.permutation(start), made):
+                            step += 1
+                            own._step(stream[chosen[:, None] + np.arange(WINDOW + 1)], step, 0.02 * (1 - turn / ROUNDS), *state)
+                return np.append(np.concatenate([a.ravel() for a in own.p.values()]) * np.float32(seen), seen) if seen else None
+
+            total = over(learned)
+            if total is not None:
+                parts = np.split(total[:-1] / total[-1], np.cumsum([a.size for a in self.p.values()])[:-1])
+                self.p = {name: part.reshape(a.shape).astype(np.float32) for (name, a), part in zip(self.p.items(), parts, strict=True)}
+
+    def _step(self, window: np.ndarray, step: int, rate: float, mean: dict[str, np.ndarray], square: dict[str, np.ndarray]) -> None:
+        for name, slope in self._slopes(window[:, :-1], self.group[window[:, 1:]]).items():
+            mean[name] += 0.1 * (slope - mean[name])
+            square[name] += 0.01 * (slope * slope - square[name])
+            self.p[name] -= rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
 
     def _slopes(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross entropy."""
@@ -270,19 +304,22 @@ def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | Non
     words, distinct = (total[0] or 0, total[1] or 0)
     unknown = -float(np.log(words + distinct + 1))
 
-    sample = documents.where("training").orderBy(F.xxhash64("doc_id")).select("text").limit(FITTED_TEXTS)
     subwords = lambda: Subwords(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = subwords()
-        for batch in texts_in_groups(batches):
-            ids, word_at, _, at = encoder.of_texts(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([ids[a:b] for a, b in zip(word_at[at[:-1]], word_at[at[1:]], strict=True)], pa.list_(pa.int32()))], ["ids"])
+        for batch in texts_in_groups(batches, BUNDLE):
+            ids = encoder.of_texts(batch.column("text"))[0].astype("<u4")
+            yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], ["ids"])
+
+    learned_from = stored(documents.where("training").select("text").mapInArrow(encoded, "ids binary"), "subwords")
+
+    def over(part: Callable) -> np.ndarray | None:
+        return summed(learned_from, lambda batches: part(np.frombuffer(ids.as_buffer(), "<u4").astype(np.int64) for batch in batches for ids in batch.column("ids")))
 
-    texts = [np.asarray(row, np.int64) for row in sample.mapInArrow(encoded, "ids array<int>").toPandas()["ids"]]
     starts = np.zeros(len(ranks) + 1, bool)
     starts[[rank for token, rank in ranks.items() if token.startswith(b" ")] + [len(ranks)]] = True
-    model = AttentionModel(texts, starts) if texts else None
+    model = AttentionModel(over, starts) if words else None
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         known = joined_bytes(counts, "words").view(np.uint64)
