@@ -18,10 +18,13 @@ from wellspark.llm import (
     attention_lm,
     byte_bpe,
     decontaminate,
+    filter_audit,
+    hard_negatives,
     hilbert_shards,
     ngram_join,
     pii,
     quality,
+    routed_search,
     secret_scan,
     simhash,
     url_filter,
@@ -173,3 +176,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     index = decontaminate.benchmark_index(documents, _table(spark, folder, "benchmark"))
     found = documents.select("doc_id", F.explode(decontaminate.leaks(index)).alias("leak"))
     return found.select("doc_id", "leak.item_id", "leak.overlap")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five nearest ones of the same label.
+
+    Every seventh vector gets the next label, so that some near vectors have another one.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    items = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(items, F.col("id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return routed_search.nearest(rows, F.col("id") % 50 == 0).withColumnRenamed("id", "vec_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return filter_audit.interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"), F.col("source"))
