@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -11,9 +12,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from wellspark.sources.tables import PRODUCTION_SCHEMAS, Sources
+
 TABLES = (
     "prod_hist", "prod_annual", "prod_sigla", "prod_free", "source_files", "holding_rules",
-    "csv_lines",
+    "csv_lines", "csv_files", "well_completions",
 )
 
 
@@ -112,3 +115,19 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rounded: tuple[str,
         for i, (a, b) in enumerate(zip(rg, rw)):
             tol = 0.11 if i in idx else 1e-6
             assert _close(a, b, abs_=tol), f"column {got.columns[i]}: {a!r} != {b!r}\n{rg}\n{rw}"
+
+
+#: Source files of made-up production rows, in deduplication order.
+SOURCE_OF = {"prod_hist": "hist", "prod_annual": "anual", "prod_sigla": "siglas", "prod_free": "planillas"}
+
+
+def made_sources(spark, **tables: list[dict]) -> Sources:
+    """Production sources holding the given rows, all in the play unless a row says otherwise."""
+    production = {}
+    for name, rows in tables.items():
+        schema = PRODUCTION_SCHEMAS[name]
+        usual = {"archivo": SOURCE_OF[name], "cargado": dt.datetime(2024, 1, 1), "cuenca": "NEUQUINA", "formacion": "VACA MUERTA", "tipo_recurso": "NO CONVENCIONAL"}
+        filled = [{**usual, "fila": k, **row} for k, row in enumerate(rows)]
+        production[name] = spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in filled], schema)
+    files = [(file, k) for k, file in enumerate(SOURCE_OF.values())]
+    return Sources(production, spark.createDataFrame(files, "archivo string, prioridad int"))

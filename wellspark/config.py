@@ -29,6 +29,12 @@ COLUMN_ALIASES: tuple[tuple[str, tuple[str, ...]], ...] = (
 # Spellings of "no value" in cleaned text columns.
 MISSING_TEXT: tuple[str, ...] = ("", "NAN", "NONE")
 
+# Cells of a CSV file that mean "no value", quoted or not.
+MISSING_CELLS: tuple[str, ...] = (
+    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # Accepted free-form period layouts, tried in order; the first that reads wins.
 PERIOD_FORMATS: tuple[str, ...] = (
     "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyyMM", "yyyy-M", "yyyy/M",

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from wellspark.config import Limits
 from wellspark.operators.canonical import CANONICAL_COLUMNS, canonical_rows_full
 from wellspark.operators.consolidate import classify_operators
-from wellspark.plans import audit, forecast, incremental
+from wellspark.plans import audit, completions, forecast, identity, incremental
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
-from wellspark.plans import run, wells
+from wellspark.plans import publications, run, wells
 from wellspark.functions.holdings import rules_from_table
 from wellspark.plans.fact import FACT_CORE_COLUMNS, FactPlan, fact_table, plan_fact
 from wellspark.session import checkpoint_dir
@@ -45,6 +45,15 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).fact
 
 
+def _scratch_root(spark: SparkSession, name: str) -> str:
+    """A folder under the shared checkpoint folder for outputs of jobs run without a target."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/wellspark-{name}"
+
+
+def _published(spark: SparkSession, plan: FactPlan) -> tuple[DataFrame, DataFrame]:
+    return run.publish_fact(plan, run.new_run_folder(_scratch_root(spark, "facts")))
+
+
 # --- consolidation stages -------------------------------------------------
 
 
@@ -101,8 +110,26 @@ def enrich_measures_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The consolidated well-month fact table."""
-    return fact_table(_fact(spark, folder))
+    """Write the consolidated well-month fact table with its source report, and return its rows."""
+    fact, _ = _published(spark, _plan(spark, folder))
+    return fact_table(fact)
+
+
+def fact_table_partitioned_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact table divided by year and return it as readers find it."""
+    return _published(spark, _plan(spark, folder))[1]
+
+
+def fact_resolved_wells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with each well under one id, also where sources only give its name.
+
+    Names with no id or several are reported beside the written table.
+    """
+    sources = read_sources(spark, folder)
+    root = run.new_run_folder(_scratch_root(spark, "resolved"))
+    fact, _ = run.publish_fact(plan_fact(identity.resolve_wells(sources)), root)
+    sinks.write_csv(identity.unresolved_names(sources), f"{root}/unresolved_names", ["nombre"], single_file=False)
+    return fact.select(*FACT_CORE_COLUMNS)
 
 
 # --- production tables ----------------------------------------------------
@@ -118,6 +145,22 @@ def field_production_job(spark: SparkSession, folder: str) -> DataFrame:
     return prod.field_production(_fact(spark, folder))
 
 
+def historical_source_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the field and well tables of the historical file alone; returns production by field.
+
+    That file names no fields, so they drop out of the grouping.
+    """
+    fact = run.written_once(plan_fact(read_sources(spark, folder, names=("prod_hist",))).fact)
+    totals = prod.well_lifetime_totals(fact)
+    root = run.new_run_folder(_scratch_root(spark, "historical"))
+    wells_order = ["pozo_id", "empresa_grupo"]
+    sinks.write_csv(prod.field_production(fact), f"{root}/field_production", ["empresa_grupo", "anio"])
+    sinks.write_csv(totals, f"{root}/well_lifetime_totals", wells_order, single_file=False)
+    sinks.write_csv(prod.top_wells(totals, Limits.top_n), f"{root}/top_wells", ["rank"])
+    sinks.write_csv(prod.well_efficiency(fact), f"{root}/well_efficiency", wells_order, single_file=False)
+    return prod.field_production(fact)
+
+
 def well_lifetime_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime volumes, BOE, months reported and first/last month per well group."""
     return prod.well_lifetime_totals(_fact(spark, folder))
@@ -251,6 +294,18 @@ def operator_transfers_job(spark: SparkSession, folder: str) -> DataFrame:
     return wells.operator_transfers(_fact(spark, folder))
 
 
+def type_curves_per_lateral_metre_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decline curves by start year per metre of lateral."""
+    aged = wells.well_cohort_age(_fact(spark, folder))
+    return completions.type_curves_per_lateral_metre(aged, read_table(spark, folder, "well_completions"))
+
+
+def parent_child_wells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well's older neighbours within 500 m, next to its first-year oil."""
+    aged = wells.well_cohort_age(_fact(spark, folder))
+    return completions.parent_child_wells(aged, read_table(spark, folder, "well_completions"))
+
+
 # --- data quality ---------------------------------------------------------
 
 
@@ -332,6 +387,17 @@ def dedup_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit.dedup_conflicts(_plan(spark, folder).kept)
 
 
+# Load times of the two publications that are compared.
+PUBLISHED = ("2025-07-01T00:00:00Z", "2026-07-01T00:00:00Z")
+
+
+def publication_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Months and holdings whose production was added, withdrawn or revised between two publications."""
+    plan = _plan(spark, folder)
+    before, after = (incremental.epoch_micros(spark, time) for time in PUBLISHED)
+    return publications.publication_restatement(plan.kept, plan.rules, before, after)
+
+
 # --- raw CSV text ---------------------------------------------------------
 
 
@@ -356,19 +422,15 @@ def resolve_column_aliases_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_sources_to_fact_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows built from the raw CSV files alone."""
+    """Write the fact table of the raw CSV extracts alone and return its core columns."""
     rules = rules_from_table(read_table(spark, folder, "holding_rules"))
-    return csv_text.csv_to_fact(_csv_lines(spark, folder), rules).select(*FACT_CORE_COLUMNS)
+    path = run.new_run_folder(_scratch_root(spark, "csv-facts")) + "/fact_table"
+    return sinks.write_by_year(csv_text.csv_to_fact(_csv_lines(spark, folder), rules), path).select(*FACT_CORE_COLUMNS)
 
 
 # --- scheduled run and exports --------------------------------------------
 
 
-def _scratch_root(spark: SparkSession, name: str) -> str:
-    """A folder under the shared checkpoint folder for outputs of jobs run without a target."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/wellspark-{name}"
-
-
 def run_all_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write every output of one run; one status row per table."""
     status, _ = run.run_all_outputs(
@@ -449,6 +511,22 @@ def production_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.production_forecast(aged, fits, curves, as_of_date(spark))
 
 
+# First month that the backtest forecasts.
+BACKTEST_ORIGIN = "2025-07-01"
+
+
+def forecast_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active well's oil forecast from an earlier month, next to what was reported.
+
+    The total error is reported beside that of repeating each well's latest oil.
+    """
+    fact = run.written_once(_fact(spark, folder).select("pozo_id", "fecha", "petroleo_m3", "gas_mm3", "boe"))
+    tested = run.written_once(forecast.forecast_backtest(fact, BACKTEST_ORIGIN))
+    root = run.new_run_folder(_scratch_root(spark, "backtest"))
+    sinks.write_csv(forecast.forecast_error(tested), f"{root}/forecast_error", ["pozos"])
+    return tested.drop("petroleo_simple")
+
+
 def source_stage_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, kept by the play filter and removed as duplicates, per source file."""
     from wellspark.plans.fact import stage_counts

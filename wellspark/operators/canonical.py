@@ -3,7 +3,8 @@
 Each source is normalized on its own (narrow, fused into the scan stage) and
 the results are unioned by name. A text dimension the source has is cleaned
 and its NULLs become 'NAN'; a dimension the source lacks stays NULL. The play
-filter relies on that difference to test only the columns a source has.
+filter relies on that difference to test only the columns a source has. A
+source without its well id or period column keeps its rows, with a NULL there.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ DIMENSIONS: tuple[str, ...] = (
     "empresa", "cuenca", "yacimiento", "formacion", "tipo_recurso", "provincia",
 )
 
+# Column of a source table whose wells have been identified already; it replaces the source's id.
+RESOLVED_ID = "pozo_id_resuelto"
+
 
 def _null_str() -> Column:
     return F.lit(None).cast("string")
@@ -92,6 +96,8 @@ def _canonical(
     passthrough: dict[str, Column] | None = None,
 ) -> DataFrame:
     passthrough = passthrough or {}
+    if RESOLVED_ID in df.columns:
+        pozo_id = F.col(RESOLVED_ID)
     cols = [
         priority_of(F.col("archivo"), priorities).alias("prioridad"),
         F.col("archivo"),
@@ -117,9 +123,9 @@ def hist_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     return _canonical(
         df,
         priorities,
-        # A typed integer id is already plain digits.
-        pozo_id=F.col("idpozo").cast("string"),
-        fecha=date_from_year_month(F.col("anio"), F.col("mes")),
+        # A typed integer id is already plain digits. Without that column the well's name counts.
+        pozo_id=F.col("idpozo").cast("string") if "idpozo" in df.columns else canonical_well_id(_or_null(df, "sigla")),
+        fecha=date_from_year_month(_or_null(df, "anio", "int"), _or_null(df, "mes", "int")),
         dims=_dims(
             empresa=_own(df, "empresa"),
             cuenca=_own(df, "cuenca"),
@@ -143,8 +149,8 @@ def annual_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     return _canonical(
         df,
         priorities,
-        pozo_id=canonical_well_id(F.col("id_pozo")),
-        fecha=period_per_file_rule(F.col("periodo")),
+        pozo_id=canonical_well_id(_or_null(df, "id_pozo")),
+        fecha=period_per_file_rule(_or_null(df, "periodo")),
         dims=_dims(
             empresa=_own(df, "operadora"),
             cuenca=_own(df, "cuenca"),
@@ -163,8 +169,8 @@ def sigla_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     return _canonical(
         df,
         priorities,
-        pozo_id=canonical_well_id(F.col("sigla")),
-        fecha=period_per_file_rule(F.col("anio_mes")),
+        pozo_id=canonical_well_id(_or_null(df, "sigla")),
+        fecha=period_per_file_rule(_or_null(df, "anio_mes")),
         dims=_dims(
             empresa=_own(df, "empresa"),
             cuenca=_own(df, "cuenca"),
@@ -182,8 +188,8 @@ def free_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     return _canonical(
         df,
         priorities,
-        pozo_id=canonical_well_id(F.col("pozoid")),
-        fecha=parse_free_period(F.col("fecha")),
+        pozo_id=canonical_well_id(_or_null(df, "pozoid")),
+        fecha=parse_free_period(_or_null(df, "fecha")),
         dims=_dims(empresa=_own(df, "empresa"), formacion=_own(df, "formacion")),
         oil=parse_measure_text(_or_null(df, "petroleo")),
         gas=parse_measure_text(_or_null(df, "gas_mm3")),
@@ -224,8 +230,3 @@ def canonical_rows_full(sources: Sources) -> DataFrame:
 def canonical_rows(sources: Sources) -> DataFrame:
     """The canonical row set: one row per input row of every readable source."""
     return canonical_rows_full(sources).select(*CANONICAL_COLUMNS)
-
-
-def rows_read_per_source(canonical: DataFrame) -> DataFrame:
-    """Rows read per source file (one small aggregate)."""
-    return canonical.groupBy("archivo").agg(F.count(F.lit(1)).alias("filas_leidas"))

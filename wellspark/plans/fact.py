@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.config import Factors, HAS_FIELD, PlayRules
 from wellspark.functions.holdings import Rule, rules_from_defaults, rules_from_table
 from wellspark.operators.canonical import canonical_rows_full, has_field_column
-from wellspark.operators.consolidate import dedup_well_month, enrich, filter_play
+from wellspark.operators.consolidate import dedup_well_month, enrich, filter_play, play_predicate
 from wellspark.sources.tables import Sources
 
 FACT_COLUMNS: tuple[str, ...] = (
@@ -25,6 +25,10 @@ FACT_CORE_COLUMNS: tuple[str, ...] = (
 )
 
 
+# Published columns of a fact table made of CSV files, which have pass-through columns of their own.
+CSV_FACT_COLUMNS: tuple[str, ...] = FACT_COLUMNS[: FACT_COLUMNS.index("sigla")]
+
+
 @dataclass
 class FactPlan:
     """Lazy plans of every consolidation stage, sharing one canonical scan."""
@@ -34,6 +38,10 @@ class FactPlan:
     deduped: DataFrame
     fact: DataFrame
     rules: list[Rule] = field(default_factory=list)
+    #: Columns of the published fact table.
+    published: tuple[str | Column, ...] = FACT_COLUMNS
+    #: Sources left out or incomplete, and what is wrong with them.
+    problems: dict[str, str] = field(default_factory=dict)
 
 
 def resolve_rules(sources: Sources) -> list[Rule]:
@@ -43,23 +51,42 @@ def resolve_rules(sources: Sources) -> list[Rule]:
     return rules_from_defaults()
 
 
-def plan_fact(
-    sources: Sources,
-    rules: list[Rule] | None = None,
+def plan_from_canonical(
+    canonical: DataFrame,
+    rules: list[Rule],
+    has_field: bool,
     play: PlayRules = PlayRules(),
     factors: Factors = Factors(),
+    published: tuple[str | Column, ...] = FACT_COLUMNS,
+    problems: dict[str, str] | None = None,
 ) -> FactPlan:
     """Canonical rows -> play filter -> dedup -> enrich, as one lazy plan.
 
     The internal fact keeps prioridad, fila and cargado for row-order
-    dependent outputs; `fact_table` drops them.
+    dependent outputs; `published` names what the written table shows.
     """
-    rules = resolve_rules(sources) if rules is None else rules
-    canonical = canonical_rows_full(sources)
     kept = filter_play(canonical, play)
     deduped = dedup_well_month(kept)
-    fact = enrich(deduped, rules, factors).withColumn(HAS_FIELD, F.lit(has_field_column(sources)))
-    return FactPlan(canonical=canonical, kept=kept, deduped=deduped, fact=fact, rules=rules)
+    fact = enrich(deduped, rules, factors).withColumn(HAS_FIELD, F.lit(has_field))
+    return FactPlan(canonical, kept, deduped, fact, rules, published, problems or {})
+
+
+def plan_fact(
+    sources: Sources,
+    rules: list[Rule] | None = None,
+    play: PlayRules = PlayRules(),
+    factors: Factors = Factors(),
+) -> FactPlan:
+    """The consolidation of the production tables."""
+    absent = {name: f"without {', '.join(columns)}" for name, columns in sources.absent().items()}
+    return plan_from_canonical(
+        canonical_rows_full(sources),
+        resolve_rules(sources) if rules is None else rules,
+        has_field_column(sources),
+        play,
+        factors,
+        problems={**absent, **sources.skipped},
+    )
 
 
 def fact_table(fact: DataFrame) -> DataFrame:
@@ -67,23 +94,15 @@ def fact_table(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS)
 
 
-def stage_counts(plan: FactPlan) -> DataFrame:
+def stage_counts(plan: FactPlan, fact: DataFrame | None = None, play: PlayRules = PlayRules()) -> DataFrame:
     """Rows read, kept by the play filter and removed as duplicates, per source file.
 
-    Three small aggregates over the same lazy plans, joined on archivo.
+    `fact` is the fact table if it has been written already, which saves building it again.
     """
-    read = plan.canonical.groupBy("archivo").agg(F.count(F.lit(1)).alias("leidas"))
-    kept = plan.kept.groupBy("archivo").agg(F.count(F.lit(1)).alias("filtradas"))
-    final = plan.deduped.groupBy("archivo").agg(F.count(F.lit(1)).alias("finales"))
-    return (
-        read.join(kept, "archivo", "left")
-        .join(final, "archivo", "left")
-        .select(
-            "archivo",
-            "leidas",
-            F.coalesce("filtradas", F.lit(0)).alias("filtradas"),
-            (F.coalesce("filtradas", F.lit(0)) - F.coalesce("finales", F.lit(0))).alias(
-                "duplicadas"
-            ),
-        )
+    read = plan.canonical.groupBy("archivo").agg(
+        F.count(F.lit(1)).alias("leidas"), F.count_if(play_predicate(play)).alias("filtradas")
+    )
+    final = (plan.deduped if fact is None else fact).groupBy("archivo").agg(F.count(F.lit(1)).alias("finales"))
+    return read.join(final, "archivo", "left").select(
+        "archivo", "leidas", "filtradas", (F.col("filtradas") - F.coalesce("finales", F.lit(0))).alias("duplicadas")
     )

@@ -270,3 +270,64 @@ def production_forecast(
         (oil * F.coalesce(F.col("_wor"), F.lit(0.0))).alias("agua_m3"),
         F.when(fitted, F.lit("hiperbolica")).otherwise(F.lit("curva_tipo")).alias("metodo"),
     )
+
+
+def forecast_backtest(fact: DataFrame, origin: dt.date | str, months: int = 12, recent: int = 3) -> DataFrame:
+    """Each active well's oil forecast from before `origin`, next to what was reported from then on.
+
+    Active: the well produced oil in the `months` before. Its level is the mean of its last `recent`
+    rows, and from there it falls as its fitted decline does, or else as its cohort's type curve.
+    The forecast never sees a row from `origin` on. petroleo_simple repeats the level unchanged.
+    """
+    start = F.lit(str(origin)).cast("date")
+    known = fact.where(F.col("pozo_id").isNotNull() & F.col("fecha").isNotNull())
+    aged = wells.well_cohort_age(known.where(F.col("fecha") < start))
+    fits = decline_curve_fit(aged)
+    newest = F.row_number().over(Window.partitionBy("pozo_id").orderBy(F.col("fecha").desc()))
+    per_well = (
+        aged.select("pozo_id", "cohorte", "fecha", "mes_vida", "petroleo_m3", newest.alias("_n"))
+        .groupBy("pozo_id", "cohorte")
+        .agg(
+            F.avg(F.when(F.col("_n") <= recent, F.col("petroleo_m3"))).alias("_level"),
+            F.avg(F.when(F.col("_n") <= recent, F.col("mes_vida"))).alias("_age"),
+            F.max(F.struct("fecha", "mes_vida")).alias("_last"),
+            F.max((F.col("petroleo_m3") > 0) & (F.col("fecha") >= F.add_months(start, -months))).alias("_active"),
+        )
+        .where("_active")
+    )
+    steps = per_well.join(fits.drop("cohorte"), "pozo_id", "left").withColumn(
+        "_k", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    )
+    steps = steps.withColumn("fecha", F.add_months(start, F.col("_k"))).withColumn(
+        "_then", F.col("_last.mes_vida") + months_between_whole(F.col("fecha"), F.col("_last.fecha"))
+    )
+    curves = wells.cohort_decline_curves(aged).select("cohorte", "mes_vida", "petroleo_prom_m3")
+    for at, name in ((F.round("_age").cast("int"), "_curve_now"), (F.col("_then"), "_curve_then")):
+        curve = curves.select("cohorte", F.col("mes_vida").alias("_at"), F.col("petroleo_prom_m3").alias(name))
+        steps = steps.withColumn("_at", at).join(curve, ["cohorte", "_at"], "left").drop("_at")
+
+    def rate(age: Column) -> Column:
+        since_peak = F.greatest(age - F.col("mes_pico"), F.lit(0)).cast("double")
+        return arps_rate(F.col("qi"), F.col("di"), F.col("b"), since_peak)
+
+    fall = F.when(F.col("ajustado"), F.try_divide(rate(F.col("_then")), rate(F.col("_age")))).otherwise(
+        F.try_divide(F.col("_curve_then"), F.col("_curve_now"))
+    )
+    fall = F.when(F.isnan(fall) | (fall < 0), None).otherwise(F.least(fall, F.lit(1.0)))
+    level = F.greatest(F.col("_level"), F.lit(0.0))
+    real = known.select("pozo_id", "fecha", F.col("petroleo_m3").alias("petroleo_real"))
+    return steps.join(real, ["pozo_id", "fecha"], "left").select(
+        "pozo_id", "fecha", "petroleo_real", (level * F.coalesce(fall, F.lit(1.0))).alias("petroleo_pred"),
+        F.col("_level").alias("petroleo_simple"),
+    )
+
+
+def forecast_error(backtest: DataFrame) -> DataFrame:
+    """The total absolute error of a backtest's forecasts, and that of repeating each well's level."""
+    def error(name: str) -> Column:
+        return F.sum(F.abs(F.col(name) - F.col("petroleo_real")))
+
+    return backtest.agg(
+        F.count_distinct("pozo_id").alias("pozos"), F.count("petroleo_real").alias("filas"),
+        error("petroleo_pred").alias("error_m3"), error("petroleo_simple").alias("error_simple_m3"),
+    )

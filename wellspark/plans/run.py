@@ -2,10 +2,10 @@
 
 Each run writes into a new folder of its own under the output root, so a
 table that fails can never leave an older file of its name behind, and
-readers of a finished run see a complete set. The fact table is checkpointed
-to the shared checkpoint folder right after it is built: every output reads
-that materialized copy, and a lost executor costs a re-read, not a rebuild
-from the raw sources.
+readers of a finished run see a complete set. The fact table is written once
+to the shared checkpoint folder: every output reads only the columns it needs
+of that copy, and a lost executor costs a re-read, not a rebuild from the raw
+sources.
 """
 
 from __future__ import annotations
@@ -16,16 +16,16 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.config import Limits
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import wells
-from wellspark.plans.fact import fact_table, plan_fact
+from wellspark.plans.fact import FactPlan, plan_fact, stage_counts
 from wellspark.session import checkpoint_dir
-from wellspark.sources.sinks import write_csv, write_json_object
+from wellspark.sources.sinks import write_by_year, write_csv, write_json_object
 from wellspark.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -76,10 +76,29 @@ def new_run_folder(root: str) -> str:
     return f"{root.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
-    return int(obs.get["n"])
+def written_once(fact: DataFrame) -> DataFrame:
+    """The fact rows written to the shared checkpoint folder and read back from there."""
+    spark = fact.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/fact-{uuid.uuid4().hex}"
+    fact.write.parquet(path)
+    return spark.read.schema(fact.schema).parquet(path)
+
+
+def publish_fact(plan: FactPlan, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the fact table by year and, beside it, what became of the rows of every source.
+
+    Returns the internal fact rows, stored for further outputs, and the written table. The report
+    `sources` has rows read, kept by the play filter and removed as duplicates per file, and names
+    the sources that were left out or came without some of their columns.
+    """
+    fact = written_once(plan.fact)
+    table = write_by_year(fact.select(*plan.published), f"{folder}/fact_table")
+    problems = fact.sparkSession.createDataFrame(
+        sorted(plan.problems.items()), "archivo string, problema string"
+    )
+    counts = stage_counts(plan, fact).unionByName(problems, allowMissingColumns=True)
+    write_csv(counts, f"{folder}/sources", ["archivo"])
+    return fact, table
 
 
 def run_all_outputs(
@@ -89,51 +108,45 @@ def run_all_outputs(
     as_of: dt.date | None = None,
     top_n: int = Limits.top_n,
     source_label: str = "production tables",
+) -> tuple[DataFrame, str]:
+    """`run_outputs` on the production tables. Fails when none of them is readable."""
+    sources.require_any()
+    return run_outputs(spark, plan_fact(sources), output_root, as_of, top_n, source_label)
+
+
+def run_outputs(
+    spark: SparkSession,
+    plan: FactPlan,
+    output_root: str,
+    as_of: dt.date | None = None,
+    top_n: int = Limits.top_n,
+    source_label: str = "production tables",
 ) -> tuple[DataFrame, str]:
     """Write the fact table, seven analytical tables, the quality report and the manifest.
 
     Returns (status, run folder): one status row per table with ok, rows
-    written and the error message of a failed table. Fails when no source is
-    readable or no row survives the consolidation.
+    written and the error message of a failed table. Fails when no row
+    survives the consolidation.
     """
     started = dt.datetime.now(dt.timezone.utc)
-    sources.require_any()
     run_dir = new_run_folder(output_root)
-    checkpoint_dir(spark)
-
-    plan = plan_fact(sources)
-    fact = plan.fact.checkpoint(eager=True)
-    status: list[tuple[str, bool, int | None, str | None]] = []
-
-    fact_rows = _write_counted(
-        fact_table(fact),
-        lambda d: d.write.mode("overwrite").partitionBy("anio").parquet(f"{run_dir}/fact_table"),
-    )
+    fact, table = publish_fact(plan, run_dir)
+    fact_rows = table.count()
     if fact_rows == 0:
         raise RuntimeError("no row survived the consolidation")
-    status.append(("fact_table", True, fact_rows, None))
+    status: list[tuple[str, bool, int | None, str | None]] = [("fact_table", True, fact_rows, None)]
 
-    for name, out in _outputs(as_of, top_n).items():
+    outputs = _outputs(as_of, top_n) | {
+        "data_quality_report": _Output(lambda f: dq.data_quality_report(f, as_of), ["chequeo"])
+    }
+    for name, out in outputs.items():
         try:
-            rows = _write_counted(
-                out.build(fact),
-                lambda d, o=out, n=name: write_csv(d, f"{run_dir}/{n}", o.order, o.single_file),
-            )
+            rows = write_csv(out.build(fact), f"{run_dir}/{name}", out.order, out.single_file)
             status.append((name, True, rows, None))
         except Exception as exc:  # one failing table must not stop the others
             log.exception("table %s failed", name)
             status.append((name, False, None, str(exc)))
 
-    try:
-        rows = _write_counted(
-            dq.data_quality_report(fact, as_of),
-            lambda d: write_csv(d, f"{run_dir}/data_quality_report", ["chequeo"]),
-        )
-        status.append(("data_quality_report", True, rows, None))
-    except Exception as exc:
-        log.exception("quality report failed")
-        status.append(("data_quality_report", False, None, str(exc)))
-
     written = {name: rows for name, ok, rows, _ in status if ok}
     write_json_object(manifest(fact, written, started, source_label), f"{run_dir}/manifest")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.config import COLUMN_ALIASES, PlayRules
+from wellspark.config import COLUMN_ALIASES, MISSING_CELLS, PlayRules
 from wellspark.functions.dates import date_from_year_month, parse_free_period
 from wellspark.functions.holdings import Rule
 from wellspark.functions.numbers import parse_measure_text
@@ -123,13 +123,29 @@ def _origins(files: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
         F.array_position(F.col("columnas"), alias_origin(F.col("columnas"), c, acc)).alias(f"_i_{c}")
         for c, acc in aliases
     ]
-    return files.select("archivo", *cols)
+    return files.select("archivo", "columnas", *cols)
+
+
+def missing_as_null(cell: Column) -> Column:
+    """The text of a CSV cell, NULL for the spellings of "no value"."""
+    return F.when(~cell.isin(*MISSING_CELLS), cell)
 
 
 def _field(name: str) -> Column:
-    """Text of canonical column `name` on a line; NULL when the file lacks it."""
+    """Text of canonical column `name` on a line; NULL when it is missing or the file lacks it."""
     idx = F.col(f"_i_{name}")
-    return F.when(idx > 0, F.try_element_at(F.col("campos"), idx.cast("int")))
+    return missing_as_null(F.when(idx > 0, F.try_element_at(F.col("campos"), idx.cast("int"))))
+
+
+def _others(aliases) -> Column:
+    """The cells of columns without a canonical name, by header; of equal headers the first counts."""
+    used = F.array(*(F.coalesce(f"_i_{name}", F.lit(0)) for name, _ in aliases))
+    names = F.transform("columnas", lambda name, i: F.struct(name.alias("name"), (i + 1).alias("at")))
+    own = F.filter(
+        names,
+        lambda c: (c["name"] != "") & ~F.array_contains(used, c["at"].cast("long")) & (F.array_position("columnas", c["name"]) == c["at"]),
+    )
+    return F.map_from_entries(F.transform(own, lambda c: F.struct(c["name"], missing_as_null(F.try_element_at("campos", c["at"])))))
 
 
 def _present(name: str) -> Column:
@@ -184,6 +200,7 @@ def csv_canonical_rows(lines: DataFrame, aliases=COLUMN_ALIASES) -> DataFrame:
         "archivo",
         F.col("linea").alias("fila"),
         *canonical_fields(_field, _present),
+        _others(aliases).alias("otros"),
     )
 
 

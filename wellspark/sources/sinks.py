@@ -8,7 +8,7 @@ booleans 'True'/'False', ISO dates, and NULL as an empty field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,8 +74,14 @@ def csv_lines(df: DataFrame, order: list[Column | str]) -> DataFrame:
     return head.unionByName(numbered)
 
 
-def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file: bool = True) -> None:
-    """Write a table as published CSV, overwriting `path`.
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Counts rows as they are written. A sort must come before, as it reads its input twice."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file: bool = True) -> int:
+    """Write a table as published CSV, overwriting `path`; returns the number of rows.
 
     Small tables become one ordered part file. Large ones are written in
     parallel, one headed part per task (each part carries the byte-order mark
@@ -83,22 +89,16 @@ def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file:
     each other in order.
     """
     if single_file:
-        (
-            csv_lines(df, order)
-            .coalesce(1)
-            .sortWithinPartitions("linea")
-            .select("texto")
-            .write.mode("overwrite")
-            .option("lineSep", "\n")
-            .text(path)
-        )
-        return
+        lines, seen = _counted(csv_lines(df, order).coalesce(1).sortWithinPartitions("linea").select("texto"))
+        lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+        return seen.get["rows"] - 1  # without the header
     formatted = df.orderBy(*order).select(
         *[
             format_value(F.col(f.name), f.dataType).alias(BOM + f.name if i == 0 else f.name)
             for i, f in enumerate(df.schema.fields)
         ]
     )
+    formatted, seen = _counted(formatted)
     (
         formatted.write.mode("overwrite")
         .option("header", True)
@@ -107,6 +107,18 @@ def write_csv(df: DataFrame, path: str, order: list[Column | str], single_file:
         .option("nullValue", "")
         .csv(path)
     )
+    return seen.get["rows"]
+
+
+def write_by_year(fact: DataFrame, path: str) -> DataFrame:
+    """Write a table divided by anio, in place of any earlier one, and return it as written.
+
+    Every year gets as many files as its size asks for. Rows without a year have a division of
+    their own. A filter on anio reads only the folders of those years.
+    """
+    parts = fact.hint("rebalance", "anio").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    parts.partitionBy("anio").parquet(path)
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def read_lines(spark, path: str) -> DataFrame:

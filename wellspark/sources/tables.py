@@ -59,6 +59,10 @@ SOURCE_FILES_SCHEMA = _schema(
 HOLDING_RULES_SCHEMA = _schema(
     ("pattern_id", _I), ("rule_order", _I), ("holding", _S), ("pattern", _S),
 )
+COMPLETIONS_SCHEMA = _schema(
+    ("idpozo", _L), ("sigla", _S), ("x_m", _D), ("y_m", _D), ("rama_horizontal_m", _D), ("etapas", _I),
+    ("arena_tn", _D), ("terminado", _TS),
+)
 CSV_LINES_SCHEMA = _schema(("archivo", _S), ("linea", _L), ("texto", _S))
 
 PRODUCTION_SCHEMAS: dict[str, T.StructType] = {
@@ -71,6 +75,7 @@ REFERENCE_SCHEMAS: dict[str, T.StructType] = {
     "source_files": SOURCE_FILES_SCHEMA,
     "holding_rules": HOLDING_RULES_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,
+    "well_completions": COMPLETIONS_SCHEMA,
 }
 
 
@@ -93,6 +98,14 @@ class Sources:
     holding_rules: DataFrame | None = None
     skipped: dict[str, str] = field(default_factory=dict)
 
+    def absent(self) -> dict[str, list[str]]:
+        """The declared columns that each source was delivered without."""
+        found = {
+            name: [c for c in PRODUCTION_SCHEMAS[name].names if c not in df.columns]
+            for name, df in self.production.items()
+        }
+        return {name: columns for name, columns in found.items() if columns}
+
     def require_any(self) -> None:
         if not self.production:
             raise RuntimeError(f"no production source could be read: {self.skipped}")

@@ -86,7 +86,10 @@ def _start(
 def start_fact_ingest(
     rows: DataFrame, store: FactStore, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert every micro-batch of canonical rows into the stored fact table."""
+    """Upsert every micro-batch of canonical rows into the stored fact table.
+
+    With a `ConflictStore` this keeps the conflicting versions of well-months current instead.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id=batch_id)
