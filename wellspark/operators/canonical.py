@@ -123,8 +123,8 @@ def hist_rows(df: DataFrame, priorities: dict[str, int]) -> DataFrame:
     return _canonical(
         df,
         priorities,
-        # A typed integer id is already plain digits. Without that column the well's name counts.
-        pozo_id=F.col("idpozo").cast("string") if "idpozo" in df.columns else canonical_well_id(_or_null(df, "sigla")),
+        # A typed integer id is already plain digits.
+        pozo_id=_or_null(df, "idpozo").cast("string"),
         fecha=date_from_year_month(_or_null(df, "anio", "int"), _or_null(df, "mes", "int")),
         dims=_dims(
             empresa=_own(df, "empresa"),
