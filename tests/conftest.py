@@ -104,17 +104,14 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
     return a == b
 
 
-def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rounded: tuple[str, ...] = ()):
-    """Equal multisets of rows; floats within tolerance; `rounded` columns may differ by one unit of
-    their last place (half-even ties after float sums in another order)."""
+def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame):
+    """Equal multisets of rows; floats within what a sum in another order may differ by."""
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), f"row counts differ: {len(g)} != {len(w)}"
-    idx = [i for i, c in enumerate(got.columns) if c in rounded]
     for rg, rw in zip(g, w):
-        for i, (a, b) in enumerate(zip(rg, rw)):
-            tol = 0.11 if i in idx else 1e-6
-            assert _close(a, b, abs_=tol), f"column {got.columns[i]}: {a!r} != {b!r}\n{rg}\n{rw}"
+        for name, a, b in zip(got.columns, rg, rw):
+            assert _close(a, b), f"column {name}: {a!r} != {b!r}\n{rg}\n{rw}"
 
 
 #: Source files of made-up production rows, in deduplication order.
