@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wellspark.llm.spans import SPAN, Kind, digits, with_spans
 from wellspark.llm.storage import stored
 
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"  # up to 255; a part has a digit already
 KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda v: v.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")),
@@ -25,6 +25,8 @@ KINDS = [
 #: Tokens that could be identifiers: eight or more characters with a digit or an at sign.
 CANDIDATE = Kind("candidate", r"(?<!\S)(?=\S{8})[^\s0-9@]*+[0-9@]\S*+")
 CONTEXT_WORDS = 2
+#: Characters before a span that mostly hold its context.
+NEAR = 60
 
 
 def personal_data(
@@ -54,9 +56,16 @@ def personal_data(
 
 
 def _context_of(span: Column) -> Column:
-    """The words before a span, lower-cased, if they stand in the 60 characters before it."""
-    before = F.lower(F.substring(F.col("text"), F.greatest(span["start"] - 59, F.lit(1)), F.least(span["start"], F.lit(60))))
-    return F.regexp_extract(before, rf"(\S+(?:\s+\S+){{{CONTEXT_WORDS - 1}}})\s+$", 1).alias("context")
+    """The words before a span, lower-cased; empty if there are fewer.
+
+    They are looked for in the characters just before it, and in all that stands before it if
+    they are longer than that.
+    """
+    near = F.substring(F.col("text"), F.greatest(span["start"] - NEAR + 1, F.lit(1)), F.least(span["start"], F.lit(NEAR)))
+    words = rf"(\S++(?:\s++\S++){{{CONTEXT_WORDS - 1}}})\s++\z"
+    inside = F.regexp_extract(near, rf"\s{words}", 1)  # the white space shows that the first word is whole
+    whole = F.regexp_extract(F.substring(F.col("text"), F.lit(1), span["start"]), rf"(?:\A|\s){words}", 1)
+    return F.lower(F.when(inside != "", inside).otherwise(whole)).alias("context")
 
 
 def _discovered(rows: DataFrame, turns: int, confidence: float, values: int) -> DataFrame:
@@ -98,8 +107,9 @@ def redacted(documents: DataFrame) -> DataFrame:
     Spans that overlap are replaced as one, by the first one's kind. Rows, columns and a null
     text stay as they are.
     """
-    columns = tuple(documents.columns)
-    found = personal_data(documents.withColumn("_text", F.col("text")), keep=(*columns, "_text"))
+    # The rows travel as one column, so that theirs may have any name.
+    found = personal_data(documents.select(F.struct(*documents.columns).alias("_document"), "text"), keep=("_document",))
+    found = found.select("_document", "spans", F.col("_document")["text"].alias("_text"))
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def replace(state: Column, span: Column) -> Column:
@@ -114,4 +124,5 @@ def redacted(documents: DataFrame) -> DataFrame:
         "spans", first, replace,
         lambda s: F.concat(F.array_join(s["parts"], ""), F.substring("_text", s["at"] + 1, F.length("_text"))),
     )
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("_text"))).select(*columns)
+    clean = F.when(F.size("spans") > 0, text).otherwise(F.col("_text"))
+    return found.select(*((clean if c == "text" else F.col("_document")[c]).alias(c) for c in documents.columns))
