@@ -8,6 +8,7 @@ empirical Bayes: how far depends on how many documents there are and on how much
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.storage import stored
-from wellspark.llm.words import text_bytes, word_hashes
+from wellspark.llm.words import text_bytes, texts_in_groups, word_hashes
 
-#: Labelled documents that the classifier is fitted on at most. Every document is judged.
-FITTED_ROWS = 4_000
+#: Labelled documents that weigh form against words at most. Words are counted in all labelled
+#: documents, and every document is judged.
+FITTED_ROWS = 10_000
 #: A word counts if its log odds, less so many standard errors, still reach this much.
 DOUBT, TELLING = 2.0, 1.5
+#: Distinct words of a text that counts as short.
+SHORT = 150
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
@@ -53,79 +57,118 @@ def _describe(texts: pa.Array) -> list[tuple[list[float], np.ndarray]]:
 class TextClassifier:
     """Logistic regression on the form of texts and on the summed evidence of telling words."""
 
-    def __init__(self, forms: np.ndarray, words: list[np.ndarray], bad: np.ndarray):
-        half = np.arange(len(bad)) % 2 == 0  # one half weighs the words, the other what they sum up to
-        self.telling, self.odds = self._log_odds([w for w, h in zip(words, half, strict=True) if h], bad[half])
-        rest = self._inputs(forms[~half], [w for w, h in zip(words, half, strict=True) if not h])
-        self.mean, self.scale = rest.mean(0), rest.std(0) + 1e-6
-        self.weights = self._fit((rest - self.mean) / self.scale, bad[~half])
-        self.telling, self.odds = self._log_odds(words, bad)
-
-    @staticmethod
-    def _log_odds(words: list[np.ndarray], bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of words that speak against a text, sorted, and how much."""
-        known, places = np.unique(np.concatenate(words), return_inverse=True)
-        is_bad = np.repeat(bad, [len(w) for w in words])
-        seen, seen_bad = np.bincount(places), np.bincount(places, is_bad)
-        share = np.clip(bad.mean(), 0.01, 0.99)
-        in_bad, in_good = seen_bad + 0.5, seen - seen_bad + 0.5
-        odds = np.log(in_bad / in_good * (1 - share) / share) - DOUBT * np.sqrt(1 / in_bad + 1 / in_good)
-        telling = odds >= TELLING
-        return known[telling], odds[telling] ** 2  # squared: one weak word says little
+    def __init__(self, telling: np.ndarray, odds: np.ndarray):
+        """`telling` are the sorted hashes of words that speak against a text, `odds` how much."""
+        self.telling, self.odds = telling, odds
+
+    def inputs(self, texts: pa.Array) -> np.ndarray:
+        if not len(texts):
+            return np.zeros((0, 1))
+        forms, words = zip(*_describe(texts), strict=True)
+        told = np.array([min(10.0, self._evidence(w)) for w in words])
+        return np.hstack([np.array(forms), np.array(forms) ** 2, told[:, None]])
 
     def _evidence(self, words: np.ndarray) -> float:
+        """What telling words add up to, for long texts by length: they hold some by chance."""
+        if not len(self.telling):
+            return 0.0
         at = np.searchsorted(self.telling, words)
         at[at == len(self.telling)] = 0
-        return self.odds[at][self.telling[at] == words].sum() if len(self.telling) else 0.0
-
-    def _inputs(self, forms: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-        told = np.array([min(10.0, self._evidence(w)) for w in words])
-        return np.hstack([forms, forms**2, told[:, None]])
+        return self.odds[at][self.telling[at] == words].sum() / max(1.0, len(words) / SHORT)
 
-    @staticmethod
-    def _fit(x: np.ndarray, bad: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    def fit(self, x: np.ndarray, bad: np.ndarray, ridge: float = 1.0) -> None:
         """Newton's method for logistic regression."""
-        x = np.hstack([np.ones((len(x), 1)), x])
-        weights = np.zeros(x.shape[1])
+        self.mean, self.scale = x.mean(0), x.std(0) + 1e-6
+        x = np.hstack([np.ones((len(x), 1)), (x - self.mean) / self.scale])
+        self.weights = np.zeros(x.shape[1])
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            slope = x.T @ (p - bad) + ridge * weights
-            curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(weights))
-            weights -= np.linalg.solve(curve, slope)
-        return weights
+            p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
+            slope = x.T @ (p - bad) + ridge * self.weights
+            curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(self.weights))
+            self.weights -= np.linalg.solve(curve, slope)
 
     def good(self, texts: pa.Array) -> np.ndarray:
         """The log odds that each text is good."""
         if not len(texts):
             return np.zeros(0)
-        forms, words = zip(*_describe(texts), strict=True)
-        x = (self._inputs(np.array(forms), list(words)) - self.mean) / self.scale
+        x = (self.inputs(texts) - self.mean) / self.scale
         return -np.clip(x @ self.weights[1:] + self.weights[0], -12, 12)
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents, and bad ones, of each half hold every word; null counts the documents."""
+    for batch in texts_in_groups(batches):
+        bad, half = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("bad", "half"))
+        words = [w for _, w in _describe(batch.column("text"))]
+        for part in (0, 1):
+            own = np.flatnonzero(half == part)
+            if len(own):
+                known, places = np.unique(np.concatenate([words[k] for k in own]), return_inverse=True)
+                is_bad = np.repeat(bad[own], [len(words[k]) for k in own])
+                n, n_bad = np.bincount(places, minlength=len(known)), np.bincount(places, is_bad, len(known)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.concat_arrays([pa.array(known), pa.array([None], pa.int64())]), pa.array([part] * (len(known) + 1), pa.int32()),
+                        pa.array(np.append(n, len(own))), pa.array(np.append(n_bad, int(bad[own].sum()))),
+                    ],
+                    ["word", "half", "n", "bad"],
+                )
+
+
+def _telling_words(known: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Telling words, sorted, with their odds in the first half of the documents and in all.
+
+    Words are counted on the executors; only those that tell reach the driver. None if either half
+    lacks good or bad documents.
+    """
+    counts = known.mapInArrow(_word_counts, "word long, half int, n long, bad long").groupBy("word").agg(
+        *(F.sum(F.when(F.col("half") == 0, F.col(c)).otherwise(0)).alias(f"{c}_half") for c in ("n", "bad")), F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    )
+    counts = stored(counts, "words")
+    total = counts.where("word is null").first()
+    if total is None or not 0 < total.bad_half < total.n_half or not 0 < total.bad - total.bad_half < total.n - total.n_half:
+        return None
+
+    def odds(end: str) -> Column:
+        share = min(max(total[f"bad{end}"] / total[f"n{end}"], 0.01), 0.99)
+        in_bad, in_good = F.col(f"bad{end}") + 0.5, F.col(f"n{end}") - F.col(f"bad{end}") + 0.5
+        return F.log(in_bad / in_good * ((1 - share) / share)) - DOUBT * F.sqrt(1 / in_bad + 1 / in_good)
+
+    told = counts.where("word is not null").select("word", odds("_half").alias("half"), odds("").alias("all"))
+    told = told.where((F.col("half") >= TELLING) | (F.col("all") >= TELLING)).toArrow().sort_by("word")
+    return tuple(told.column(name).to_numpy() for name in ("word", "half", "all"))
+
+
 def fit_classifier(documents: DataFrame, labels: DataFrame) -> TextClassifier | None:
     """A classifier fitted on labelled documents; None if they are all alike.
 
     labels: doc_id, quality (1: good) and toxic (1: toxic). Only good, clean documents are good.
+    One half of the documents weighs the words, the other what they sum up to.
     """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.max(((F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int")).alias("bad")
-    )
-    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(FITTED_ROWS)
-
-    @F.arrow_udf("struct<form:array<double>,words:array<long>>")
-    def described(texts: pa.Array) -> pa.Array:
-        found = _describe(texts)
-        return pa.StructArray.from_arrays(
-            [pa.array([f for f, _ in found], pa.list_(pa.float64())), pa.array([w for _, w in found], pa.list_(pa.int64()))], ["form", "words"]
-        )
-
-    known = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "bad", described("text").alias("x"))
-    rows = known.select("doc_id", "bad", "x.form", "x.words").toPandas().sort_values("doc_id", ignore_index=True)
-    bad = rows["bad"].to_numpy(float)
-    if min(bad[::2].sum(), bad[1::2].sum()) == 0 or bad[::2].all() or bad[1::2].all():
+    ).withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
+    texts = documents.select("doc_id", "text")
+    told = _telling_words(texts.join(labels, "doc_id").select("text", "bad", "half"))
+    if told is None:
         return None
-    return TextClassifier(np.stack(rows["form"].to_numpy()), [np.asarray(w, np.int64) for w in rows["words"]], bad)
+    words, in_half, in_all = told
+
+    def classifier(odds: np.ndarray) -> TextClassifier:
+        return TextClassifier(words[odds >= TELLING], odds[odds >= TELLING] ** 2)  # squared: one weak word says little
+
+    first = classifier(in_half)
+
+    @F.arrow_udf("array<double>")
+    def inputs(texts: pa.Array) -> pa.Array:
+        return pa.array(first.inputs(texts).tolist(), pa.list_(pa.float64()))
+
+    chosen = labels.where("half = 1").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(FITTED_ROWS)
+    rows = texts.join(chosen, "doc_id").select("doc_id", "bad", inputs("text").alias("x")).toArrow().sort_by("doc_id")
+    bad = rows.column("bad").to_numpy().astype(float)
+    fitted = classifier(in_all)
+    fitted.fit(np.array(rows.column("x").to_pylist()), bad)
+    return fitted
 
 
 def _log_odds(share: Column) -> Column:
@@ -143,9 +186,10 @@ def judged(
 
     The log odds of the text are moved by `trust` times what its path's posterior differs from
     the corpus; rows of at least `least` are kept. Without labels of both kinds all rows score 1.
-    A null site or path is one of its own. A null or empty text is judged like any other.
+    A null site or path is one of its own. A null or empty text is judged like any other. Columns
+    of documents named like the two new ones give way to them. An empty table returns no rows.
     """
-    columns = documents.columns if columns is None else columns
+    columns = [c for c in (documents.columns if columns is None else columns) if c not in ("quality_score", "keep")]
     classifier = fit_classifier(documents, labels)
     if classifier is None:
         return documents.select(*columns, F.lit(1.0).alias("quality_score"), F.lit(True).alias("keep"))
