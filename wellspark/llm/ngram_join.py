@@ -2,13 +2,14 @@
 
 The hash order of all n-grams is cut into fragments. Every text sends each fragment only the
 piece of its n-gram set that falls there, so no n-gram is shuffled twice and fragments are
-even whatever the texts are. A fragment sees all texts that hold its n-grams, so it can count
-alone how much of every text is shared with any other; the counts are summed per text. A text
-that shares less than the threshold's part of itself has no partner and leaves the join here,
-which is most texts of a corpus. For the rest, the overlaps of candidate pairs are counted.
+even whatever the texts are. A fragment sees all texts that hold its n-grams, so it knows alone
+how much of every text is shared with any other; these counts are summed per text. A text that
+shares less than the threshold's part of itself has no partner and leaves the join here, which
+is most texts of a corpus. For candidate pairs of the rest, every fragment counts its part of the
+overlap, and the parts are summed per pair.
 
 Texts with equal n-gram sets are one set from the start, so copies never form pairs. Large
-groups of near copies first link to one leader each; after that only sets that are still in
+groups of near copies link to leaders first, turn by turn; after that only sets that are still in
 different components are compared, so a group does not produce all its pairs, and still every
 link between two components is found.
 """
@@ -16,10 +17,11 @@ link between two components is found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.components import connected_components
@@ -35,8 +37,13 @@ from wellspark.llm.words import (
 
 #: Bytes of an n-gram's hash that are kept.
 GRAM_BYTES = 7
-#: Times that sets are compared with a leader before the remaining pairs are.
-LEADER_TURNS = 3
+#: N-grams of all texts that one fragment takes: 40 MB.
+FRAGMENT_GRAMS = 5_000_000
+#: Fragments in which the overlaps of candidate pairs are counted.
+OVERLAP_FRAGMENTS = 4
+#: Times that sets are compared with a leader before the remaining pairs are, unless few pairs remain:
+#: so many for each candidate n-gram.
+LEADER_TURNS, FEW_PAIRS = 4, 8
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -92,8 +99,8 @@ def _fragments(documents: DataFrame, words: int, fragments: int) -> DataFrame:
     return documents.select("text").mapInArrow(cut, "fragment long, sets binary, counts binary, grams binary")
 
 
-def _shared(fragment: pa.Table) -> pa.Table:
-    """For each set of a fragment, the n-grams that another set has too, rarest first.
+def _shared(fragment: pa.Table, buckets: int) -> pa.Table:
+    """For each set of a fragment, the n-grams that another set has too, packed by buckets of sets.
 
     A gram is returned as its frequency class in the top bits and its hash below, so that
     the natural order of the numbers is the global order by rising frequency.
@@ -114,107 +121,151 @@ def _shared(fragment: pa.Table) -> pa.Table:
     found = np.repeat(np.diff(edge), np.diff(edge))
     shared = found > 1
     rank = np.minimum(127, 5 * np.log2(found[shared])).astype(np.int64) << 56 | grams[shared]
+    sets = sets[first]  # by number now
     owner = owner[shared]
-    order = np.lexsort((rank, owner))
-    own, start = np.unique(owner[order], return_index=True)
-    offsets = pa.array(np.append(start, len(order)).astype(np.int32))
-    return pa.table(
-        {"set_id": sets[first[own], 0], "n": sets[first[own], 1], "grams": pa.ListArray.from_arrays(offsets, pa.array(rank[order]))}
-    )
+    bucket = sets[:, 0] % buckets
+    order = np.lexsort((owner, bucket[owner]))
+    rank, owner = rank[order], owner[order]
+    cuts = np.searchsorted(bucket[owner], np.arange(buckets + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)):
+        own, n = np.unique(owner[cuts[k] : cuts[k + 1]], return_counts=True)
+        rows.append((int(k), sets[own].tobytes(), n.astype(np.uint32).tobytes(), rank[cuts[k] : cuts[k + 1]].tobytes()))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, _PACKED.types)], schema=_PACKED)
+
+
+_PACKED = pa.schema([("bucket", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("grams", pa.binary())])
+
+
+def _able(bucket: pa.Table, percent: int) -> pa.Table:
+    """The sets of a bucket that share enough n-grams over all fragments to have a partner."""
+    sets = joined_bytes(bucket, "sets").view(np.int64).reshape(-1, 2)
+    counts, grams = joined_bytes(bucket, "counts").view(np.uint32), joined_bytes(bucket, "grams").view(np.int64)
+    _, first, number = np.unique(sets[:, 0], return_index=True, return_inverse=True)
+    sets, total = sets[first], np.bincount(number, counts, len(first)).astype(np.int64)
+    able = 100 * total >= percent * sets[:, 1]
+    owner = np.repeat(number, counts)
+    grams, owner = grams[able[owner]], owner[able[owner]]
+    grams = grams[np.lexsort((grams, owner))]
+    offsets = pa.array(np.append(0, np.cumsum(total[able])).astype(np.int32))
+    return pa.table({"set_id": sets[able, 0], "n": sets[able, 1], "grams": pa.ListArray.from_arrays(offsets, pa.array(grams))})
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlap reaches `percent` of their union."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-    both = F.size(F.array_intersect("grams_a", "grams_b"))
+    """The pairs (a, b) of sets with n_a and n_b n-grams whose overlap reaches `percent` of their union.
+
+    Every fragment counts its part of a pair's overlap by itself.
+    """
+    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    # Few sets are leaders: only theirs have to travel.
+    leaders = sets.join(pairs.select(F.col("b").alias("set_id")).distinct(), "set_id", "left_semi")
+
+    def pieces(of: DataFrame, name: str) -> DataFrame:
+        parts = F.transform(
+            F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)), lambda k: F.filter("grams", lambda gram: gram % OVERLAP_FRAGMENTS == k)
+        )
+        return of.select(F.col("set_id").alias(name), F.posexplode(parts).alias("fragment", f"grams_{name}"))
+
+    parts = pairs.join(pieces(sets, "a"), "a").join(pieces(leaders, "b"), ["b", "fragment"]).select(
+        "a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("part")
+    )
+    both = F.col("both")
     return (
-        pairs.join(left, "a").join(right, "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both))
-        .select("a", "b")
+        parts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("both"))
+        .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
     )
 
 
-def near_duplicate_sets(
-    documents: DataFrame, percent: int = 75, words: int = SHINGLE_WORDS, fragments: int | None = None
-) -> DataFrame:
-    """set_id, component: the sets that link to another one, directly or through others."""
-    spark = documents.sparkSession
-    fragments = fragments or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = _fragments(documents, words, fragments).groupBy("fragment").applyInArrow(
-        _shared, "set_id long, n long, grams array<long>"
-    )
-    least = F.ceil(F.col("n") * percent / 100).cast("int")
+def near_duplicate_sets(documents: DataFrame, grams: int, percent: int = 75, words: int = SHINGLE_WORDS) -> DataFrame:
+    """set_id, component: the sets that link to another one, directly or through others.
+
+    `grams`, the number of n-grams in all texts, says how many fragments there are.
+    """
+    fragments = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-grams // FRAGMENT_GRAMS))
+    packed = ", ".join(f"{f.name} {'long' if f.name == 'bucket' else 'binary'}" for f in _PACKED)
     sets = stored(
-        pieces.groupBy("set_id").agg(F.first("n").alias("n"), F.flatten(F.collect_list("grams")).alias("grams"))
-        .where(F.size("grams") >= least)
-        .withColumn("grams", F.array_sort("grams")),
+        _fragments(documents, words, fragments)
+        .groupBy("fragment").applyInArrow(lambda fragment: _shared(fragment, fragments), packed)
+        .groupBy("bucket").applyInArrow(lambda bucket: _able(bucket, percent), "set_id long, n long, grams array<long>"),
         "sets",
     )
     # Two sets that link share one of the rarest grams that each can miss, plus one.
+    least = F.ceil(F.col("n") * percent / 100).cast("int")
     prefix = stored(
         sets.select("set_id", "n", F.explode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("gram")), "prefix"
     )
-
-    # Large groups first: every set is compared with a leader, the set that it shares most rare
-    # grams with among each gram's first one. Who failed the first leader tries another.
-    links, joined = None, None
-    labelled = prefix.withColumn("component", F.col("set_id"))
-    for turn in range(LEADER_TURNS):
-        leaders = labelled.groupBy("gram").agg(
-            F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", F.lit(turn))).alias("leader"),
-            (F.min("component") < F.max("component")).alias("open"),
-        ).where("open")
-        chosen = (
-            labelled.join(leaders, "gram").where("component <> leader.component")
-            .groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
-            .groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    labelled, links = prefix.withColumn("component", F.col("set_id")), []
+    for turn in range(LEADER_TURNS + 1):
+        # In every gram's group one component is the largest; each missing pair has a set outside of it.
+        main = labelled.groupBy("gram", "component").count().groupBy("gram").agg(
+            F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.max("count").alias("most")
+        ).where("most < size")
+        pairs, grams = main.agg(F.sum((F.col("size") - F.col("most")) * F.col("size")), F.sum("size")).first()
+        if turn == LEADER_TURNS or not pairs or pairs <= FEW_PAIRS * grams:
+            break
+        # Every set is compared with a leader, the set that it shares most rare grams with among
+        # each gram's first one. Who failed one leader tries another.
+        leaders = labelled.join(main.select("gram"), "gram").groupBy("gram").agg(
+            F.min_by(F.struct("set_id", "component", "n"), F.xxhash64("set_id", F.lit(turn))).alias("leader")
         )
-        found = _linked(chosen.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets, percent)
-        links = stored(found if links is None else links.union(found), "links")
-        joined = connected_components(links)
-        labelled = stored(
-            prefix.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")),
-            "prefix",
+        tried = labelled.join(leaders, "gram").where("component <> leader.component").select(
+            F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("leader.set_id").alias("b"), F.col("leader.n").alias("n_b")
         )
+        chosen = tried.groupBy("a", "n_a", "b", "n_b").count().groupBy("a", "n_a").agg(
+            F.max_by(F.struct("b", "n_b"), F.struct("count", "b")).alias("leader")
+        )
+        links.append(stored(_linked(chosen.select("a", "n_a", "leader.*"), sets, percent), "links"))
+        labelled = _labelled(prefix, _components(links))
 
-    # What is left: sets that share a rare gram and are not in one component yet. In every such
-    # gram's group one component is the largest; each missing pair has a set outside of it.
-    main = (
-        labelled.groupBy("gram", "component").count()
-        .groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1").select("gram", "main")
-    )
-    open_groups = labelled.join(main, "gram")
+    # What is left: sets that share enough rare grams and are not in one component yet.
+    open_groups = labelled.join(main.select("gram", "main"), "gram")
     outside = open_groups.where("component <> main").select(
-        "gram", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a")
+        "gram", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("component_x")
     )
-    pairs = (
-        outside.join(open_groups.withColumnRenamed("set_id", "b"), "gram")
-        .where("component <> component_a")
-        .where(100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = (
+        outside.join(open_groups, "gram")
+        .where("component <> component_x and (component = main or x < set_id)")  # every pair once for a gram
+        .select(*(F.when(F.col("x") < F.col("set_id"), F.col(p)).otherwise(F.col(q)).alias(name)
+                  for name, p, q in (("a", "x", "set_id"), ("n_a", "n_x", "n"), ("b", "set_id", "x"), ("n_b", "n", "n_x"))))
+        .groupBy("a", "n_a", "b", "n_b").count().where(F.col("count") >= _rare_in_common(percent)).drop("count")
     )
-    more = stored(_linked(pairs, sets, percent), "links")
-    components = joined if more.isEmpty() else connected_components(links.union(more))
-    return components.withColumnRenamed("node", "set_id")
+    links.append(stored(_linked(rest, sets, percent), "links"))
+    return _components(links).withColumnRenamed("node", "set_id")
+
+
+def _rare_in_common(percent: int) -> Column:
+    """How many grams the prefixes of two linked sets share at least.
+
+    Linked sets have `both` grams in common. Of the one whose prefix ends first, the rest holds
+    one less than the part that any partner needs; so all others in common lie in both prefixes.
+    """
+    both = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    return both - F.ceil(percent * F.greatest("n_a", "n_b") / 100) + 1
+
+
+def _components(links: list[DataFrame]) -> DataFrame:
+    return connected_components(reduce(DataFrame.union, links))
+
+
+def _labelled(prefix: DataFrame, components: DataFrame) -> DataFrame:
+    """The rare grams of every set with its component, which is the set itself without a link."""
+    found = prefix.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return stored(found.withColumn("component", F.coalesce("component", "set_id")), "prefix")
 
 
-def near_duplicates(
-    documents: DataFrame, percent: int = 75, words: int = SHINGLE_WORDS, fragments: int | None = None
-) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 75, words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of documents (doc_id, text).
 
     Two texts link if their sets of distinct `words`-word runs overlap in at least `percent`
     of their union; component_id is the smallest doc_id reachable by links. A text with fewer
     words is one run. A null or blank text has no run, links with nothing and keeps its own id;
     so does a lone text. Repeated rows each return a row. Rows without a doc_id take part and
-    get the smallest id of their component, or null. Other columns are ignored.
+    get the smallest id of their component, or null. An empty table returns no rows. Other
+    columns are ignored.
     """
     members = stored(set_sizes(documents, words), "members")
-    components = near_duplicate_sets(documents, percent, words, fragments)
+    grams = members.agg(F.sum("n_shingles")).first()[0] or 0
+    components = near_duplicate_sets(documents, grams, percent, words)
     members = members.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return members.join(smallest, "component", "left").select(
