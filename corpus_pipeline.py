@@ -22,10 +22,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by their place in docs, so repeated ids and rows without an id lose their
+    copies, too; a null id comes last. Texts without words are no copies of each other.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    groups = ngram_join.near_duplicates(numbered.select(order.alias("doc_id"), "text"))
+    others = groups.where("doc_id <> component_id").select("doc_id._row")
+    return numbered.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
