@@ -11,13 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wellspark.llm.storage import stored
 
 #: Every column is cut into 2**COORDINATE_BITS ranges.
 COORDINATE_BITS = 4
-#: Rows that the ranges of the columns are fitted on. All rows are placed.
-FITTED_ROWS = 20_000
 
 
 def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
@@ -45,17 +44,23 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
+def _ordered(df: DataFrame, dimension: Column) -> Column:
+    """A dimension as a number with the same order; texts by their first seven bytes."""
+    if not isinstance(df.select(dimension).schema[0].dataType, StringType):
+        return dimension.cast("double")
+    start = F.hex(F.substring(F.encode(dimension, "UTF-8"), 1, 7))
+    return F.conv(F.rpad(start, 14, F.lit("0")), 16, 10).cast("double")
+
+
 def _coordinates(df: DataFrame, dimensions: list[Column], bits: int) -> list[Column]:
-    """Each dimension as the number of its range; the ranges hold about equally many rows."""
-    named = df.select(*(d.alias(f"d{k}") for k, d in enumerate(dimensions)))
-    fitted = named.orderBy(F.xxhash64(*named.columns, F.monotonically_increasing_id())).limit(FITTED_ROWS).toPandas()
-    columns = []
-    for k, dimension in enumerate(dimensions):
-        values = fitted[f"d{k}"].dropna().sort_values(ignore_index=True)
-        places = np.arange(1, 1 << bits) * len(values) >> bits
-        bounds = sorted(set(values[places].tolist())) if len(values) else []
-        columns.append(sum((F.when(dimension >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0)))
-    return columns
+    """Each dimension as the number of its range; the ranges hold about equally many of all rows."""
+    keys = [_ordered(df, dimension) for dimension in dimensions]
+    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
+    bounds = df.agg(*(F.percentile_approx(key, shares) for key in keys)).first()
+    return [
+        sum((F.when(key >= F.lit(bound), 1).otherwise(0) for bound in sorted(set(found or []))), F.lit(0))
+        for key, found in zip(keys, bounds, strict=True)
+    ]
 
 
 def shard_rows(

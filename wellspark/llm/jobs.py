@@ -96,7 +96,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document against those of an edited copy and of the next document.
 
     The edited copy ends with the beginning of the next document: its last quarter is replaced.
-    n_near counts the distinct fingerprints within 3 bits, for documents with an id divisible by 50.
+    For documents with an id divisible by 50, `near` lists every fingerprint within 3 bits, with its
+    smallest doc_id and its number of documents.
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(documents, "doc_id", F.xxhash64("text"), "text", "after")
@@ -119,7 +120,10 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "fingerprints",
     )
     queries = found.where("doc_id % 50 = 0")
-    near = simhash.near_fingerprints(queries, found).groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n_near"))
+    holders = found.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("documents"))
+    near = simhash.near_fingerprints(queries, found).join(holders, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(
+        F.array_sort(F.collect_list(F.struct("doc_id", "documents", F.lpad(F.hex("fingerprint"), 16, "0").alias("fingerprint")))).alias("near")
+    )
     result = with_next(found, "doc_id", F.col("tie"), "fingerprint", "after").join(near, "fingerprint", "left")
     text = lambda name: F.lpad(F.hex(name), 16, "0")
     return result.select(
@@ -127,7 +131,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         text("edited_fingerprint").alias("edited_fingerprint"),
         simhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         simhash.likeness(F.col("fingerprint"), F.col("after")).alias("near_next"),
-        F.when(F.col("doc_id") % 50 == 0, F.col("n_near")).alias("n_near"),
+        F.when(F.col("doc_id") % 50 == 0, F.col("near")).alias("near"),
     )
 
 
