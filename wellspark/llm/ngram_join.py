@@ -41,9 +41,8 @@ GRAM_BYTES = 7
 FRAGMENT_GRAMS = 5_000_000
 #: Fragments in which the overlaps of candidate pairs are counted.
 OVERLAP_FRAGMENTS = 4
-#: Times that sets are compared with a leader before the remaining pairs are, unless few pairs remain:
-#: so many for each candidate n-gram.
-LEADER_TURNS, FEW_PAIRS = 4, 8
+#: Times that sets are compared with a leader before the remaining pairs are.
+LEADER_TURNS = 3
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -194,18 +193,11 @@ def near_duplicate_sets(documents: DataFrame, grams: int, percent: int = 75, wor
     prefix = stored(
         sets.select("set_id", "n", F.explode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("gram")), "prefix"
     )
-    labelled, links = prefix.withColumn("component", F.col("set_id")), []
-    for turn in range(LEADER_TURNS + 1):
-        # In every gram's group one component is the largest; each missing pair has a set outside of it.
-        main = labelled.groupBy("gram", "component").count().groupBy("gram").agg(
-            F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.max("count").alias("most")
-        ).where("most < size")
-        pairs, grams = main.agg(F.sum((F.col("size") - F.col("most")) * F.col("size")), F.sum("size")).first()
-        if turn == LEADER_TURNS or not pairs or pairs <= FEW_PAIRS * grams:
-            break
+    labelled, links = _open(prefix.withColumn("component", F.col("set_id"))), []
+    for turn in range(LEADER_TURNS):
         # Every set is compared with a leader, the set that it shares most rare grams with among
         # each gram's first one. Who failed one leader tries another.
-        leaders = labelled.join(main.select("gram"), "gram").groupBy("gram").agg(
+        leaders = labelled.groupBy("gram").agg(
             F.min_by(F.struct("set_id", "component", "n"), F.xxhash64("set_id", F.lit(turn))).alias("leader")
         )
         tried = labelled.join(leaders, "gram").where("component <> leader.component").select(
@@ -215,15 +207,15 @@ def near_duplicate_sets(documents: DataFrame, grams: int, percent: int = 75, wor
             F.max_by(F.struct("b", "n_b"), F.struct("count", "b")).alias("leader")
         )
         links.append(stored(_linked(chosen.select("a", "n_a", "leader.*"), sets, percent), "links"))
-        labelled = _labelled(prefix, _components(links))
+        found = _components(links).select(F.col("node").alias("set_id"), F.col("component").alias("now"))
+        labelled = _open(labelled.join(found, "set_id", "left").withColumn("component", F.coalesce("now", "component")).drop("now"))
 
     # What is left: sets that share enough rare grams and are not in one component yet.
-    open_groups = labelled.join(main.select("gram", "main"), "gram")
-    outside = open_groups.where("component <> main").select(
+    outside = labelled.where("component <> main").select(
         "gram", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("component_x")
     )
     rest = (
-        outside.join(open_groups, "gram")
+        outside.join(labelled, "gram")
         .where("component <> component_x and (component = main or x < set_id)")  # every pair once for a gram
         .select(*(F.when(F.col("x") < F.col("set_id"), F.col(p)).otherwise(F.col(q)).alias(name)
                   for name, p, q in (("a", "x", "set_id"), ("n_a", "n_x", "n"), ("b", "set_id", "x"), ("n_b", "n", "n_x"))))
@@ -247,10 +239,17 @@ def _components(links: list[DataFrame]) -> DataFrame:
     return connected_components(reduce(DataFrame.union, links))
 
 
-def _labelled(prefix: DataFrame, components: DataFrame) -> DataFrame:
-    """The rare grams of every set with its component, which is the set itself without a link."""
-    found = prefix.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return stored(found.withColumn("component", F.coalesce("component", "set_id")), "prefix")
+def _open(labelled: DataFrame) -> DataFrame:
+    """The rare grams whose sets are in several components yet, each with the largest as `main`.
+
+    Components only grow, so the other grams have nothing left to tell. Every missing pair has a
+    set outside of its gram's main component.
+    """
+    labelled = labelled.drop("main")
+    main = labelled.groupBy("gram", "component").count().groupBy("gram").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
+    )
+    return stored(labelled.join(main.where("parts > 1").drop("parts"), "gram"), "open")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75, words: int = SHINGLE_WORDS) -> DataFrame:
