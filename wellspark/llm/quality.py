@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from wellspark.llm.storage import stored
 from wellspark.llm.words import text_bytes, texts_in_groups, word_hashes
 
-#: Labelled documents that weigh form against words at most. Words are counted in all labelled
-#: documents, and every document is judged.
-FITTED_ROWS = 10_000
+#: Labelled documents whose words are counted at most, and those that weigh form against words.
+#: Every document is judged.
+COUNTED_ROWS, FITTED_ROWS = 50_000, 10_000
 #: A word counts if its log odds, less so many standard errors, still reach this much.
 DOUBT, TELLING = 2.0, 1.5
 #: Distinct words of a text that counts as short.
@@ -148,8 +148,10 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> TextClassifier |
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.max(((F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int")).alias("bad")
     ).withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
+    labels = labels.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(COUNTED_ROWS)
     texts = documents.select("doc_id", "text")
-    told = _telling_words(texts.join(labels, "doc_id").select("text", "bad", "half"))
+    # So few labels go to the texts, which then need not be shuffled.
+    told = _telling_words(texts.join(F.broadcast(labels), "doc_id").select("text", "bad", "half"))
     if told is None:
         return None
     words, in_half, in_all = told
@@ -164,7 +166,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> TextClassifier |
         return pa.array(first.inputs(texts).tolist(), pa.list_(pa.float64()))
 
     chosen = labels.where("half = 1").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(FITTED_ROWS)
-    rows = texts.join(chosen, "doc_id").select("doc_id", "bad", inputs("text").alias("x")).toArrow().sort_by("doc_id")
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "bad", inputs("text").alias("x")).toArrow().sort_by("doc_id")
     bad = rows.column("bad").to_numpy().astype(float)
     fitted = classifier(in_all)
     fitted.fit(np.array(rows.column("x").to_pylist()), bad)
