@@ -1,4 +1,4 @@
-"""Language-model scores: a causal self-attention model beside corpus-wide word counts.
+"""Language-model scores: a causal self-attention model over subwords, with corpus-wide word counts.
 
 The model is one attention head over subword ids, trained in numpy on all training texts: in every
 round, tasks go on from the same weights with a part of their windows, and the executors average
@@ -6,11 +6,14 @@ what they learned; the rounds together cover all windows. It predicts the class
 others, within which a subword has its own frequency. Long texts are cut into overlapping
 windows, and every subword is scored once, in the window that shows it most context.
 
-A word's probability is its frequency in the corpus, raised or lowered by how much likelier the
-model finds the class of its first subword here than anywhere; a small part is left to the model's
-spelling of the word. Word counts come from all training texts: texts are put in bundles, the
-distinct words of every bundle are cut into fragments by hash, and each fragment counts its words
-and tells every bundle the counts of those that it has.
+The model gives every next word a probability in two ways. A word of the training texts has its
+class's probability here, divided among the words of that class by their counts. Any word at all,
+known or not, can be spelled subword by subword up to where the next word starts. Both ways are
+probability distributions, mixed by how often new words turn up, so the probabilities of all
+texts add up to 1 at most.
+
+Texts are encoded once, in bundles. The distinct words of every bundle are cut into fragments by
+hash; each fragment counts its words and tells every bundle the counts of those that it has.
 """
 
 from __future__ import annotations
@@ -20,27 +23,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from wellspark.llm.byte_bpe import SPLIT_PATTERN
 from wellspark.llm.storage import stored
 from wellspark.llm.sums import summed
-from wellspark.llm.words import joined_bytes, text_bytes, texts_in_groups, word_hashes
+from wellspark.llm.words import joined_bytes, mix64, text_bytes, texts_in_groups, word_hashes
 
 #: Rounds of training, and windows that a step learns from at a time.
-ROUNDS, STEP_WINDOWS = 4, 256
+ROUNDS, STEP_WINDOWS = 4, 512
 #: Bytes of text in a bundle, about.
 BUNDLE = 4 << 20
-#: The share of a word's probability that comes from its frequency; the rest is spelled.
-FREQUENCY_SHARE = 0.95
-WINDOW, STRIDE, WIDTH, CLASSES, OWN = 32, 24, 16, 32, 20
-#: What every text ends with, counted as a word.
-END = np.uint64(0x5E5E5E5E5E5E5E5E)
+WINDOW, STRIDE, WIDTH, CLASSES, OWN = 32, 24, 16, 128, 100
+#: Common subwords whose company tells the classes of the others.
+COMPANY = 64
 
 
 def in_training(doc_id: Column) -> Column:
@@ -48,99 +47,121 @@ def in_training(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 != 2, F.lit(True))
 
 
-def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of every text with END after its last, and the texts' offsets."""
-    words, offsets = word_hashes(*text_bytes(texts))
-    return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
+class Subwords:
+    """The subword ids of lower-cased words; every text ends with the id `end`, counted as a word."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end = len(ranks)
+        self.starts = word_starts(ranks)
 
-def bundled(documents: DataFrame) -> DataFrame:
-    """The rows with the number of their bundle, stored, so that the numbers stay."""
-    names = documents.columns
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        """The ids of all texts end to end."""
+        words, at = word_hashes(*text_bytes(texts))
+        _, first, number = np.unique(words, return_index=True, return_inverse=True)
+        spelled = b" ".join(text.encode() for text in texts.fill_null("").to_pylist()).translate(_LOWER).split()
+        ids, length = self._of_words([spelled[k] for k in first.tolist()])
+        # The end is one more word after the last of every text.
+        ids, length = np.append(ids, self.end), np.append(length, 1)
+        number = np.insert(number, at[1:], len(length) - 1)
+        start, size = (np.cumsum(length) - length)[number], length[number]
+        return ids[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+    def _of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ids = self.encoding.encode_to_numpy((b" " + b" ".join(words)).decode(), disallowed_special=()).astype(np.int64)
+        first = np.flatnonzero(self.starts[ids])
+        if len(first) == len(words):
+            return ids, np.diff(first, append=len(ids))
+        # Unusual white space at the edge of a word has drawn in the space between two words.
+        each = [self.encoding.encode_ordinary(" " + word.decode()) for word in words]
+        return np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        bundle, size = first, 0
+
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+
+
+def word_starts(ranks: dict[bytes, int]) -> np.ndarray:
+    """For every subword, and the end after them, whether words start with it."""
+    starts = np.zeros(len(ranks) + 1, bool)
+    starts[[rank for token, rank in ranks.items() if token.startswith(b" ")] + [len(ranks)]] = True
+    return starts
+
+
+def _words(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start in ids, and the words' hashes."""
+    first = np.flatnonzero(starts[ids])
+    place = np.arange(len(ids)) - np.repeat(first, np.diff(first, append=len(ids)))
+    return first, mix64(np.add.reduceat(mix64(ids.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), first))
+
+
+def encoded(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Bundles of documents (doc_id, text, training): their doc_ids, training flags and subword ids."""
+    width = "<u2" if len(ranks) < 1 << 16 else "<u4"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, bundle = Subwords(ranks), TaskContext.get().partitionId() << 32
         for batch in texts_in_groups(batches, BUNDLE):
-            if size + batch.nbytes > BUNDLE and size:
-                bundle, size = bundle + 1, 0
-            size += batch.nbytes
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, bundle))], [*names, "bundle"])
+            if batch.num_rows:
+                whole = pa.array([0, batch.num_rows], pa.int32())
+                ids = subwords.of_texts(batch.column("text")).astype(width).tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bundle]), *(pa.ListArray.from_arrays(whole, pa.concat_arrays([batch.column(c)])) for c in ("doc_id", "training")), pa.array([ids], pa.binary())],
+                    ["bundle", "doc_ids", "training", "ids"],
+                )
+                bundle += 1
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text", "training").mapInArrow(encode, f"bundle long, doc_ids array<{kind}>, training array<boolean>, ids binary")
 
-    schema = StructType([*documents.schema.fields, StructField("bundle", LongType())])
-    return stored(documents.mapInArrow(number, schema), "bundles")
 
+def _bundles(batches: Iterator[pa.RecordBatch], vocabulary: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of every bundle its ids, the texts' offsets in them, and whether the texts are in training."""
+    for batch in batches:
+        for packed, training in zip(batch.column("ids"), batch.column("training"), strict=True):
+            ids = np.frombuffer(packed.as_buffer(), "<u2" if vocabulary <= 1 << 16 else "<u4").astype(np.int64)
+            yield ids, np.append(0, np.flatnonzero(ids == vocabulary - 1) + 1), training.values.to_numpy(zero_copy_only=False)
 
-def word_counts(documents: DataFrame, fragments: int | None = None) -> DataFrame:
-    """How often the words of each bundle occur in training, from documents (text, training, bundle).
 
-    words and counts are 64-bit numbers end to end. The rows without a bundle have the number of
-    distinct and of all words of a fragment in training.
+def word_counts(bundles: DataFrame, starts: np.ndarray, fragments: int | None = None) -> DataFrame:
+    """How often the words of each bundle occur in training.
+
+    counts are 64-bit numbers end to end, for the bundle's distinct words of a fragment by rising
+    hash; fragments are in hash order too. The rows without a bundle have the number of distinct
+    and of all words of a fragment in training.
     """
-    fragments = fragments or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = fragments or int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bundles = batch.column("bundle").to_numpy()
-            edges = np.flatnonzero(np.diff(bundles, prepend=-1, append=-1))
-            for a, b in zip(edges, edges[1:], strict=False):
-                words, offsets = _with_ends(batch.column("text").slice(a, b - a))
-                training = batch.column("training").slice(a, b - a).to_numpy(zero_copy_only=False)
+            for k, (ids, at, training) in enumerate(_bundles([batch], len(starts))):
+                first, words = _words(ids, starts)
                 own, number = np.unique(words, return_inverse=True)
-                times = np.bincount(number, np.repeat(training, np.diff(offsets)), len(own)).astype("<i8")
+                times = np.bincount(number, np.repeat(training, np.diff(np.searchsorted(first, at))), len(own)).astype("<u4")
                 fragment = (own >> np.uint64(40)).astype(np.int64) * fragments >> 24
-                at = np.searchsorted(fragment, np.arange(fragments + 1))
-                has = np.flatnonzero(np.diff(at))
-                piece = lambda array: pa.array([array[at[f] : at[f + 1]].tobytes() for f in has], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(has), pa.array(np.full(len(has), bundles[a])), piece(own), piece(times)], ["fragment", "bundle", "words", "times"])
+                cuts = np.searchsorted(fragment, np.arange(fragments + 1))
+                has = np.flatnonzero(np.diff(cuts))
+                piece = lambda array: pa.array([array[cuts[f] : cuts[f + 1]].tobytes() for f in has], pa.binary())
+                bundle = np.full(len(has), batch.column("bundle")[k].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(has), pa.array(bundle), piece(own), piece(times)], ["fragment", "bundle", "words", "times"])
 
     def count(fragment: pa.Table) -> pa.Table:
         words, number = np.unique(joined_bytes(fragment, "words").view(np.uint64), return_inverse=True)
-        seen = np.bincount(number, joined_bytes(fragment, "times").view("<i8"), len(words)).astype("<i8")
+        seen = np.bincount(number, joined_bytes(fragment, "times").view("<u4"), len(words)).astype("<i8")
         lengths = [len(w) // 8 for w in fragment.column("words").to_pylist()]
         counts = [part.tobytes() for part in np.split(seen[number], np.cumsum(lengths)[:-1])]
         none = [0] * len(counts)
         return pa.table({
             "bundle": pa.array([*fragment.column("bundle").to_pylist(), None], pa.int64()),
-            "words": pa.array([*fragment.column("words").to_pylist(), None], pa.binary()),
+            "fragment": pa.array([*fragment.column("fragment").to_pylist(), None], pa.int64()),
             "counts": pa.array([*counts, None], pa.binary()),
             "n_distinct": pa.array([*none, np.count_nonzero(seen)], pa.int64()),
             "n_words": pa.array([*none, seen.sum()], pa.int64()),
         })
 
-    pieces = documents.select("text", "training", "bundle").mapInArrow(cut, "fragment long, bundle long, words binary, times binary")
-    return pieces.groupBy("fragment").applyInArrow(count, "bundle long, words binary, counts binary, n_distinct long, n_words long")
-
-
-class Subwords:
-    """The subword ids of words, remembered by the words' hashes."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.end = len(ranks)
-
-    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All subword ids, the offsets of words in them, the words' hashes, the texts' offsets in words."""
-        raw, offsets = text_bytes(texts)
-        words, at = _with_ends(texts)
-        distinct, first, number = np.unique(words, return_index=True, return_inverse=True)
-        spelled = b" ".join(text.encode() for text in texts.fill_null("").to_pylist()).translate(_LOWER).split()
-        # Positions in `spelled` leave out the ends.
-        is_end = words == END
-        place = first - np.cumsum(is_end)[first]
-        ids = [
-            [self.end] if end else self.encoding.encode_ordinary(" " + spelled[p].decode())
-            for p, end in zip(place.tolist(), is_end[first].tolist(), strict=True)
-        ]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for i in ids for x in i), np.int32, int(length.sum()))
-        start = np.cumsum(length) - length
-        word_at = np.concatenate([[0], np.cumsum(length[number])])
-        index = np.repeat(start[number] - word_at[:-1], length[number]) + np.arange(word_at[-1])
-        return flat[index], word_at, words, at
-
-
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+    pieces = bundles.select("bundle", "training", "ids").mapInArrow(cut, "fragment long, bundle long, words binary, times binary")
+    return pieces.groupBy("fragment").applyInArrow(count, "bundle long, fragment long, counts binary, n_distinct long, n_words long")
 
 
 def _total(arrays: Iterator[np.ndarray]) -> np.ndarray | None:
@@ -164,8 +185,9 @@ class AttentionModel:
         counts = over(lambda ids: _total(np.bincount(i, minlength=vocabulary) for i in ids)) + 0.05
         self.group = self._classes(over, counts, random)
         self.within = np.log(counts / np.bincount(self.group, counts, CLASSES)[self.group]).astype(np.float32)
-        first = np.bincount(self.group, counts * starts, CLASSES) + 0.05
-        self.usual = np.log(first / first.sum()).astype(np.float32)  # of the first subword's class
+        opening = np.bincount(self.group, counts * starts, CLASSES)
+        self.words = np.log(opening + 1e-9)  # the number of words that start in a class
+        self.opening = (opening / np.maximum(1e-9, np.bincount(self.group, counts, CLASSES))).astype(np.float32)
         shapes = {"token": (vocabulary, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
         self.p = {name: (random.standard_normal(shape) * 0.2).astype(np.float32) for name, shape in shapes.items()}
         share = np.bincount(self.group, counts, CLASSES)
@@ -174,20 +196,19 @@ class AttentionModel:
 
     @staticmethod
     def _classes(over: Callable, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The commonest subwords alone, the rest clustered by which common ones stand before them."""
+        """The commonest subwords alone, the rest clustered by the common ones beside them."""
         own = np.argsort(-counts, kind="stable")
-        frequent = np.full(len(counts), 256)
-        frequent[own[:256]] = np.arange(min(256, len(own)))
-
-        def pairs(texts: Iterator[np.ndarray]) -> np.ndarray | None:
-            found = None
-            for ids in texts:
-                found = np.zeros(len(counts) * 257, np.float32) if found is None else found
-                np.add.at(found, ids[1:].astype(np.int64) * 257 + frequent[ids[:-1]], np.float32(1))
-                np.add.at(found, ids[:-1].astype(np.int64) * 257 + frequent[ids[1:]], np.float32(1))
-            return found
-
-        beside = over(pairs).reshape(-1, 257)
+        frequent = np.full(len(counts), COMPANY)
+        frequent[own[:COMPANY]] = np.arange(min(COMPANY, len(own)))
+
+        def company(ids: np.ndarray) -> np.ndarray:
+            near, found = frequent[ids], 0
+            for one, other in ((ids[1:], near[:-1]), (ids[:-1], near[1:])):
+                common = other < COMPANY
+                found = found + np.bincount(one[common] * COMPANY + other[common], minlength=len(counts) * COMPANY)
+            return found.astype(np.float32)
+
+        beside = over(lambda texts: _total(map(company, texts))).reshape(-1, COMPANY)
         rest = own[OWN:]
         seen = rest[counts[rest] > 1]
         shape = np.sqrt(beside[seen] / np.maximum(1, beside[seen].sum(1, keepdims=True)))
@@ -200,21 +221,27 @@ class AttentionModel:
                     mean = (shape[nearest == c] * counts[seen[nearest == c], None]).sum(0)
                     centres[c] = mean / (np.linalg.norm(mean) + 1e-9)
             group[seen] = OWN + nearest
-        group[own[:OWN]] = np.arange(OWN)
+        group[own[:OWN]] = np.arange(min(OWN, len(own)))
         return group
 
     def _forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         p, n = self.p, ids.shape[1]
-        x = p["token"][ids] + p["place"][:n]
+        x = p["token"][ids]
+        x += p["place"][:n]
         q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
+        q *= WIDTH**-0.5
         look = q @ k.transpose(0, 2, 1)
-        look *= WIDTH**-0.5
         np.exp(np.clip(look, -40, 40, out=look), out=look)
         look *= np.tri(n, dtype=np.float32)  # a subword sees itself and those before it
-        look /= look.sum(2, keepdims=True)
-        hidden = x + look @ v
-        logits = hidden @ p["out"] + p["bias"]
-        return x, q, k, v, look, hidden, logits
+        look /= _sums(look)
+        hidden = look @ v
+        hidden += x
+        # The chances of the classes, which add up to 1.
+        chance = hidden @ p["out"]
+        chance += p["bias"]
+        np.exp(np.clip(chance, -60, 60, out=chance), out=chance)
+        chance /= _sums(chance)
+        return x, q, k, v, look, hidden, chance
 
     def _train(self, over: Callable, steps: int, seed: int) -> None:
         for turn in range(ROUNDS):
@@ -229,7 +256,7 @@ class AttentionModel:
                     start = np.minimum(np.arange(0, len(ids), WINDOW), len(stream) - WINDOW - 1)[turn::ROUNDS]
                     seen += len(start)
                     made = -(-len(start) // STEP_WINDOWS)
-                    for _ in range(-(-max(made, steps // ROUNDS) // made) if made else 0):
+                    for _ in range(max(1, steps // ROUNDS // made) if made else 0):
                         for chosen in np.array_split(random.permutation(start), made):
                             step += 1
                             own._step(stream[chosen[:, None] + np.arange(WINDOW + 1)], step, 0.02 * (1 - turn / ROUNDS), *state)
@@ -242,52 +269,81 @@ class AttentionModel:
 
     def _step(self, window: np.ndarray, step: int, rate: float, mean: dict[str, np.ndarray], square: dict[str, np.ndarray]) -> None:
         for name, slope in self._slopes(window[:, :-1], self.group[window[:, 1:]]).items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope * slope - square[name])
-            self.p[name] -= rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-6)
+            mean[name] *= 0.9
+            mean[name] += 0.1 * slope
+            square[name] *= 0.99
+            slope *= slope
+            slope *= 0.01
+            square[name] += slope
+            size = np.sqrt(square[name], out=slope)
+            size += 1e-6
+            np.divide(mean[name], size, out=size)
+            size *= rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            self.p[name] -= size
 
     def _slopes(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross entropy."""
         p = self.p
-        x, q, k, v, look, hidden, logits = self._forward(ids)
-        error = np.exp(logits - logits.max(2, keepdims=True))
-        error /= error.sum(2, keepdims=True)
-        np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], 2) - 1, 2)
-        error /= target.size
+        x, q, k, v, look, hidden, error = self._forward(ids)
+        error.reshape(-1)[np.arange(target.size) * CLASSES + target.ravel()] -= 1
+        error *= np.float32(1 / target.size)
         d_hidden = error @ p["out"].T
         d_look = d_hidden @ v.transpose(0, 2, 1)
-        d_look = look * (d_look - (d_look * look).sum(2, keepdims=True)) * WIDTH**-0.5
+        d_look *= look
+        d_look -= look * _sums(d_look)
         d_q, d_k, d_v = d_look @ k, d_look.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ d_hidden
-        d_x = d_hidden + d_q @ p["q"].T + d_k @ p["k"].T + d_v @ p["v"].T
+        d_q *= WIDTH**-0.5
+        d_x = d_q @ p["q"].T
+        d_x += d_k @ p["k"].T
+        d_x += d_v @ p["v"].T
+        d_x += d_hidden
         flat = lambda a: a.reshape(-1, a.shape[-1])
+        order = np.argsort(ids, axis=None, kind="stable")
+        edge = np.flatnonzero(np.diff(ids.ravel()[order], prepend=-1))
         token = np.zeros_like(p["token"])
-        np.add.at(token, ids.ravel(), flat(d_x))
+        token[ids.ravel()[order[edge]]] = np.add.reduceat(flat(d_x)[order], edge)
         return {
             "token": token, "place": d_x.sum(0), "q": flat(x).T @ flat(d_q), "k": flat(x).T @ flat(d_k),
             "v": flat(x).T @ flat(d_v), "out": flat(hidden).T @ flat(error), "bias": flat(error).sum(0),
         }
 
-    def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of every subword's class, given those before it in its text."""
-        found = np.zeros(len(ids), np.float32)
+    def score(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of every subword, given those before it in its text, the natural log probabilities of its class and of a word's start."""
+        found, opens = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
         length = np.diff(offsets)
         windows = np.maximum(1, -(-(length - WINDOW) // STRIDE) + 1)
         text = np.repeat(np.arange(len(length)), windows)
         turn = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
         start, last = offsets[text] + turn * STRIDE, offsets[text + 1]
+        before = np.append(self.end, ids[:-1])
+        before[offsets[:-1]] = self.end
+        target = self.group[ids]
         for k in range(0, len(start), 512):
             at = start[k : k + 512, None] + np.arange(WINDOW)
-            inside = at < last[k : k + 512, None]
-            at = np.minimum(at, len(ids) - 1)
-            before = np.where(at == offsets[text[k : k + 512], None], self.end, ids[at - 1])
-            logits = self._forward(before)[-1]
-            target = self.group[ids[at]]
-            chosen = np.take_along_axis(logits, target[..., None], 2)[..., 0]
-            value = chosen - np.log(np.exp(np.minimum(logits, 60)).sum(2))
             # Later windows only score what the one before did not reach.
-            new = inside & ((turn[k : k + 512, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
-            found[at[new]] = value[new]
-        return found
+            new = (at < last[k : k + 512, None]) & ((turn[k : k + 512, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
+            chance = self._forward(before[np.minimum(at, len(ids) - 1)])[-1]
+            place = np.flatnonzero(new)
+            at = at.ravel()[place]
+            found[at] = chance.reshape(-1)[place * CLASSES + target[at]]
+            opens[at] = (chance @ self.opening).ravel()[place]
+        return np.log(found), np.log(opens)
+
+    def words_score(self, ids: np.ndarray, offsets: np.ndarray, first: np.ndarray, counts: np.ndarray, new: float) -> np.ndarray:
+        """The natural log probability of every word; `first`: where words start in ids, counts: theirs
+        in training, new: the share of new words."""
+        classes, opens = (a.astype(np.float64) for a in self.score(ids, offsets))
+        group = self.group[ids[first]]
+        with np.errstate(divide="ignore"):
+            known = classes[first] + np.log(self.opening[group]) - opens[first] + np.log(counts) - self.words[group]
+        spelled = np.add.reduceat(classes + self.within[ids], first) - opens[first]
+        spelled[:-1] += np.where(ids[first[:-1]] == self.end, 0, opens[first[1:]])  # a word ends where the next starts
+        return np.logaddexp(known + np.log1p(-new), spelled + np.log(new))
+
+
+def _sums(a: np.ndarray) -> np.ndarray:
+    """The sums over the last axis, kept as an axis."""
+    return (a @ np.ones(a.shape[-1], a.dtype))[..., None]
 
 
 def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | None = None) -> DataFrame:
@@ -295,54 +351,41 @@ def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | Non
 
     held_out; n_tokens: words and one end; n_known: those seen in training; train_tokens: all
     words in training; base_score: log10 probability by word counts with one added to each; score:
-    the model's. A null or empty text is an end alone. Repeated rows each return a row.
+    the model's. A null or empty text is an end alone. Repeated rows each return a row. Without
+    any training text both scores are the base one.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (in_training(F.col("doc_id")) if training is None else training).alias("training"))
-    documents = bundled(documents)
-    counted = stored(word_counts(documents), "words")
+    kind, starts = documents.schema["doc_id"].dataType.simpleString(), word_starts(ranks)
+    bundles = stored(encoded(documents, ranks), "subwords")
+    counted = stored(word_counts(bundles, starts), "words")
     total = counted.where("bundle is null").agg(F.sum("n_words"), F.sum("n_distinct")).first()
     words, distinct = (total[0] or 0, total[1] or 0)
-    unknown = -float(np.log(words + distinct + 1))
-
-    subwords = lambda: Subwords(ranks)
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = subwords()
-        for batch in texts_in_groups(batches, BUNDLE):
-            ids = encoder.of_texts(batch.column("text"))[0].astype("<u4")
-            yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], ["ids"])
-
-    learned_from = stored(documents.where("training").select("text").mapInArrow(encoded, "ids binary"), "subwords")
 
     def over(part: Callable) -> np.ndarray | None:
-        return summed(learned_from, lambda batches: part(np.frombuffer(ids.as_buffer(), "<u4").astype(np.int64) for batch in batches for ids in batch.column("ids")))
+        def learned_from(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for ids, at, training in _bundles(batches, len(starts)):
+                if training.any():
+                    yield ids[np.repeat(training, np.diff(at))]
+
+        return summed(bundles.select("training", "ids"), lambda batches: part(learned_from(batches)))
 
-    starts = np.zeros(len(ranks) + 1, bool)
-    starts[[rank for token, rank in ranks.items() if token.startswith(b" ")] + [len(ranks)]] = True
     model = AttentionModel(over, starts) if words else None
 
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        known = joined_bytes(counts, "words").view(np.uint64)
-        order = np.argsort(known)
-        known, seen = known[order], joined_bytes(counts, "counts").view("<i8")[order]
-        ids, word_at, hashes, at = subwords().of_texts(texts.column("text").combine_chunks())
-        seen = seen[np.searchsorted(known, hashes)]
-        usual = np.log(seen + 1) + unknown
-        value = usual
-        if model:
-            classes = model.score(ids, word_at[at])
-            spelled = np.add.reduceat((classes + model.within[ids]).astype(np.float64), word_at[:-1])
-            first = word_at[:-1]
-            lift = classes[first] - model.usual[model.group[ids[first]]]
-            value = np.minimum(value + lift, classes[first])  # no word is likelier than its class
-            value = np.logaddexp(value + np.log(FREQUENCY_SHARE), spelled + np.log(1 - FREQUENCY_SHARE))
+    def score(bundle: pa.Table, told: pa.Table) -> pa.Table:
+        ids, at, training = next(_bundles(bundle.to_batches(), len(starts)))
+        first, hashes = _words(ids, starts)
+        counts = joined_bytes(told.sort_by("fragment"), "counts").view("<i8")
+        counts = counts[np.unique(hashes, return_inverse=True)[1]]
+        usual = np.log(counts + 1) - np.log(words + distinct + 1)
+        value = model.words_score(ids, at, first, counts, distinct / (words + distinct)) if model else usual
+        texts = np.searchsorted(first, at)
+        sums = lambda values: np.add.reduceat(values, texts[:-1])
         return pa.table({
-            "doc_id": texts.column("doc_id"), "held_out": pc.invert(texts.column("training")), "n_tokens": np.diff(at),
-            "n_known": np.add.reduceat((seen > 0).astype(np.int64), at[:-1]), "train_tokens": np.full(len(at) - 1, words, np.int64),
-            "base_score": np.add.reduceat(usual, at[:-1]) / np.log(10), "score": np.add.reduceat(value, at[:-1]) / np.log(10),
+            "doc_id": bundle.column("doc_ids").combine_chunks().flatten(), "held_out": ~training, "n_tokens": np.diff(texts),
+            "n_known": sums((counts > 0).astype(np.int64)), "train_tokens": np.full(len(training), words, np.int64),
+            "base_score": sums(usual) / np.log(10), "score": sums(value) / np.log(10),
         })
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    told = counted.where("bundle is not null").select("bundle", "words", "counts")
-    return documents.groupBy("bundle").cogroup(told.groupBy("bundle")).applyInArrow(score, schema)
+    told = counted.where("bundle is not null").select("bundle", "fragment", "counts")
+    return bundles.groupBy("bundle").cogroup(told.groupBy("bundle")).applyInArrow(score, schema)
