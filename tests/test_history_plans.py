@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import made_sources
 from wellspark.functions.holdings import rules_from_defaults
-from wellspark.plans import completions, forecast, identity, publications, wells
+from wellspark.operators.consolidate import dedup_well_month, enrich
+from wellspark.plans import completeness, completions, fields, forecast, identity, publications, wells
 from wellspark.plans.audit import dedup_conflicts
 from wellspark.plans.fact import plan_fact
 from wellspark.plans.incremental import ConflictStore, epoch_micros
@@ -226,3 +227,65 @@ def test_sources_are_reported_with_their_rows(spark, named_wells, tmp_path):
     publish_fact(plan_fact(named_wells, rules_from_defaults()), str(tmp_path))
     lines = spark.read.option("header", True).csv(f"{tmp_path}/sources").collect()
     assert [tuple(r)[1:4] for r in sorted(lines) if r[1]] == [("6", "5", "0"), ("5", "5", "1")]
+
+
+# --- completeness and fields -------------------------------------------------
+
+
+def test_triangle_and_nowcast_follow_the_loads(spark):
+    """One well is reported in time, the other four months late; both for every month of 2023 and 2024."""
+    rows, late = [], {1: 1, 2: 4}
+    for year, month in itertools.product((2023, 2024), range(1, 13)):
+        for well, delay in late.items():
+            end = year * 12 + month + delay - 1
+            loaded = dt.datetime(end // 12, end % 12 + 1, 20, tzinfo=UTC)
+            rows.append({"idpozo": well, "anio": year, "mes": month, "prod_pet": 100.0 * well, "prod_gas": 0.0, "cargado": loaded})
+    kept = plan_fact(made_sources(spark, prod_hist=rows), rules_from_defaults()).kept
+    until = epoch_micros(spark, "2025-01-01T00:00:00Z")
+    triangle = completeness.reporting_triangle(kept, rules_from_defaults(), until)
+    found = {(str(r.fecha), r.demora): r for r in triangle.collect()}
+    first = [found["2023-01-01", delay] for delay in range(1, 13)]
+    assert [r.pozos for r in first] == [1] * 3 + [2] * 9
+    assert [round(r.completo_pct, 6) for r in first] == [33.333333] * 3 + [100.0] * 9
+    assert max(day for day, _ in found) == "2024-11-01" and ("2024-11-01", 2) not in found
+    recent = {str(r.fecha): r for r in completeness.recent_months_nowcast(triangle).collect()}
+    assert min(recent) == "2024-01-01" and recent["2024-11-01"].demora == 1
+    assert recent["2024-11-01"].factor == pytest.approx(3) and recent["2024-03-01"].factor == pytest.approx(1)
+    assert all(r.boe_estimado == pytest.approx(300 * 6.29, rel=1e-3) for r in recent.values())
+
+
+def test_triangle_equals_fact_tables_of_earlier_loads(spark, sf0001):
+    plan = plan_fact(read_sources(spark, sf0001))
+    until = epoch_micros(spark, "2026-07-01T00:00:00Z")
+    found = {(str(r.fecha), r.demora): (r.boe, r.pozos) for r in completeness.reporting_triangle(plan.kept, plan.rules, until).collect()}
+    for month, delay, seen in (("2024-05-01", 1, "2024-07-01"), ("2024-05-01", 7, "2025-01-01"), ("2025-11-01", 4, "2026-04-01")):
+        known = dedup_well_month(plan.kept.where(F.col("cargado") <= F.lit(f"{seen}T00:00:00Z").cast("timestamp")))
+        total = enrich(known, plan.rules).where(F.col("fecha") == month).agg(F.coalesce(F.sum("boe"), F.lit(0.0)), F.count_distinct("pozo_id")).first()
+        assert found[month, delay] == (pytest.approx(total[0]), total[1])
+
+
+def test_new_wells_replace_the_decline_of_old_ones(spark):
+    rows = [{"idpozo": 1, "anio": 2023, "mes": 1, "prod_pet": 100.0}, {"idpozo": 1, "anio": 2024, "mes": 1, "prod_pet": 60.0},
+            {"idpozo": 2, "anio": 2023, "mes": 2, "prod_pet": 5.0}, {"idpozo": 2, "anio": 2024, "mes": 1, "prod_pet": 50.0}]
+    fact = plan_fact(made_sources(spark, prod_hist=[{"prod_gas": 0.0, **row} for row in rows]), rules_from_defaults()).fact
+    found = {str(r.fecha): r for r in wells.production_treadmill(wells.well_cohort_age(fact)).collect()}
+    last = found["2024-01-01"]
+    # The second well is eleven months old, so it is still new.
+    assert last.boe_base / last.boe_nuevo == pytest.approx(60 / 50, rel=1e-3) and last.boe == last.boe_base + last.boe_nuevo
+    # Every row's BOE is a whole number: 377 of the 629 a year before.
+    assert last.declinacion_base_pct == pytest.approx((1 - 377 / 629) * 100) and last.boe_anterior == found["2023-01-01"].boe
+    assert found["2023-02-01"].boe_anterior is None and found["2023-02-01"].declinacion_base_pct is None
+
+
+def test_wells_take_their_field_from_other_rows(spark):
+    columns = "pozo_id string, yacimiento string, prioridad int, fila long, empresa_grupo string, anio int, petroleo_m3 double, gas_mm3 double, boe double"
+    rows = [
+        ("1", None, 0, 1, "A", 2024, 1.0, 0.0, 1.0), ("1", "NAN", 1, 1, "A", 2024, 2.0, 0.0, 2.0), ("1", "LATE", 2, 9, "A", 2024, 4.0, 0.0, 4.0),
+        ("2", None, 0, 2, "A", 2024, 8.0, 0.0, 8.0), (None, "NONE", 0, 3, "A", 2024, 16.0, 0.0, 16.0), (None, "OWN", 0, 4, "A", 2024, 32.0, 0.0, 32.0),
+    ]
+    fact = spark.createDataFrame(rows, columns)
+    removed = spark.createDataFrame([("1", "EARLY", 2, 5, "A", 2024, 0.0, 0.0, 0.0)], columns)
+    completed = fields.with_fields(fact, fact.union(removed))
+    assert dict(completed.groupBy(fields.ORIGIN).count().collect()) == {"dado": 2, "completado": 2, "desconocido": 2}
+    found = {r.yacimiento: (r.boe, r.pozos) for r in fields.field_production_completed(completed).collect()}
+    assert found == {"EARLY": (3.0, 1), "LATE": (4.0, 1), "OWN": (32.0, 0), None: (24.0, 1)}

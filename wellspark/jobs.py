@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellspark.config import Limits
 from wellspark.operators.canonical import CANONICAL_COLUMNS, canonical_rows_full
 from wellspark.operators.consolidate import classify_operators
-from wellspark.plans import audit, completions, forecast, identity, incremental
+from wellspark.plans import audit, completeness, completions, fields, forecast, identity, incremental
 from wellspark.plans import production as prod
 from wellspark.plans import quality as dq
 from wellspark.plans import publications, run, wells
@@ -398,6 +398,41 @@ def publication_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
     return publications.publication_restatement(plan.kept, plan.rules, before, after)
 
 
+def reporting_triangle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's production was known one to twelve months after its end."""
+    plan = _plan(spark, folder)
+    return completeness.reporting_triangle(plan.kept, plan.rules, incremental.epoch_micros(spark, PUBLISHED[1]))
+
+
+def recent_months_nowcast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the latest months will come to once all their reports are in."""
+    return completeness.recent_months_nowcast(run.written_once(reporting_triangle_job(spark, folder)))
+
+
+def production_treadmill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast existing wells decline, and how much of each month new wells contributed."""
+    return wells.production_treadmill(wells.well_cohort_age(_fact(spark, folder)))
+
+
+def well_efficiency_volume_weighted_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted water cut and gas-oil ratio per well, beside the published means."""
+    return prod.well_efficiency_volume_weighted(_fact(spark, folder))
+
+
+def field_production_completed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly production per field, where rows without a field take that of their well.
+
+    The fact table with completed fields is written, and beside it how many rows had a field,
+    got one and have none.
+    """
+    plan = plan_fact(identity.resolve_wells(read_sources(spark, folder)))
+    root = run.new_run_folder(_scratch_root(spark, "fields"))
+    completed = run.written_once(fields.with_fields(run.written_once(plan.fact), plan.kept))
+    sinks.write_by_year(completed.select(*plan.published), f"{root}/fact_table")
+    sinks.write_csv(completed.groupBy(fields.ORIGIN).count(), f"{root}/field_origins", [fields.ORIGIN])
+    return fields.field_production_completed(completed)
+
+
 # --- raw CSV text ---------------------------------------------------------
 
 

@@ -129,6 +129,30 @@ def well_efficiency(fact: DataFrame) -> DataFrame:
     )
 
 
+def well_efficiency_volume_weighted(fact: DataFrame) -> DataFrame:
+    """Water cut and GOR of every producing well group, weighted by volume, beside the published means.
+
+    A mean over months counts a month of 1 m3 as much as one of 1,000; the ratios of summed volumes
+    do not.
+    """
+    cut_known = F.col("water_cut_pct").isNotNull()
+    oil, water = (as_double(exact_sum(F.when(cut_known, F.col(c)))) for c in ("petroleo_m3", "agua_m3"))
+    return (
+        fact.where((F.col("petroleo_m3") > 0) & _not_null("pozo_id", "empresa_grupo") & _field_known(fact))
+        .groupBy("pozo_id", "empresa_grupo", "yacimiento")
+        .agg(
+            round_exact(exact_avg("water_cut_pct"), 1).alias("water_cut_prom"),
+            F.try_divide(water, oil + water).alias("_cut"),
+            round_exact(exact_avg("gor"), 1).alias("gor_prom"),
+            F.try_divide(_sum0("gas_m3"), _sum0("petroleo_m3")).alias("gor_vol"),
+        )
+        .select(
+            "pozo_id", "empresa_grupo", "yacimiento", "water_cut_prom",
+            (F.col("_cut") * F.lit(100.0)).alias("water_cut_vol"), "gor_prom", "gor_vol",
+        )
+    )
+
+
 def _year_holding_month(fact: DataFrame) -> DataFrame:
     """BOE per (year, holding, month): the small base of the share tables."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellspark.config import Limits
 from wellspark.functions.dates import month_label, months_between_whole
-from wellspark.functions.numbers import exact_avg, exact_sum, round_exact, round_half_even
+from wellspark.functions.numbers import as_double, exact_avg, exact_sum, round_exact, round_half_even
 
 
 def _first_non_null(col: str):
@@ -68,6 +68,23 @@ def well_cohort_age(fact: DataFrame) -> DataFrame:
     )
 
 
+def production_treadmill(aged: DataFrame, base_age: int = 12) -> DataFrame:
+    """Each month's BOE from wells at least `base_age` months old and from newer ones.
+
+    The decline of the old wells is measured against all production of the same month a year
+    earlier. That look back is a window over one row per month.
+    """
+    old = F.col("mes_vida") >= base_age
+    total = lambda rows: F.coalesce(as_double(exact_sum(F.when(rows, F.col("boe")))), F.lit(0.0))
+    months = aged.groupBy("fecha").agg(total(F.lit(True)).alias("boe"), total(old).alias("boe_base"), total(~old).alias("boe_nuevo"))
+    year_before = Window.partitionBy(F.month("fecha")).orderBy(F.year("fecha")).rangeBetween(-1, -1)
+    before = F.col("boe_anterior")
+    return months.withColumn("boe_anterior", F.max("boe").over(year_before)).select(
+        "fecha", "boe", "boe_anterior", "boe_base", "boe_nuevo",
+        F.when(before > 0, (1 - F.col("boe_base") / before) * F.lit(100.0)).alias("declinacion_base_pct"),
+    )
+
+
 def _cell_filter(limits: Limits):
     return (F.col("_wells") >= limits.cohort_min_wells) & (
         F.col("mes_vida") <= limits.cohort_max_age
