@@ -16,7 +16,7 @@ from wellspark.operators.consolidate import dedup_well_month, enrich
 from wellspark.plans import completeness, completions, fields, forecast, identity, publications, wells
 from wellspark.plans.audit import dedup_conflicts
 from wellspark.plans.fact import plan_fact
-from wellspark.plans.incremental import ConflictStore, epoch_micros
+from wellspark.plans.incremental import ConflictStore, FactStore, epoch_micros
 from wellspark.plans.run import publish_fact, run_outputs
 from wellspark.sources.sinks import write_by_year
 from wellspark.sources.tables import read_sources
@@ -130,6 +130,25 @@ def test_conflicts_are_the_same_in_any_batches(spark, sf0001, tmp_path):
     assert len(want) > 10 and sorted(map(str, store.conflicts().collect())) == sorted(map(str, want))
 
 
+@pytest.mark.parametrize("kind", [FactStore])
+def test_many_batches_rewrite_each_row_a_few_times_only(spark, tmp_path, kind):
+    """Twelve loads of one year, each reporting its own well and revising the first load's."""
+    hist = [
+        {"idpozo": well, "anio": 2024, "mes": 1, "prod_pet": 10.0 + k, "prod_gas": 0.0, "tef": float(k), "fila": -k}
+        for k in range(12) for well in (1, 100 + k)
+    ]
+    rows = plan_fact(made_sources(spark, prod_hist=hist), rules_from_defaults()).canonical.cache()
+    whole, parts = kind(spark, f"{tmp_path}/whole"), kind(spark, f"{tmp_path}/parts")
+    whole.merge(rows)
+    written = 0
+    for k in range(12):
+        parts.merge(rows.where(F.col("tef") == k), batch_id=k)
+        written += parts.last_written().count()
+    assert sorted(map(str, parts.winners().collect())) == sorted(map(str, whole.winners().collect()))
+    # Writing the year anew with every load takes 90 rows or more.
+    assert written <= 2 * len(hist)
+
+
 # --- completions -------------------------------------------------------------
 
 
