@@ -130,7 +130,7 @@ def test_conflicts_are_the_same_in_any_batches(spark, sf0001, tmp_path):
     assert len(want) > 10 and sorted(map(str, store.conflicts().collect())) == sorted(map(str, want))
 
 
-@pytest.mark.parametrize("kind", [FactStore])
+@pytest.mark.parametrize("kind", [FactStore, ConflictStore])
 def test_many_batches_rewrite_each_row_a_few_times_only(spark, tmp_path, kind):
     """Twelve loads of one year, each reporting its own well and revising the first load's."""
     hist = [
