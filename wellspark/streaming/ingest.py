@@ -10,8 +10,7 @@ Sinks and state:
   records the micro-batch id, so a batch replayed after a stop is skipped:
   together with the stream checkpoint no row is lost or applied twice.
 - Monthly production is a derived table updated per micro-batch: only the
-  months the batch touches are recomputed from the store (reading only their
-  years), so late rows and revisions move volumes between months and holdings
+  months the store wrote for it are recomputed (reading only their years), so late rows and revisions move volumes between months and holdings
   without any lateness cut-off.
 - New wells come from a per-well streaming aggregate (first month, holding of
   the first row read), kept in Spark's state store and upserted per batch.
@@ -97,10 +96,12 @@ def start_fact_ingest(
     return _start(rows, checkpoint, upsert, available_now=available_now)
 
 
-def _touched_months(batch: DataFrame) -> list[str]:
-    """Month labels a batch touches (bounded by the calendar, so collected)."""
+def _months(rows: DataFrame | None) -> list[str]:
+    """Month labels of stored rows (bounded by the calendar, so collected)."""
+    if rows is None:
+        return []
     label = F.coalesce(F.date_format("fecha", "yyyy-MM"), F.lit("NaT"))
-    return [r[0] for r in batch.select(label).distinct().collect()]
+    return [r[0] for r in rows.select("fecha").distinct().select(label).collect()]
 
 
 def start_monthly_production(
@@ -117,7 +118,9 @@ def start_monthly_production(
         if monthly.already_applied(batch_id):
             return
         store.merge(batch, batch_id=batch_id)
-        months = _touched_months(batch)
+        months = _months(store.last_written())
+        if not months:
+            return
         years = sorted({"-1" if m == "NaT" else str(int(m[:4])) for m in months})
         fact = store.enriched(rules, years)
         fresh = prod.monthly_production(fact.where(F.col("anio_mes").isin(months)))
