@@ -36,6 +36,11 @@ def test_dedup_limits_groups_before_and_after_the_shuffle(spark, sf0001):
     assert "Partial" in text and "Final" in text
 
 
+def test_triangle_sends_one_narrow_row_per_report(spark, sf0001):
+    """Not the winner at each of the thirteen times."""
+    assert formatted(jobs.reporting_triangle_job(spark, sf0001)).count("partial_min(") == 1
+
+
 def test_top_wells_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in formatted(jobs.top_wells_job(spark, sf0001))
 

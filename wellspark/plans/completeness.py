@@ -18,23 +18,30 @@ def reporting_triangle(kept: DataFrame, rules: list[Rule], until: int, delays: i
     """BOE and wells of every month as known 1 to `delays` months after its end, beside `until`.
 
     `kept` are the rows of the play, repeats included; until is in microseconds since the epoch, and
-    later loads do not count. One aggregate finds the row that won each well and month at every
-    time, so a later revision replaces the former volumes. Months without any row by then are
+    later loads do not count. Every well and month keeps one row per delay that brought it a report,
+    and the best one so far wins, so a later revision replaces the former volumes. Months without any row by then are
     left out, and so are times after `until`.
     """
     loaded = F.unix_micros("cargado")
     rows = enrich(kept.where((loaded <= until) & F.col("fecha").isNotNull()), rules)
+    # The first delay at which a row is known; delays + 1 if only `until` comes late enough.
+    since = sum((F.when(loaded > _seen_at(delay), 1).otherwise(0) for delay in range(1, delays + 1)), F.lit(1))
     row = F.struct(F.col("prioridad").isNull().alias("last"), "prioridad", "fila", "boe")
-    names = [f"_{delay}" for delay in range(1, delays + 1)]
-    won = rows.groupBy(*KEY).agg(
-        *(F.min(F.when(loaded <= _seen_at(delay), row)).alias(name) for delay, name in enumerate(names, 1)), F.min(row).alias("_final")
+    narrow = rows.select(*KEY, since.alias("_since"), row.alias("_row"))
+    first = narrow.groupBy(*KEY, "_since").agg(F.min("_row").alias("_row"))
+    # A row wins from its delay on, until a delay brings rows again.
+    later = Window.partitionBy(*KEY).orderBy("_since")
+    won = first.select(
+        *KEY, "_since", F.min("_row").over(later)["boe"].alias("boe"), F.lead("_since", 1, delays + 2).over(later).alias("_next")
     )
+    names = [f"_{delay}" for delay in range(1, delays + 1)]
 
-    def known(name: str) -> Column:
-        boe = F.coalesce(as_double(exact_sum(F.col(f"{name}.boe"))), F.lit(0.0))
-        return F.struct(boe.alias("boe"), F.count(F.when(F.col(name).isNotNull(), F.col("pozo_id"))).alias("pozos")).alias(name)
+    def known(delay: int, name: str) -> Column:
+        wins = (F.col("_since") <= delay) & (F.col("_next") > delay)
+        boe = F.coalesce(as_double(exact_sum(F.when(wins, F.col("boe")))), F.lit(0.0))
+        return F.struct(boe.alias("boe"), F.count(F.when(wins, F.col("pozo_id"))).alias("pozos")).alias(name)
 
-    months = won.groupBy("fecha").agg(*map(known, [*names, "_final"]))
+    months = won.groupBy("fecha").agg(*(known(delay, name) for delay, name in enumerate([*names, "_final"], 1)))
     final = F.col("_final.boe")
     return (
         months.select("fecha", final.alias("boe_final"), F.posexplode(F.array(*names)).alias("_at", "_known"))
