@@ -2,11 +2,11 @@
 
 The fit is Arps' hyperbolic decline, q(t) = qi / (1 + b * Di * t)^(1/b)
 (exponential when b = 0), on the monthly oil of each well from its peak
-month on. Fitting is a small nonlinear least-squares problem per well, so it
-runs in `applyInPandas` grouped by well: each group is one well's history
-(at most one row per calendar month), fitted with NumPy. For every b of a
-grid the model is linear after a transform (q^-b, or log q when b = 0), and
-the b with the smallest squared log error wins.
+month on. Fitting is a small nonlinear least-squares problem per well. Spark
+gathers each well's history (at most one row per calendar month) into one row,
+and NumPy fits many wells at once. For every b of a grid the model is linear
+after a transform (q^-b, or log q when b = 0), and the b with the smallest
+squared log error wins.
 
 EUR and the forecast are closed-form functions of the fitted parameters and
 run as native column expressions.
@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from wellspark.functions.dates import months_between_whole
 from wellspark.plans import wells
 
 # The per-well fit runs in Python workers; shipping this module's code with
-# the task means executors need only NumPy and pandas, not this package.
+# the task means executors need only NumPy and Arrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIT_SCHEMA = (
@@ -40,69 +41,95 @@ FORECAST_SCHEMA = (
 )
 B_GRID = np.round(np.arange(0.0, 2.0001, 0.1), 2)
 MIN_POINTS = 4
+# Wells fitted together: few enough for their points to stay in the processor's cache.
+WELLS_AT_ONCE = 500
 
 
-def _fit_one(t: np.ndarray, q: np.ndarray) -> tuple[float, float, float, float] | None:
-    """Best (qi, di, b, rmse_log) over the b grid, or None when no valid fit exists.
+def _best_fits(t: np.ndarray, q: np.ndarray, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(qi, di, b, rmse_log) of every well, where rmse_log is infinite without a valid fit.
 
-    All grid values are solved at once: each b is an ordinary least-squares
-    line through (t, q^-b), or (t, log q) for b = 0, in closed form.
+    The wells' points lie one well after the other: `n` of them from `first` on. For each b of the
+    grid all wells are solved at once: an ordinary least-squares line through (t, q^-b), or
+    (t, log q) for b = 0, in closed form.
     """
+    def total(x: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(x, first)
+
+    own = np.repeat(np.arange(len(n)), n)
     logq = np.log(q)
-    n = float(len(t))
-    bs = B_GRID[:, None]
-    y = np.where(bs == 0.0, logq[None, :], np.exp(-bs * logq[None, :]))
-    t_mean = t.mean()
-    dt_ = t - t_mean
-    sxx = float(np.dot(dt_, dt_))
-    slope = (y - y.mean(axis=1, keepdims=True)) @ dt_ / sxx
-    intercept = y.mean(axis=1) - slope * t_mean
-    b = B_GRID
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        exp_row = b == 0.0
-        qi = np.where(exp_row, np.exp(intercept), intercept ** (-1.0 / np.where(exp_row, 1.0, b)))
-        di = np.where(exp_row, -slope, slope / (intercept * np.where(exp_row, 1.0, b)))
-        valid = np.where(exp_row, di > 0, (intercept > 0) & (slope > 0))
-        log_pred = np.where(
-            exp_row[:, None],
-            np.log(qi)[:, None] - di[:, None] * t[None, :],
-            np.log(qi)[:, None]
-            - np.log1p(b[:, None] * di[:, None] * t[None, :]) / np.where(exp_row, 1.0, b)[:, None],
-        )
-        rmse = np.sqrt(np.mean((logq[None, :] - log_pred) ** 2, axis=1))
-    rmse = np.where(valid & np.isfinite(rmse), rmse, np.inf)
-    best = int(np.argmin(rmse))
-    if not np.isfinite(rmse[best]) or n < 2:
-        return None
-    return float(qi[best]), float(di[best]), float(b[best]), float(rmse[best])
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("mes_vida")
-    age = pdf["mes_vida"].to_numpy(dtype=float)
-    oil = pdf["petroleo_m3"].to_numpy(dtype=float)
-    peak_i = int(np.argmax(oil)) if len(oil) else 0
-    after = (np.arange(len(oil)) >= peak_i) & (oil > 0)
-    t = age[after] - age[peak_i]
-    q = oil[after]
-    fit = _fit_one(t, q) if len(t) >= MIN_POINTS and np.ptp(t) > 0 else None
-    qi, di, b, rmse = fit if fit is not None else (None, None, None, None)
-    return pd.DataFrame(
+    t_mean = total(t) / n
+    dt_ = t - t_mean[own]
+    sxx = total(dt_ * dt_)
+    best = [np.full(len(n), np.nan), np.full(len(n), np.nan), np.full(len(n), np.nan), np.full(len(n), np.inf)]
+    with np.errstate(all="ignore"):
+        for b in B_GRID:
+            y = logq if b == 0.0 else np.exp(-b * logq)
+            y_mean = total(y) / n
+            slope = total((y - y_mean[own]) * dt_) / sxx
+            intercept = y_mean - slope * t_mean
+            if b == 0.0:
+                qi, di = np.exp(intercept), -slope
+                valid = di > 0
+                log_pred = np.log(qi)[own] - di[own] * t
+            else:
+                qi, di = intercept ** (-1.0 / b), slope / (intercept * b)
+                valid = (intercept > 0) & (slope > 0)
+                log_pred = np.log(qi)[own] - np.log1p(b * di[own] * t) / b
+            rmse = np.sqrt(total((logq - log_pred) ** 2) / n)
+            better = valid & (sxx > 0) & np.isfinite(rmse) & (rmse < best[3])
+            for kept, value in zip(best, (qi, di, b, rmse)):
+                np.copyto(kept, value, where=better)
+    return tuple(best)
+
+
+def _fit_wells(wells_: pa.RecordBatch) -> pa.RecordBatch:
+    """Fits of a batch of wells, each with the list of its months of life and oil."""
+    history = wells_.column("_historia")
+    rows = history.value_lengths().to_numpy(zero_copy_only=False)
+    well = np.repeat(np.arange(len(rows)), rows)
+    age, oil = (
+        history.flatten().field(k).to_numpy(zero_copy_only=False).astype(float) for k in range(2)
+    )
+    order = np.lexsort((age, well))
+    age, oil = age[order], oil[order]
+    first = np.cumsum(rows) - rows
+    at = np.arange(len(oil))
+    is_top = (oil == np.maximum.reduceat(oil, first)[well]) | np.isnan(oil)
+    peak = np.minimum.reduceat(np.where(is_top, at, len(oil)), first)
+    after = (at >= peak[well]) & (oil > 0)
+    n = np.bincount(well[after], minlength=len(rows))
+    enough = n >= MIN_POINTS
+    found = [np.full(len(rows), np.nan) for _ in range(4)]
+    if enough.any():
+        used = after & enough[well]
+        points = n[enough]
+        fits = _best_fits((age - age[peak][well])[used], oil[used], np.cumsum(points) - points, points)
+        for column, value in zip(found, fits):
+            column[enough] = value
+    fitted = np.isfinite(found[3])
+    qi, di, b, rmse = (pa.array(column, mask=~fitted) for column in found)
+    return pa.RecordBatch.from_pydict(
         {
-            "pozo_id": [pdf["pozo_id"].iloc[0]],
-            "cohorte": [int(pdf["cohorte"].iloc[0])],
-            "ajustado": [fit is not None],
-            "qi": [qi],
-            "di": [di],
-            "b": [b],
-            "mes_pico": [int(age[peak_i]) if len(age) else None],
-            "meses_ajuste": [int(len(t))],
-            "ultimo_mes_vida": [int(age.max()) if len(age) else None],
-            "rmse_log": [rmse],
+            "pozo_id": wells_.column("pozo_id"),
+            "cohorte": wells_.column("cohorte"),
+            "ajustado": pa.array(fitted),
+            "qi": qi,
+            "di": di,
+            "b": b,
+            "mes_pico": pa.array(age[peak].astype("int32")),
+            "meses_ajuste": pa.array(n.astype("int32")),
+            "ultimo_mes_vida": pa.array(age[first + rows - 1].astype("int32")),
+            "rmse_log": rmse,
         }
     )
 
 
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, WELLS_AT_ONCE):
+            yield _fit_wells(batch.slice(start, WELLS_AT_ONCE))
+
+
 def history_until(fact: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """The fact rows up to `as_of` (the run date if None), and undated ones.
 
@@ -118,17 +145,8 @@ def decline_curve_fit(aged: DataFrame) -> DataFrame:
     Wells with fewer than four producing months after the peak are returned
     with ajustado = false and NULL parameters.
     """
-    history = aged.select("pozo_id", "cohorte", "mes_vida", "petroleo_m3")
-    # The fit is CPU-bound while its input is small in bytes, so it keeps the
-    # session's shuffle width: an explicit repartition is not coalesced by AQE.
-    # Its keys differ from the cohort window's (pozo_id alone), so it is not
-    # dropped as redundant; a well has one cohort, so the groups are the wells.
-    width = int(aged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        history.repartition(width, "pozo_id", "cohorte")
-        .groupBy("pozo_id", "cohorte")
-        .applyInPandas(_fit_group, FIT_SCHEMA)
-    )
+    history = F.collect_list(F.struct("mes_vida", "petroleo_m3")).alias("_historia")
+    return aged.groupBy("pozo_id", "cohorte").agg(history).mapInArrow(_fit_batches, FIT_SCHEMA)
 
 
 def arps_rate(qi: Column, di: Column, b: Column, t: Column) -> Column:
