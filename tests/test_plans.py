@@ -41,7 +41,7 @@ def test_triangle_sends_one_narrow_row_per_report(spark, sf0001):
     assert formatted(jobs.reporting_triangle_job(spark, sf0001)).count("partial_min(") == 1
 
 
-@pytest.mark.parametrize("name", ["decline_curve_fit"])
+@pytest.mark.parametrize("name", ["decline_curve_fit", "eur_estimate"])
 def test_wells_are_fitted_many_at_a_time(spark, sf0001, name):
     text = formatted(getattr(jobs, f"{name}_job")(spark, sf0001))
     assert "MapInArrow" in text and "FlatMapGroupsInPandas" not in text
