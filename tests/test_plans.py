@@ -8,6 +8,9 @@ import io
 import pytest
 
 from wellspark import jobs
+from wellspark.plans import forecast
+from wellspark.plans.fact import plan_fact
+from wellspark.sources.tables import read_sources
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -47,6 +50,11 @@ def test_wells_are_fitted_many_at_a_time(spark, sf0001, name):
     assert "MapInArrow" in text and "FlatMapGroupsInPandas" not in text
 
 
+def test_backtest_fits_many_wells_at_a_time(spark, sf0001):
+    text = formatted(forecast.forecast_backtest(plan_fact(read_sources(spark, sf0001)).fact, "2025-07-01"))
+    assert "MapInArrow" in text and "FlatMapGroupsInPandas" not in text
+
+
 def test_top_wells_is_a_top_k(spark, sf0001):
     assert "TakeOrderedAndProject" in formatted(jobs.top_wells_job(spark, sf0001))
 
