@@ -130,6 +130,13 @@ def test_conflicts_are_the_same_in_any_batches(spark, sf0001, tmp_path):
     assert len(want) > 10 and sorted(map(str, store.conflicts().collect())) == sorted(map(str, want))
 
 
+def test_conflicts_are_found_in_one_shuffle(spark, sf0001, tmp_path):
+    store = ConflictStore(spark, str(tmp_path))
+    store.merge(plan_fact(read_sources(spark, sf0001)).canonical)
+    plan = store.conflicts()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("kind", [FactStore, ConflictStore])
 def test_many_batches_rewrite_each_row_a_few_times_only(spark, tmp_path, kind):
     """Twelve loads of one year, each reporting its own well and revising the first load's."""
