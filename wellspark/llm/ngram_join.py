@@ -8,20 +8,20 @@ shares less than the threshold's part of itself has no partner and leaves the jo
 is most texts of a corpus. For candidate pairs of the rest, every fragment counts its part of the
 overlap, and the parts are summed per pair.
 
-Texts with equal n-gram sets are one set from the start, so copies never form pairs. Large
-groups of near copies link to leaders first, turn by turn; after that only sets that are still in
-different components are compared, so a group does not produce all its pairs, and still every
-link between two components is found.
+Texts with equal n-gram sets are one set from the start, so copies never form pairs. In a large
+group of near copies, each set is compared with the group's most typical one first. Sets that miss
+it have many n-grams of their own. Of these, only pairs in different components are compared whose
+n-grams leave room for a large enough overlap, so a group does not produce all its pairs, and still
+every link between two components is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.components import connected_components
@@ -41,8 +41,8 @@ GRAM_BYTES = 7
 FRAGMENT_GRAMS = 5_000_000
 #: Fragments in which the overlaps of candidate pairs are counted.
 OVERLAP_FRAGMENTS = 4
-#: Times that sets are compared with a leader before the remaining pairs are.
-LEADER_TURNS = 3
+#: Sizes of sets are told apart by this many steps for each doubling.
+SIZE_STEPS = 16
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -137,17 +137,21 @@ _PACKED = pa.schema([("bucket", pa.int64()), ("sets", pa.binary()), ("counts", p
 
 
 def _able(bucket: pa.Table, percent: int) -> pa.Table:
-    """The sets of a bucket that share enough n-grams over all fragments to have a partner."""
+    """The sets of a bucket that share enough n-grams over all fragments to have a partner.
+
+    `typical` is the mean frequency class of a set's n-grams, those of its own counted as 0.
+    """
     sets = joined_bytes(bucket, "sets").view(np.int64).reshape(-1, 2)
     counts, grams = joined_bytes(bucket, "counts").view(np.uint32), joined_bytes(bucket, "grams").view(np.int64)
     _, first, number = np.unique(sets[:, 0], return_index=True, return_inverse=True)
     sets, total = sets[first], np.bincount(number, counts, len(first)).astype(np.int64)
     able = 100 * total >= percent * sets[:, 1]
     owner = np.repeat(number, counts)
+    typical = np.bincount(owner, grams >> 56, len(first)) / sets[:, 1]
     grams, owner = grams[able[owner]], owner[able[owner]]
     grams = grams[np.lexsort((grams, owner))]
     offsets = pa.array(np.append(0, np.cumsum(total[able])).astype(np.int32))
-    return pa.table({"set_id": sets[able, 0], "n": sets[able, 1], "grams": pa.ListArray.from_arrays(offsets, pa.array(grams))})
+    return pa.table({"set_id": sets[able, 0], "n": sets[able, 1], "typical": typical[able], "grams": pa.ListArray.from_arrays(offsets, pa.array(grams))})
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -185,58 +189,56 @@ def near_duplicate_sets(documents: DataFrame, grams: int, percent: int = 75, wor
     sets = stored(
         _fragments(documents, words, fragments)
         .groupBy("fragment").applyInArrow(lambda fragment: _shared(fragment, fragments), packed)
-        .groupBy("bucket").applyInArrow(lambda bucket: _able(bucket, percent), "set_id long, n long, grams array<long>"),
+        .groupBy("bucket").applyInArrow(lambda bucket: _able(bucket, percent), "set_id long, n long, typical double, grams array<long>"),
         "sets",
     )
     # Two sets that link share one of the rarest grams that each can miss, plus one.
+    # `left` is the number of a set's grams from this one on.
     least = F.ceil(F.col("n") * percent / 100).cast("int")
-    prefix = stored(
-        sets.select("set_id", "n", F.explode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("gram")), "prefix"
+    prefix = sets.select(
+        "set_id", "n", "typical", F.size("grams").alias("shared"), F.posexplode(F.slice("grams", 1, F.size("grams") - least + 1)).alias("place", "gram")
+    ).select("set_id", "n", "typical", (F.col("shared") - F.col("place")).alias("left"), "gram")
+    labelled = _open(stored(prefix, "prefix").withColumn("component", F.col("set_id")))
+
+    # Every set is compared with a leader: of the most typical sets for each of its rare grams, the
+    # one that it shares most of them with.
+    leaders = labelled.groupBy("gram").agg(F.max_by(F.struct("set_id", "n"), F.struct("typical", "set_id")).alias("leader"))
+    tried = labelled.join(leaders, "gram").where("set_id <> leader.set_id").select(
+        F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("leader.set_id").alias("b"), F.col("leader.n").alias("n_b")
     )
-    labelled, links = _open(prefix.withColumn("component", F.col("set_id"))), []
-    for turn in range(LEADER_TURNS):
-        # Every set is compared with a leader, the set that it shares most rare grams with among
-        # each gram's first one. Who failed one leader tries another.
-        leaders = labelled.groupBy("gram").agg(
-            F.min_by(F.struct("set_id", "component", "n"), F.xxhash64("set_id", F.lit(turn))).alias("leader")
-        )
-        tried = labelled.join(leaders, "gram").where("component <> leader.component").select(
-            F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("leader.set_id").alias("b"), F.col("leader.n").alias("n_b")
-        )
-        chosen = tried.groupBy("a", "n_a", "b", "n_b").count().groupBy("a", "n_a").agg(
-            F.max_by(F.struct("b", "n_b"), F.struct("count", "b")).alias("leader")
-        )
-        links.append(stored(_linked(chosen.select("a", "n_a", "leader.*"), sets, percent), "links"))
-        found = _components(links).select(F.col("node").alias("set_id"), F.col("component").alias("now"))
-        labelled = _open(labelled.join(found, "set_id", "left").withColumn("component", F.coalesce("now", "component")).drop("now"))
+    chosen = tried.groupBy("a", "n_a", "b", "n_b").count().groupBy("a", "n_a").agg(
+        F.max_by(F.struct("b", "n_b"), F.struct("count", "b")).alias("leader")
+    )
+    links = stored(_linked(chosen.select("a", "n_a", "leader.*"), sets, percent), "links")
+    found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("now"))
+    labelled = _open(labelled.join(found, "set_id", "left").withColumn("component", F.coalesce("now", "component")).drop("now"))
+
+    rest = stored(_linked(_possible_pairs(labelled, percent), sets, percent), "links")
+    return connected_components(links.union(rest)).withColumnRenamed("node", "set_id")
+
+
+def _possible_pairs(labelled: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets in different components that may link, by the rare grams they share.
 
-    # What is left: sets that share enough rare grams and are not in one component yet.
+    Linked sets have percent * (n_a + n_b) / (100 + percent) grams in common at least. From the first
+    of these on, both sets must have as many left. So a gram tells how large a partner can be
+    at most, and sets with many grams of their own have no partner of their size.
+    """
+    size = lambda n: F.floor(SIZE_STEPS * F.log2(n))
+    largest = F.floor(F.col("left") * (100 + percent) / percent) - F.col("n")
     outside = labelled.where("component <> main").select(
-        "gram", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("component_x")
+        "gram", F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("component_x"), largest.alias("largest_x"),
+        F.explode(F.sequence(size(F.ceil(F.col("n") * percent / 100)), size(F.greatest(largest, F.ceil(F.col("n") * percent / 100))))).alias("size"),
     )
-    rest = (
-        outside.join(labelled, "gram")
+    inside = labelled.select("gram", "set_id", "n", "component", "main", largest.alias("largest"), size(F.col("n")).alias("size"))
+    return (
+        outside.join(inside, ["gram", "size"])
         .where("component <> component_x and (component = main or x < set_id)")  # every pair once for a gram
+        .where("n <= largest_x and n_x <= largest")
         .select(*(F.when(F.col("x") < F.col("set_id"), F.col(p)).otherwise(F.col(q)).alias(name)
                   for name, p, q in (("a", "x", "set_id"), ("n_a", "n_x", "n"), ("b", "set_id", "x"), ("n_b", "n", "n_x"))))
-        .groupBy("a", "n_a", "b", "n_b").count().where(F.col("count") >= _rare_in_common(percent)).drop("count")
+        .distinct()
     )
-    links.append(stored(_linked(rest, sets, percent), "links"))
-    return _components(links).withColumnRenamed("node", "set_id")
-
-
-def _rare_in_common(percent: int) -> Column:
-    """How many grams the prefixes of two linked sets share at least.
-
-    Linked sets have `both` grams in common. Of the one whose prefix ends first, the rest holds
-    one less than the part that any partner needs; so all others in common lie in both prefixes.
-    """
-    both = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    return both - F.ceil(percent * F.greatest("n_a", "n_b") / 100) + 1
-
-
-def _components(links: list[DataFrame]) -> DataFrame:
-    return connected_components(reduce(DataFrame.union, links))
 
 
 def _open(labelled: DataFrame) -> DataFrame:
