@@ -35,6 +35,8 @@ from wellspark.llm.words import joined_bytes, mix64, text_bytes, texts_in_groups
 
 #: Rounds of training, and windows that a step learns from at a time.
 ROUNDS, STEP_WINDOWS = 4, 512
+#: Windows, and numbers of the model, computed at once: few enough to stay in the processor's cache.
+BLOCK, PART = 32, 1 << 14
 #: Bytes of text in a bundle, about.
 BUNDLE = 4 << 20
 WINDOW, STRIDE, WIDTH, CLASSES, OWN = 32, 24, 16, 128, 100
@@ -224,24 +226,27 @@ class AttentionModel:
         group[own[:OWN]] = np.arange(min(OWN, len(own)))
         return group
 
-    def _forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of windows of ids: what the head computes up to the state after every subword, which comes last.
+
+        Subwords look at each other with the weights `look`, whose sums are `seen`.
+        """
         p, n = self.p, ids.shape[1]
-        x = p["token"][ids]
+        x = p["token"].take(ids, 0)
         x += p["place"][:n]
-        q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
-        q *= WIDTH**-0.5
-        look = q @ k.transpose(0, 2, 1)
-        np.exp(np.clip(look, -40, 40, out=look), out=look)
+        q, k, v = np.split((_flat(x) @ np.hstack([p["q"] * np.float32(WIDTH**-0.5), p["k"], p["v"]])).reshape(*ids.shape, -1), 3, -1)
+        look = _exp(q @ k.transpose(0, 2, 1), 40)
         look *= np.tri(n, dtype=np.float32)  # a subword sees itself and those before it
-        look /= _sums(look)
-        hidden = look @ v
-        hidden += x
-        # The chances of the classes, which add up to 1.
-        chance = hidden @ p["out"]
-        chance += p["bias"]
-        np.exp(np.clip(chance, -60, 60, out=chance), out=chance)
-        chance /= _sums(chance)
-        return x, q, k, v, look, hidden, chance
+        seen = _sums(look)
+        found = look @ v
+        found /= seen
+        return x, q, k, v, look, seen, found, found + x
+
+    def _chances(self, hidden: np.ndarray) -> np.ndarray:
+        """The chances of the classes after each state, times a number of its own."""
+        chance = hidden @ self.p["out"]
+        chance += self.p["bias"]
+        return _exp(chance, 60)
 
     def _train(self, over: Callable, steps: int, seed: int) -> None:
         for turn in range(ROUNDS):
@@ -268,44 +273,61 @@ class AttentionModel:
                 self.p = {name: part.reshape(a.shape).astype(np.float32) for (name, a), part in zip(self.p.items(), parts, strict=True)}
 
     def _step(self, window: np.ndarray, step: int, rate: float, mean: dict[str, np.ndarray], square: dict[str, np.ndarray]) -> None:
-        for name, slope in self._slopes(window[:, :-1], self.group[window[:, 1:]]).items():
-            mean[name] *= 0.9
-            mean[name] += 0.1 * slope
-            square[name] *= 0.99
-            slope *= slope
-            slope *= 0.01
-            square[name] += slope
-            size = np.sqrt(square[name], out=slope)
-            size += 1e-6
-            np.divide(mean[name], size, out=size)
-            size *= rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            self.p[name] -= size
+        # Both are kept as sums, 10 and 100 times the running means.
+        rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        for name, slopes in self._slopes(window[:, :-1], self.group[window[:, 1:]]).items():
+            arrays = [a.reshape(-1) for a in (self.p[name], slopes, mean[name], square[name])]
+            for k in range(0, slopes.size, PART):
+                own, slope, m, s = (a[k : k + PART] for a in arrays)
+                m *= 0.9
+                m += slope
+                slope *= slope
+                s *= 0.99
+                s += slope
+                size = np.sqrt(s, out=slope)
+                size += 1e-5
+                np.divide(m, size, out=size)
+                size *= rate
+                own -= size
 
     def _slopes(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross entropy."""
+        total = {name: np.zeros_like(a) for name, a in self.p.items()}
+        d_token = np.empty((*ids.shape, WIDTH), np.float32)
+        for k in range(0, len(ids), BLOCK):
+            d_token[k : k + BLOCK] = self._add_slopes(ids[k : k + BLOCK], target[k : k + BLOCK], target.size, total)
+        total["place"] += d_token.sum(0)
+        ids = ids.ravel().astype(np.min_scalar_type(self.end))  # short numbers are sorted faster
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        edge = np.append(0, np.flatnonzero(ids[1:] != ids[:-1]) + 1)
+        total["token"][ids[edge]] = np.add.reduceat(_flat(d_token).take(order, 0), edge)
+        return total
+
+    def _add_slopes(self, ids: np.ndarray, target: np.ndarray, n: int, total: dict[str, np.ndarray]) -> np.ndarray:
+        """Add the gradient of n times fewer targets' cross entropy; returns that of the subwords' vectors."""
         p = self.p
-        x, q, k, v, look, hidden, error = self._forward(ids)
-        error.reshape(-1)[np.arange(target.size) * CLASSES + target.ravel()] -= 1
-        error *= np.float32(1 / target.size)
+        x, q, k, v, look, seen, found, hidden = self._attend(ids)
+        hidden = _flat(hidden)
+        error = self._chances(hidden)
+        sums = _sums(error)
+        error.reshape(-1)[np.arange(target.size) * CLASSES + target.ravel()] -= sums[:, 0]
+        sums *= n
+        total["out"] += (hidden / sums).T @ error
+        total["bias"] += (1 / sums[:, 0]) @ error
         d_hidden = error @ p["out"].T
-        d_look = d_hidden @ v.transpose(0, 2, 1)
+        d_hidden /= sums
+        d_hidden = d_hidden.reshape(x.shape)
+        d_found = d_hidden / seen
+        d_look = d_found @ v.transpose(0, 2, 1)
+        d_look -= _sums(d_found * found)
         d_look *= look
-        d_look -= look * _sums(d_look)
-        d_q, d_k, d_v = d_look @ k, d_look.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ d_hidden
-        d_q *= WIDTH**-0.5
-        d_x = d_q @ p["q"].T
-        d_x += d_k @ p["k"].T
-        d_x += d_v @ p["v"].T
-        d_x += d_hidden
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        order = np.argsort(ids, axis=None, kind="stable")
-        edge = np.flatnonzero(np.diff(ids.ravel()[order], prepend=-1))
-        token = np.zeros_like(p["token"])
-        token[ids.ravel()[order[edge]]] = np.add.reduceat(flat(d_x)[order], edge)
-        return {
-            "token": token, "place": d_x.sum(0), "q": flat(x).T @ flat(d_q), "k": flat(x).T @ flat(d_k),
-            "v": flat(x).T @ flat(d_v), "out": flat(hidden).T @ flat(error), "bias": flat(error).sum(0),
-        }
+        d_all = np.concatenate([d_look @ k, d_look.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ d_found], -1)
+        d_all[..., :WIDTH] *= np.float32(WIDTH**-0.5)
+        d_all = _flat(d_all)
+        for name, slope in zip("qkv", np.split(_flat(x).T @ d_all, 3, 1), strict=True):
+            total[name] += slope
+        return d_hidden + (d_all @ np.hstack([p["q"], p["k"], p["v"]]).T).reshape(x.shape)
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of every subword, given those before it in its text, the natural log probabilities of its class and of a word's start."""
@@ -318,15 +340,17 @@ class AttentionModel:
         before = np.append(self.end, ids[:-1])
         before[offsets[:-1]] = self.end
         target = self.group[ids]
-        for k in range(0, len(start), 512):
-            at = start[k : k + 512, None] + np.arange(WINDOW)
+        told = np.stack([np.ones(CLASSES, np.float32), self.opening], 1)
+        for k in range(0, len(start), BLOCK):
+            at = start[k : k + BLOCK, None] + np.arange(WINDOW)
             # Later windows only score what the one before did not reach.
-            new = (at < last[k : k + 512, None]) & ((turn[k : k + 512, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
-            chance = self._forward(before[np.minimum(at, len(ids) - 1)])[-1]
-            place = np.flatnonzero(new)
-            at = at.ravel()[place]
-            found[at] = chance.reshape(-1)[place * CLASSES + target[at]]
-            opens[at] = (chance @ self.opening).ravel()[place]
+            new = (at < last[k : k + BLOCK, None]) & ((turn[k : k + BLOCK, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
+            hidden = self._attend(before.take(at, mode="clip"))[-1]
+            at = at[new]
+            chance = self._chances(hidden[new])
+            total, opening = (chance @ told).T
+            found[at] = chance.reshape(-1)[np.arange(len(at)) * CLASSES + target[at]] / total
+            opens[at] = opening / total
         return np.log(found), np.log(opens)
 
     def words_score(self, ids: np.ndarray, offsets: np.ndarray, first: np.ndarray, counts: np.ndarray, new: float) -> np.ndarray:
@@ -343,7 +367,18 @@ class AttentionModel:
 
 def _sums(a: np.ndarray) -> np.ndarray:
     """The sums over the last axis, kept as an axis."""
-    return (a @ np.ones(a.shape[-1], a.dtype))[..., None]
+    return (_flat(a) @ np.ones(a.shape[-1], a.dtype)).reshape(*a.shape[:-1], 1)
+
+
+def _flat(a: np.ndarray) -> np.ndarray:
+    return a.reshape(-1, a.shape[-1])
+
+
+def _exp(a: np.ndarray, most: float) -> np.ndarray:
+    """e to the power of a, in place; powers beyond `most` count as that."""
+    if not -most <= a.min() <= a.max() <= most:
+        np.clip(a, -most, most, out=a)
+    return np.exp(a, out=a)
 
 
 def scored(documents: DataFrame, ranks: dict[bytes, int], training: Column | None = None) -> DataFrame:
