@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,3 +247,14 @@ def test_hot_key_keeps_one_row_and_whole_sums(spark):
     assert out.where("pozo_id = '1'").first().petroleo_m3 == 3.0
     monthly = prod.monthly_production(enrich(out, rules_from_defaults()))
     assert monthly.agg(F.sum("petroleo_m3")).first()[0] == 3.0 + 6000.0
+
+
+def test_rows_are_sorted_by_one_number_to_find_the_first_of_a_month(spark):
+    """Texts are compared only where well and month may be equal."""
+    month = dt.date(2024, 1, 1)
+    rows = [("7", month, 1, 5), ("7", month, 0, 9), ("7", None, 0, 1), (None, month, 0, 4), (None, month, 0, 3), (None, None, 2, 2), (None, None, None, 1)]
+    found = dedup_well_month(spark.createDataFrame(rows, "pozo_id string, fecha date, prioridad int, fila long"))
+    assert {tuple(r) for r in found.collect()} == {rows[k] for k in (1, 2, 4, 5)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    number = re.search(r"shiftleft\(.*? AS (\w+#\d+)L?", plan).group(1)
+    assert all(first == number for first in re.findall(r"Sort \[(\w+#\d+)", plan))
